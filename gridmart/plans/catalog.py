@@ -18,4 +18,16 @@ JOBS = {
     "year_to_date_consumption": jobs.run_year_to_date_consumption,
     "annual_renewables": jobs.run_annual_renewables,
     "overshoot_day": jobs.run_overshoot_day,
+    "build_dim_time": jobs.run_build_dim_time,
+    "build_dim_geography": jobs.run_build_dim_geography,
+    "build_dim_temperature": jobs.run_build_dim_temperature,
+    "build_fact_daily": jobs.run_build_fact_daily,
+    "star_cuboid": jobs.run_star_cuboid,
+    "consumption_by_band_season": jobs.run_consumption_by_band_season,
+    "weekday_consumption_profile": jobs.run_weekday_consumption_profile,
+    "consumption_rollup": jobs.run_consumption_rollup,
+    "consumption_grouping_sets": jobs.run_consumption_grouping_sets,
+    "consumption_cube": jobs.run_consumption_cube,
+    "rising_runs": jobs.run_rising_runs,
+    "longest_rising_runs": jobs.run_longest_rising_runs,
 }

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmart import runtime
-from gridmart.operators import analyses, cleaning, daily
+from gridmart import schema
+from gridmart.operators import analyses, cleaning, cubes, daily, runs, star
 from gridmart.plans import inputs
 from gridmart.sources import readers, sinks
 
@@ -73,7 +74,7 @@ def run_rolling_consumption(spark: SparkSession, data_dir: str, start: str = "20
 def _daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table's key and consumption; the only columns the swing reports read."""
     readings = cleaning.zero_filled_readings(inputs.staged_history(spark, data_dir))
-    return daily.build_daily(readings)
+    return daily.build_daily(readings, ratios=())
 
 
 def run_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,95 @@ def run_annual_renewables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_overshoot_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the day running consumption reaches the year's renewable output."""
     return analyses.overshoot_day(inputs.filled_readings(spark, data_dir))
+
+
+# Star schema ----------------------------------------------------------------------------
+
+def _star_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Daily rows for the fact (sums and coverage means), staged weather and the three dimensions."""
+    staged = inputs.staged_history(spark, data_dir)
+    filled = cleaning.zero_filled_readings(staged)
+    weather = inputs.staged_weather(spark, data_dir)
+    return {
+        "daily": daily.build_daily(cleaning.impute_coverage(filled), ratios=schema.COVERAGE_COLUMNS),
+        "weather": weather,
+        "dim_time": star.build_dim_time(staged),
+        "dim_geography": star.build_dim_geography(staged),
+        "dim_temperature": star.build_dim_temperature(inputs.weather(spark, data_dir)),
+    }
+
+
+def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three dimensions, checkpointed so their ids stay fixed, and the fact built on them."""
+    t = _star_inputs(spark, data_dir)
+    dims = {k: runtime.cut_lineage(t[k]) for k in ("dim_time", "dim_geography", "dim_temperature")}
+    fact = star.build_fact_daily(t["daily"], t["weather"], dims["dim_time"], dims["dim_geography"],
+                                 dims["dim_temperature"])
+    return {**dims, "fact_daily": fact}
+
+
+def _star(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = star_tables(spark, data_dir)
+    return star.star_join(t["fact_daily"], t["dim_time"], t["dim_geography"], t["dim_temperature"])
+
+
+def run_build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension of the observed reading days."""
+    return _stored(spark, star.build_dim_time(inputs.staged_history(spark, data_dir)), "dim_time")
+
+
+def run_build_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geography dimension of the region codes and labels seen."""
+    return _stored(spark, star.build_dim_geography(inputs.staged_history(spark, data_dir)), "dim_geography")
+
+
+def run_build_dim_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature dimension: one row per whole degree of daily mean temperature."""
+    return _stored(spark, star.build_dim_temperature(inputs.weather(spark, data_dir)), "dim_temperature")
+
+
+def run_build_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star fact, built together with its dimensions so the ids agree."""
+    return _stored(spark, star_tables(spark, data_dir)["fact_daily"], "fact_daily")
+
+
+def run_star_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and coverage by month, zone and band at eight grouping levels."""
+    return cubes.star_cuboid(_star(spark, data_dir))
+
+
+def run_consumption_by_band_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily consumption per zone, season and temperature band."""
+    return cubes.consumption_by_band_season(_star(spark, data_dir))
+
+
+def run_weekday_consumption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily consumption per weekday and zone."""
+    return cubes.weekday_consumption_profile(_star(spark, data_dir))
+
+
+# Cubes and runs -------------------------------------------------------------------------
+
+def run_consumption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption totals at six nested levels, grand total included."""
+    return cubes.consumption_rollup(inputs.consumed_readings(spark, data_dir))
+
+
+def run_consumption_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption totals at five nested levels, no grand total."""
+    return cubes.consumption_grouping_sets(inputs.consumed_readings(spark, data_dir))
+
+
+def run_consumption_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption totals for all 32 combinations of the five levels."""
+    return cubes.consumption_cube(inputs.consumed_readings(spark, data_dir))
+
+
+def run_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of two or more strictly rising consumption readings per region label."""
+    return runs.rising_runs(inputs.consumed_readings(spark, data_dir))
+
+
+def run_longest_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three longest runs of strictly rising consumption, with their values."""
+    return runs.longest_rising_runs(inputs.consumed_readings(spark, data_dir), k=3)
