@@ -30,4 +30,28 @@ JOBS = {
     "consumption_cube": jobs.run_consumption_cube,
     "rising_runs": jobs.run_rising_runs,
     "longest_rising_runs": jobs.run_longest_rising_runs,
+    "region_peaks": jobs.run_region_peaks,
+    "daily_reading_counts": jobs.run_daily_reading_counts,
+    "consumption_quantiles_approx": jobs.run_consumption_quantiles_approx,
+    "monthly_energy_mix": jobs.run_monthly_energy_mix,
+    "renewable_share_yearly": jobs.run_renewable_share_yearly,
+    "net_exchange_monthly": jobs.run_net_exchange_monthly,
+    "hourly_load_profile": jobs.run_hourly_load_profile,
+    "peak_demand_days": jobs.run_peak_demand_days,
+    "national_daily_balance": jobs.run_national_daily_balance,
+    "zone_monthly_consumption": jobs.run_zone_monthly_consumption,
+    "coverage_imputation_audit": jobs.run_coverage_imputation_audit,
+    "temperature_sensitivity": jobs.run_temperature_sensitivity,
+    "daily_with_weather": jobs.run_daily_with_weather,
+    "weather_gaps": jobs.run_weather_gaps,
+    "not_null_failures": jobs.run_not_null_failures,
+    "dimension_key_duplicates": jobs.run_dimension_key_duplicates,
+    "orphan_fact_keys": jobs.run_orphan_fact_keys,
+    "invalid_status_values": jobs.run_invalid_status_values,
+    "duplicate_day_keys": jobs.run_duplicate_day_keys,
+    "label_conflicts": jobs.run_label_conflicts,
+    "duplicate_readings": jobs.run_duplicate_readings,
+    "duplicate_weather_days": jobs.run_duplicate_weather_days,
+    "quarantine_unparseable": jobs.run_quarantine_unparseable,
+    "live_snapshot_quality": jobs.run_live_snapshot_quality,
 }

@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmart import runtime
 from gridmart import schema
-from gridmart.operators import analyses, cleaning, cubes, daily, runs, star
+from gridmart.operators import analyses, cleaning, cubes, daily, quality, reports, runs, star
 from gridmart.plans import inputs
 from gridmart.sources import readers, sinks
 
@@ -192,3 +193,167 @@ def run_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_longest_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three longest runs of strictly rising consumption, with their values."""
     return runs.longest_rising_runs(inputs.consumed_readings(spark, data_dir), k=3)
+
+
+# Reports --------------------------------------------------------------------------------
+
+def run_region_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time peak output per region code and source, with its earliest time."""
+    return reports.region_peaks(inputs.filled_readings(spark, data_dir))
+
+
+def run_daily_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of the history per region and day."""
+    return reports.daily_reading_counts(inputs.history(spark, data_dir))
+
+
+def run_consumption_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of consumption per region and month."""
+    return reports.consumption_quantiles(inputs.consumed_readings(spark, data_dir))
+
+
+def run_monthly_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each source in each region's monthly production."""
+    return reports.monthly_energy_mix(inputs.filled_readings(spark, data_dir))
+
+
+def run_renewable_share_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewable production as a share of consumption per region and year."""
+    return reports.renewable_share_yearly(inputs.filled_readings(spark, data_dir))
+
+
+def run_net_exchange_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly imports, exports and net exchanges per region."""
+    return reports.net_exchange_monthly(inputs.consumed_readings(spark, data_dir))
+
+
+def run_hourly_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption by hour of day per region and season."""
+    return reports.hourly_load_profile(inputs.consumed_readings(spark, data_dir))
+
+
+def run_peak_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and year, the three days with the highest single reading."""
+    return reports.peak_demand_days(inputs.consumed_readings(spark, data_dir))
+
+
+def run_national_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National daily balance of consumption, sources, pumping and exchanges."""
+    return reports.national_daily_balance(inputs.filled_readings(spark, data_dir))
+
+
+def run_zone_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly consumption per zone with its year-on-year change."""
+    return reports.zone_monthly_consumption(inputs.consumed_readings(spark, data_dir))
+
+
+def run_coverage_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published versus imputed coverage ratios per region, year and source."""
+    return reports.coverage_imputation_audit(inputs.consumed_readings(spark, data_dir))
+
+
+def run_temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, daily consumption regressed on cold-day mean temperature."""
+    return reports.temperature_sensitivity(inputs.consumed_readings(spark, data_dir),
+                                           inputs.staged_weather(spark, data_dir))
+
+
+def run_daily_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily regional totals beside the day's temperatures."""
+    return reports.daily_with_weather(_daily_consumption(spark, data_dir), inputs.staged_weather(spark, data_dir))
+
+
+def run_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days with readings but no temperature row."""
+    return reports.weather_gaps(inputs.consumed_readings(spark, data_dir), inputs.staged_weather(spark, data_dir))
+
+
+# Quality checks -------------------------------------------------------------------------
+
+NOT_NULL_CHECKS = {
+    "stage_history": ("ts", "region_code", "consumption"),
+    "stage_weather": ("day", "region_code", "tmean"),
+    "build_dim_time": ("time_id", "date"),
+    "build_dim_geography": ("geography_id", "region_code"),
+    "build_dim_temperature": ("temperature_id", "degree"),
+    "build_fact_daily": ("time_id", "geography_id", "consumption_gwh", "production_gwh"),
+}
+
+UNIQUE_CHECKS = {
+    "build_dim_time": ("time_id", "date"),
+    "build_dim_geography": ("geography_id", "region_code"),
+    "build_dim_temperature": ("temperature_id", "degree"),
+}
+
+
+def _checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = star_tables(spark, data_dir)
+    return {
+        "stage_history": inputs.staged_history(spark, data_dir),
+        "stage_weather": inputs.staged_weather(spark, data_dir),
+        "build_dim_time": t["dim_time"],
+        "build_dim_geography": t["dim_geography"],
+        "build_dim_temperature": t["dim_temperature"],
+        "build_fact_daily": t["fact_daily"],
+    }
+
+
+def run_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the sixteen declared not-null columns; offending rows are stored."""
+    tables = _checked_tables(spark, data_dir)
+    failures_dir = os.path.join(runtime.new_run_dir(spark, "not_null_failures"), "failures")
+    sinks.store_failures(quality.not_null_violations(tables, NOT_NULL_CHECKS), failures_dir)
+    return quality.not_null_failures(tables, NOT_NULL_CHECKS)
+
+
+def run_dimension_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids and natural keys in the three dimensions."""
+    t = _checked_tables(spark, data_dir)
+    return quality.dimension_key_duplicates(t, UNIQUE_CHECKS)
+
+
+def run_orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose time or geography id is missing from its dimension."""
+    t = star_tables(spark, data_dir)
+    return quality.orphan_fact_keys(t["fact_daily"], t["dim_time"], t["dim_geography"])
+
+
+def run_invalid_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day versions with a status outside the accepted list."""
+    return quality.invalid_status_values(inputs.revisions(spark, data_dir))
+
+
+def run_duplicate_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days held more than once by the daily table."""
+    return quality.duplicate_day_keys(_daily_consumption(spark, data_dir))
+
+
+def run_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region codes seen with more than one label spelling, per source table."""
+    weather = inputs.weather(spark, data_dir).withColumn("region_code", F.col("region_code").cast("string"))
+    return quality.label_conflicts({
+        schema.HISTORY_TABLE: inputs.history(spark, data_dir),
+        schema.LIVE_TABLE: inputs.live(spark, data_dir),
+        schema.WEATHER_TABLE: weather,
+    })
+
+
+def run_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History readings delivered more than once, exact copies versus conflicting versions."""
+    return quality.duplicate_readings(inputs.history(spark, data_dir))
+
+
+def run_duplicate_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days with more than one temperature row."""
+    return quality.duplicate_weather_days(inputs.weather(spark, data_dir))
+
+
+def run_quarantine_unparseable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw measure texts that cannot be parsed, written to a quarantine table."""
+    bad = quality.quarantine_unparseable(inputs.history(spark, data_dir), inputs.live(spark, data_dir))
+    return _stored(spark, bad, "quarantine")
+
+
+def run_live_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live snapshot, rows the staging will drop or alter."""
+    return quality.live_snapshot_quality(inputs.live(spark, data_dir))
