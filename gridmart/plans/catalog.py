@@ -54,4 +54,18 @@ JOBS = {
     "duplicate_weather_days": jobs.run_duplicate_weather_days,
     "quarantine_unparseable": jobs.run_quarantine_unparseable,
     "live_snapshot_quality": jobs.run_live_snapshot_quality,
+    "latest_live_readings": jobs.run_latest_live_readings,
+    "refresh_live_daily": jobs.run_refresh_live_daily,
+    "refresh_current_fact": jobs.run_refresh_current_fact,
+    "status_distribution": jobs.run_status_distribution,
+    "promote_status": jobs.run_promote_status,
+    "merge_live_with_revisions": jobs.run_merge_live_with_revisions,
+    "live_vs_history_daily": jobs.run_live_vs_history_daily,
+    "live_revision_drift": jobs.run_live_revision_drift,
+    "backfill_daily_range": jobs.run_backfill_daily_range,
+    "stream_live_ingest": jobs.run_stream_live_ingest,
+    "stream_current_fact": jobs.run_stream_current_fact,
+    "stream_daily_totals": jobs.run_stream_daily_totals,
+    "warehouse_build": jobs.run_warehouse_build,
+    "quality_report": jobs.run_quality_report,
 }

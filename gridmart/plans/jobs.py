@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime
 from gridmart import schema
-from gridmart.operators import analyses, cleaning, cubes, daily, quality, reports, runs, star
+from gridmart.operators import analyses, cleaning, cubes, daily, incremental, quality, reports, runs, star
+from gridmart.plans import warehouse
+from gridmart.streaming import live
 from gridmart.plans import inputs
 from gridmart.sources import readers, sinks
 
@@ -357,3 +359,123 @@ def run_quarantine_unparseable(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_live_snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per live snapshot, rows the staging will drop or alter."""
     return quality.live_snapshot_quality(inputs.live(spark, data_dir))
+
+
+# Versioned data and incremental refresh -------------------------------------------------
+
+def _live_store(spark: SparkSession, name: str) -> incremental.LiveStore:
+    return incremental.LiveStore(runtime.new_run_dir(spark, name))
+
+
+def run_latest_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each live reading, upserted into the stored readings table."""
+    store = _live_store(spark, "latest_live_readings")
+    incremental.refresh_live_daily(spark, inputs.staged_live(spark, data_dir), store)
+    return incremental.read_latest_readings(spark, store)
+
+
+def run_refresh_live_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live daily totals per day and region, maintained from the feed snapshots."""
+    store = _live_store(spark, "refresh_live_daily")
+    incremental.refresh_live_daily(spark, inputs.staged_live(spark, data_dir), store)
+    return incremental.read_live_daily(spark, store)
+
+
+def run_refresh_current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current daily fact: definitive history days and live days, best status winning."""
+    root = runtime.new_run_dir(spark, "refresh_current_fact")
+    store = incremental.LiveStore(root)
+    incremental.refresh_live_daily(spark, inputs.staged_live(spark, data_dir), store)
+    target = os.path.join(root, "current_fact")
+    history_daily = daily.build_daily(cleaning.impute_coverage(inputs.filled_readings(spark, data_dir)),
+                                      ratios=schema.COVERAGE_COLUMNS)
+    incremental.refresh_current_fact(spark, history_daily, incremental.read_live_daily(spark, store), target)
+    return incremental.read_current_fact(spark, target)
+
+
+def run_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-fact rows per status with their first and last date."""
+    return incremental.status_distribution(run_refresh_current_fact(spark, data_dir))
+
+
+def run_promote_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-day state after applying the published revisions."""
+    target = os.path.join(runtime.new_run_dir(spark, "promote_status"), "day_status")
+    incremental.apply_revisions(spark, inputs.revisions(spark, data_dir), target)
+    return incremental.read_revision_state(spark, target)
+
+
+def run_merge_live_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best version per region-day between live totals and published revisions."""
+    live_daily = run_refresh_live_daily(spark, data_dir)
+    return incremental.merge_live_with_revisions(live_daily, inputs.revisions(spark, data_dir))
+
+
+def run_live_vs_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live against history daily consumption for region-days present in both."""
+    latest = incremental.latest_readings(inputs.staged_live(spark, data_dir))
+    return incremental.live_vs_history_daily(inputs.consumed_readings(spark, data_dir), latest)
+
+
+def run_live_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much live readings change between their first and latest snapshot."""
+    return incremental.live_revision_drift(inputs.staged_live(spark, data_dir))
+
+
+def run_backfill_daily_range(spark: SparkSession, data_dir: str, first_month: str = "2024-01",
+                             last_month: str = "2024-12") -> DataFrame:
+    """Build the daily table, then recompute only the months from ``first_month`` to
+    ``last_month`` and replace those partitions; returns the rows of that range."""
+    target = os.path.join(runtime.new_run_dir(spark, "backfill_daily_range"), "daily")
+    warehouse.build_daily_table(spark, data_dir, target)
+    warehouse.backfill_daily(spark, data_dir, target, first_month, last_month)
+    return warehouse.read_daily_range(spark, target, first_month, last_month)
+
+
+# Streaming ------------------------------------------------------------------------------
+
+def run_stream_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the staged live table, exactly once, and return the table."""
+    root = runtime.new_run_dir(spark, "stream_live_ingest")
+    target, checkpoint = os.path.join(root, "staged_live"), os.path.join(root, "checkpoint")
+    live.ingest_live(spark, data_dir, target, checkpoint, live.live_feed_glob()).awaitTermination()
+    return spark.read.parquet(target).select(*cleaning.STAGED_LIVE_COLUMNS)
+
+
+def run_stream_current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the live daily table with per-batch upserts."""
+    root = runtime.new_run_dir(spark, "stream_current_fact")
+    store = incremental.LiveStore(os.path.join(root, "store"))
+    live.stream_live_daily(spark, data_dir, store, os.path.join(root, "checkpoint"),
+                           live.live_feed_glob()).awaitTermination()
+    return incremental.read_live_daily(spark, store)
+
+
+def run_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming one-day totals per region with a lateness bound, as stored updates."""
+    root = runtime.new_run_dir(spark, "stream_daily_totals")
+    target = os.path.join(root, "daily_totals")
+    live.stream_daily_totals(spark, data_dir, target, os.path.join(root, "checkpoint"),
+                             live.live_feed_glob()).awaitTermination()
+    return spark.read.parquet(target).select(*live.DAY_TOTALS_SCHEMA.fieldNames())
+
+
+# Warehouse ------------------------------------------------------------------------------
+
+def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table from the raw inputs, run the declared checks, and report each
+    table's row count beside the number of failed checks on it."""
+    root = runtime.new_run_dir(spark, "warehouse")
+    tables = warehouse.load_tables(spark, warehouse.build(spark, data_dir, root))
+    report = warehouse.quality_report(tables, os.path.join(root, "quality_failures"))
+    failed = report.groupBy("table_name").agg(F.sum("failures").cast("bigint").alias("failed_checks_rows"))
+    return warehouse.table_sizes(tables).join(failed, "table_name", "left").select(
+        "table_name", "rows", F.coalesce("failed_checks_rows", F.lit(0)).cast("bigint").alias("check_failures"))
+
+
+def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts of every declared check on a freshly built warehouse; offending rows
+    are stored beside it."""
+    root = runtime.new_run_dir(spark, "quality_report")
+    tables = warehouse.load_tables(spark, warehouse.build(spark, data_dir, root))
+    return warehouse.quality_report(tables, os.path.join(root, "quality_failures"))

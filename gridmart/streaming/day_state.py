@@ -1,0 +1,48 @@
+"""State function of the streaming day totals: the latest version of each reading of one
+(region, day), kept in Spark's state store as JSON.
+
+This module is shipped to the Python workers by value (see ``daily_totals``), so it
+imports nothing from the rest of the package.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+
+import pandas as pd
+from pyspark.sql import types as T
+
+# Measures summed per day, in live-feed order.
+DAY_TOTAL_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
+
+DAY_TOTALS_SCHEMA = T.StructType(
+    [T.StructField("region_code", T.StringType()), T.StructField("day", T.DateType()),
+     T.StructField("readings", T.LongType())]
+    + [T.StructField(c, T.LongType()) for c in DAY_TOTAL_MEASURES]
+    + [T.StructField("updated_at", T.TimestampType())]
+)
+
+STATE_SCHEMA = T.StructType([T.StructField("readings", T.StringType())])
+
+VERSION_COLUMNS = ["ts_us", "loaded_us", "snapshot_id", *DAY_TOTAL_MEASURES]
+
+
+def update_day(key, batches, state):
+    """Fold new rows of one (region, day) into its latest-version-per-reading state and
+    emit the day's current totals; drop the state once the watermark passes its day."""
+    region_code, day = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    frames = [pd.DataFrame(json.loads(state.get[0]), columns=VERSION_COLUMNS)] if state.exists else []
+    frames += [b[VERSION_COLUMNS] for b in batches]
+    versions = pd.concat(frames, ignore_index=True)
+    latest = versions.sort_values(["ts_us", "loaded_us", "snapshot_id"]).drop_duplicates("ts_us", keep="last")
+    state.update((json.dumps(latest[VERSION_COLUMNS].astype("int64").values.tolist()),))
+    day_end = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    state.setTimeoutTimestamp(int(day_end.timestamp() * 1000))
+    row = {"region_code": region_code, "day": day, "readings": len(latest)}
+    row.update({c: int(latest[c].sum()) for c in DAY_TOTAL_MEASURES})
+    row["updated_at"] = pd.Timestamp(int(latest["loaded_us"].max()), unit="us", tz="UTC")
+    yield pd.DataFrame([row])
