@@ -22,31 +22,43 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dt.timedelta):
         return v.total_seconds()
-    if isinstance(v, bool):
-        return v
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return (1, "nan") if math.isnan(v) else (1, f"{v:.4g}")
+    return (v is None, str(v))
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple(_coarse(x) for x in row)
 
 
 def normalize(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return float(a) == float(b)
+    return a == b
+
+
+def _rows_equal(x, y) -> bool:
+    return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+
+
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -56,11 +68,13 @@ def duck_rows(con, sql):
 
 
 def diff(spark_result, duck_result, limit: int = 5):
-    """Return a short description of the first differences, or '' when equal."""
+    """Return a short description of the first differences, or '' when equal.
+
+    Rows are matched after sorting; doubles compare with a relative tolerance of 1e-9, so
+    last-bit differences of floating-point sums do not count.
+    """
     a, b = normalize(spark_result), normalize(duck_result)
-    if a == b:
+    if len(a) == len(b) and all(_rows_equal(x, y) for x, y in zip(a, b)):
         return ""
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
-    return f"rows spark={len(a)} duck={len(b)}\nonly in spark: {only_a}\nonly in duck: {only_b}"
+    bad = [(x, y) for x, y in zip(a, b) if not _rows_equal(x, y)][:limit]
+    return f"rows spark={len(a)} duck={len(b)}\nfirst differing pairs (spark, duck): {bad}"
