@@ -8,7 +8,6 @@ thousand daily rows per region.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -134,7 +133,7 @@ def largest_swings(daily: DataFrame, k: int = 20) -> DataFrame:
     w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "day", "region", "nature", "change"
-    )
+    ).orderBy("rank")
 
 
 def national_daily_consumption(readings: DataFrame) -> DataFrame:
@@ -176,7 +175,3 @@ def overshoot_day(readings: DataFrame) -> DataFrame:
         F.min("day").alias("overshoot_day"), F.min("running_gwh").alias("running_gwh")
     ).select("year", "overshoot_day", "target_gwh", "running_gwh")
 
-
-def default_period() -> tuple[dt.date, dt.date]:
-    """The winter period the rolling report covers by default."""
-    return dt.date(2024, 2, 15), dt.date(2024, 3, 15)

@@ -150,4 +150,4 @@ def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CH
         F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("r_v")).cast("array<string>"), ", "),
                  F.lit("]")).alias("run_values")
     )
-    return listed.select("rank", "start", "duration", "region", "length", "run_values")
+    return listed.select("rank", "start", "duration", "region", "length", "run_values").orderBy("rank")
