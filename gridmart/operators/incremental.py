@@ -163,7 +163,7 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
     incoming = with_month(latest_readings(batch), "ts")
     if full_refresh:
         readings_dir = runtime.new_run_dir(spark, "live_readings")
-        incoming.write.partitionBy(MONTH).parquet(readings_dir)
+        sinks.rebalanced(incoming, [MONTH]).write.partitionBy(MONTH).parquet(readings_dir)
         merged = spark.read.parquet(readings_dir)
         sinks.publish_table(merged, store.readings, [MONTH])
         sinks.publish_table(with_month(daily_from_readings(merged), "day"), store.daily, [MONTH])
@@ -238,7 +238,7 @@ def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_dai
     best = with_month(to_current_fact(best_version(cands, ["date", "region_code"], fact_order())), "date")
     if full_refresh or not sinks.table_exists(spark, target):
         staged = runtime.new_run_dir(spark, "current_fact")
-        best.write.partitionBy(MONTH).parquet(staged)
+        sinks.rebalanced(best, [MONTH]).write.partitionBy(MONTH).parquet(staged)
         sinks.publish_table(spark.read.parquet(staged), target, [MONTH])
         return
     order = [F.col("priority").desc(), F.col("updated_at").desc()]

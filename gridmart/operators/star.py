@@ -1,10 +1,10 @@
 """The star schema: time, geography and temperature dimensions and the daily fact.
 
 Dimensions are small by construction (one row per observed day, per region code and
-label, per whole degree), and are joined to the fact as broadcasts only after their
-size has been checked (``broadcast_if_small``); past the bound the joins fall back to
-shuffle joins. Surrogate ids are dense numbers in natural-key order, so dimensions and
-fact must be rebuilt together.
+label, per whole degree). Callers pass them through ``broadcast_if_small`` once, which
+stores them, checks their size and hints a broadcast only under the bound; past it the
+joins fall back to shuffle joins. Surrogate ids are dense numbers in natural-key order,
+so dimensions and fact must be rebuilt together.
 """
 
 from __future__ import annotations
@@ -42,12 +42,18 @@ def surrogate_key(df: DataFrame, name: str, *order: Column) -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-def distinct_days(readings: DataFrame) -> DataFrame:
-    return readings.select(X.day_of("ts").alias("date")).distinct()
+def distinct_days(rows: DataFrame) -> DataFrame:
+    """Distinct days of readings (``ts``) or of daily rows (``day``)."""
+    day = F.col("day") if "day" in rows.columns else X.day_of("ts")
+    return rows.select(day.alias("date")).distinct()
 
 
-def build_dim_time(readings: DataFrame) -> DataFrame:
-    """Calendar attributes of every day that has a reading; days without readings get no row."""
+def build_dim_time(rows: DataFrame) -> DataFrame:
+    """Calendar attributes of every day that has a reading; days without readings get no row.
+
+    ``rows`` may be readings or the daily table, which holds the same days and is far
+    smaller to scan."""
+    readings = rows
     days = surrogate_key(distinct_days(readings), "time_id", F.col("date").asc_nulls_last())
     return days.select(
         "time_id",
@@ -68,7 +74,7 @@ def build_dim_geography(readings: DataFrame) -> DataFrame:
     """One row per (region code, label) seen, with country, zone and a dense id.
 
     Labels are kept as given, so a code with two spellings gets two rows; the quality
-    checks report such codes.
+    checks report such codes. ``readings`` may also be the daily table.
     """
     pairs = readings.select("region_code", "region").distinct()
     keyed = surrogate_key(pairs, "geography_id", F.col("region_code").asc_nulls_last(),
@@ -105,12 +111,8 @@ def build_dim_temperature(weather: DataFrame) -> DataFrame:
 
 def lookup_keys(daily: DataFrame, dim_time: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Attach time and geography ids by inner joins on date and region code."""
-    with_time = daily.join(
-        broadcast_if_small(dim_time.select(F.col("date").alias("day"), "time_id")), "day", "inner"
-    )
-    return with_time.join(
-        broadcast_if_small(dim_geography.select("region_code", "geography_id")), "region_code", "inner"
-    )
+    with_time = daily.join(dim_time.select(F.col("date").alias("day"), "time_id"), "day", "inner")
+    return with_time.join(dim_geography.select("region_code", "geography_id"), "region_code", "inner")
 
 
 def attach_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def attach_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
 
 def lookup_degree(df: DataFrame, dim_temperature: DataFrame) -> DataFrame:
     """Attach the temperature id of the rounded mean temperature (left join)."""
-    dim = broadcast_if_small(dim_temperature.select("temperature_id", F.col("degree")))
+    dim = dim_temperature.select("temperature_id", F.col("degree"))
     return df.join(dim, degree_of(df["tmean"]) == dim["degree"], "left")
 
 
@@ -150,8 +152,8 @@ def star_join(fact: DataFrame, dim_time: DataFrame, dim_geography: DataFrame,
               dim_temperature: DataFrame) -> DataFrame:
     """Fact rows with the attributes of their dimensions: inner for time and geography,
     left for temperature (facts without weather keep a NULL band)."""
-    t = broadcast_if_small(dim_time.select("time_id", "year", "month", "month_name", "season", "weekday",
-                                           "weekday_name", "is_weekend"))
-    g = broadcast_if_small(dim_geography.select("geography_id", "zone", "country"))
-    b = broadcast_if_small(dim_temperature.select("temperature_id", "band"))
+    t = dim_time.select("time_id", "year", "month", "month_name", "season", "weekday", "weekday_name",
+                        "is_weekend")
+    g = dim_geography.select("geography_id", "zone", "country")
+    b = dim_temperature.select("temperature_id", "band")
     return fact.join(t, "time_id", "inner").join(g, "geography_id", "inner").join(b, "temperature_id", "left")

@@ -108,23 +108,25 @@ def run_overshoot_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # Star schema ----------------------------------------------------------------------------
 
 def _star_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Daily rows for the fact (sums and coverage means), staged weather and the three dimensions."""
-    staged = inputs.staged_history(spark, data_dir)
-    filled = cleaning.zero_filled_readings(staged)
-    weather = inputs.staged_weather(spark, data_dir)
+    """Daily rows for the fact (sums and coverage means), stored once; staged weather; and
+    the three dimensions, the day and region ones derived from the small daily table."""
+    filled = inputs.filled_readings(spark, data_dir)
+    daily_rows = runtime.cut_lineage(
+        daily.build_daily(cleaning.impute_coverage(filled), ratios=schema.COVERAGE_COLUMNS))
     return {
-        "daily": daily.build_daily(cleaning.impute_coverage(filled), ratios=schema.COVERAGE_COLUMNS),
-        "weather": weather,
-        "dim_time": star.build_dim_time(staged),
-        "dim_geography": star.build_dim_geography(staged),
+        "daily": daily_rows,
+        "weather": inputs.staged_weather(spark, data_dir),
+        "dim_time": star.build_dim_time(daily_rows),
+        "dim_geography": star.build_dim_geography(daily_rows),
         "dim_temperature": star.build_dim_temperature(inputs.weather(spark, data_dir)),
     }
 
 
 def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three dimensions, checkpointed so their ids stay fixed, and the fact built on them."""
+    """The three dimensions, stored once so their ids stay fixed and size-checked for
+    broadcasting, and the fact built on them."""
     t = _star_inputs(spark, data_dir)
-    dims = {k: runtime.cut_lineage(t[k]) for k in ("dim_time", "dim_geography", "dim_temperature")}
+    dims = {k: star.broadcast_if_small(t[k]) for k in ("dim_time", "dim_geography", "dim_temperature")}
     fact = star.build_fact_daily(t["daily"], t["weather"], dims["dim_time"], dims["dim_geography"],
                                  dims["dim_temperature"])
     return {**dims, "fact_daily": fact}

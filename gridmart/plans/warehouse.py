@@ -92,10 +92,11 @@ def build(spark: SparkSession, data_dir: str, root: str, run_time: dt.datetime |
 
     sinks.publish_table(inputs.staged_weather(spark, data_dir), p["staged_weather"])
     weather = spark.read.parquet(p["staged_weather"])
-    sinks.publish_table(star.build_dim_time(staged), p["dim_time"])
-    sinks.publish_table(star.build_dim_geography(staged), p["dim_geography"])
+    sinks.publish_table(star.build_dim_time(daily_rows), p["dim_time"])
+    sinks.publish_table(star.build_dim_geography(daily_rows), p["dim_geography"])
     sinks.publish_table(star.build_dim_temperature(inputs.weather(spark, data_dir)), p["dim_temperature"])
-    dims = {k: spark.read.parquet(p[k]) for k in ("dim_time", "dim_geography", "dim_temperature")}
+    dims = {k: star.broadcast_if_small(spark.read.parquet(p[k])) for k in ("dim_time", "dim_geography",
+                                                                           "dim_temperature")}
     fact = star.build_fact_daily(daily_rows, weather, dims["dim_time"], dims["dim_geography"], dims["dim_temperature"])
     sinks.publish_table(incremental.with_month(fact, "date"), p["fact_daily"], [MONTH])
 

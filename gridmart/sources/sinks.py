@@ -28,9 +28,21 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution coalesce small output partitions and
+    split large ones, so each folder gets a few well-sized files instead of one file per
+    task, and a month holding a hot region is still written by several tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                   sort_within: Sequence[str] | None = None) -> None:
     """Replace a stored table in full."""
+    if partition_by:
+        df = rebalanced(df, partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -41,7 +53,7 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for; the others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
@@ -89,7 +101,7 @@ def merge_into_partitions(
         stored = stored.where(F.col(partition_col).isin(values))
     else:
         stored = incoming.limit(0)
-    merged = merge(stored, incoming)
+    merged = rebalanced(merge(stored, incoming), [partition_col])
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     if table_exists(spark, target):
