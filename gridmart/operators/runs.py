@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmart import runtime
+
 # Time bucket of a chunk; finer buckets bound the rows one task sorts.
 DEFAULT_CHUNK = "day"
 
@@ -109,8 +111,13 @@ def stitch_runs(segments: DataFrame) -> DataFrame:
 
 
 def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_CHUNK) -> DataFrame:
-    """Every run of at least ``min_length`` strictly rising readings, per region label."""
-    runs = stitch_runs(rising_segments(readings, chunk)).where(F.col("length") >= min_length)
+    """Every run of at least ``min_length`` strictly rising readings, per region label.
+
+    The segments are stored once (they feed both the interior and the boundary branch),
+    so the chunk window runs a single time.
+    """
+    segments = runtime.cut_lineage(rising_segments(readings, chunk))
+    runs = stitch_runs(segments).where(F.col("length") >= min_length)
     return runs.select(
         "region", "start", "finish",
         (F.col("finish") - F.col("start")).alias("duration"),
