@@ -33,9 +33,13 @@ DEFAULT_CHUNK = "day"
 
 
 def _chunked(readings: DataFrame, chunk: str) -> DataFrame:
+    """Readings with their chunk and a tie-breaker: exact repeats of a reading are
+    interchangeable, but every window over them must see them in the same order, or a
+    repeat could count as rising in one pass and as the trough in the next."""
     return readings.select(
         "region", "ts", F.col("consumption").cast("bigint").alias("v"),
         F.date_trunc(chunk, F.col("ts")).alias("chunk"),
+        F.monotonically_increasing_id().alias("tie"),
     )
 
 
@@ -62,11 +66,11 @@ def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFram
     rows = rows.join(
         s, F.col("region").eqNullSafe(F.col("s_region")) & (F.col("chunk") == F.col("s_chunk")), "inner"
     ).drop("s_region", "s_chunk")
-    w = Window.partitionBy("region", "chunk").orderBy("ts", "v")
+    w = Window.partitionBy("region", "chunk").orderBy("ts", "v", "tie")
     rn = F.row_number().over(w)
     prev = F.coalesce(F.lag("v").over(w), F.when(rn == 1, F.col("prev_v")))
     flagged = rows.select(
-        "region", "chunk", "ts", "v", "chunk_rows", "prev_chunk",
+        "region", "chunk", "ts", "v", "tie", "chunk_rows", "prev_chunk",
         rn.alias("rn"),
         F.coalesce(F.col("v") > prev, F.lit(False)).alias("rising"),
     )

@@ -37,9 +37,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Dat
 
 
 def surrogate_key(df: DataFrame, name: str, *order: Column) -> DataFrame:
-    """Dense ids 1, 2, … in ``order``. Use on small, already-distinct dimension rows only:
-    numbering is one global ordering."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    """Dense ids 1, 2, … in ``order``, numbered without moving all rows into one task.
+
+    Rows are range-partitioned on ``order`` and stored once (so partition membership is
+    fixed); each partition numbers its own rows, and a prefix sum over the per-partition
+    counts (one row per partition, a proven bound) gives each partition its offset.
+    """
+    ranged = runtime.cut_lineage(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    local = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    numbered = ranged.join(F.broadcast(offsets), "__part").withColumn(
+        name, (local + F.col("__offset")).cast("bigint"))
+    return numbered.drop("__part", "__offset")
 
 
 def distinct_days(rows: DataFrame) -> DataFrame:

@@ -35,15 +35,22 @@ def run_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, inputs.staged_history(spark, data_dir), "staged_history")
 
 
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned readings, with the region peaks aggregated first and broadcast after a size
+    check, so the readings are never shuffled on the (skewed) region key."""
+    staged = inputs.staged_history(spark, data_dir)
+    peaks = star.broadcast_if_small(cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged)))
+    return cleaning.clean_readings(staged, peaks=peaks)
+
+
 def run_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings: zero-filled outputs, imputed coverage, load factors against region peaks."""
-    return _stored(spark, cleaning.clean_readings(inputs.staged_history(spark, data_dir)), "readings")
+    return _stored(spark, _cleaned(spark, data_dir), "readings")
 
 
 def run_build_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily table: cleaned readings summed and averaged per day, region code, label and nature."""
-    readings = cleaning.clean_readings(inputs.staged_history(spark, data_dir))
-    return _stored(spark, daily.build_daily(readings), "daily")
+    return _stored(spark, daily.build_daily(_cleaned(spark, data_dir)), "daily")
 
 
 def run_stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
