@@ -77,6 +77,11 @@ def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float
     return F.when(d != 0, F.lit(scale) * col(numerator).cast("double") / d.cast("double"))
 
 
+def coverage_ratio(production: ColumnOrName, consumption: ColumnOrName, digits: int = 2) -> Column:
+    """Production as % of consumption, rounded; NULL when consumption is 0 or NULL."""
+    return rnd(safe_ratio(production, consumption), digits)
+
+
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 

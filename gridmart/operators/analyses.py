@@ -27,6 +27,28 @@ def filter_period(readings: DataFrame, start, end, ts: str = "ts") -> DataFrame:
     return readings.where(X.period_range(ts, start, end))
 
 
+def sort_result(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Ascending sort on several keys with NULLs last, for presenting a small result."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
+def sort_subtotals_last(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Sort a cube so each subtotal (NULL key) follows the details it sums."""
+    return sort_result(df, cols)
+
+
+def filter_groups(grouped: DataFrame, condition) -> DataFrame:
+    """Keep aggregated groups meeting ``condition`` (a HAVING clause)."""
+    return grouped.where(condition)
+
+
+def join_threshold(running: DataFrame, targets: DataFrame, key: str = "year", value: str = "running_gwh",
+                   threshold: str = "target_gwh") -> DataFrame:
+    """Rows whose running value reached the target of their key: an equi-join on the key
+    (one target row per key) followed by the threshold filter."""
+    return running.join(targets, key).where(F.col(value) >= F.col(threshold))
+
+
 def monthly_stats(readings: DataFrame, year: int | None = 2020) -> DataFrame:
     """Per month and region label: min, rounded mean and max of production and consumption in MW,
     and monthly sums / 1000.
@@ -170,7 +192,7 @@ def overshoot_day(readings: DataFrame) -> DataFrame:
     """
     targets = annual_renewables(readings).select("year", F.col("renewable_gwh").alias("target_gwh"))
     running = year_to_date(readings).select("year", "day", "running_gwh")
-    crossed = running.join(targets, "year").where(F.col("running_gwh") >= F.col("target_gwh"))
+    crossed = join_threshold(running, targets)
     return crossed.groupBy("year", "target_gwh").agg(
         F.min("day").alias("overshoot_day"), F.min("running_gwh").alias("running_gwh")
     ).select("year", "overshoot_day", "target_gwh", "running_gwh")

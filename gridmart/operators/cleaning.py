@@ -49,6 +49,18 @@ def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def align_key(df: DataFrame, col: str) -> DataFrame:
+    """Bring a numeric key to its decimal text (no padding), so it joins text keys."""
+    return df.withColumn(col, F.col(col).cast("bigint").cast("string"))
+
+
+def stamp(df: DataFrame, status: str, loaded_at: Column | None = None) -> DataFrame:
+    """Add a constant data status and a load time (default: the current time, fixed once
+    per query)."""
+    return df.withColumns({"status": F.lit(status),
+                           "loaded_at": loaded_at if loaded_at is not None else F.current_timestamp()})
+
+
 def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NULL becomes 0 in the named columns."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in cols})
@@ -131,14 +143,8 @@ def clean_readings(staged: DataFrame, peaks: DataFrame | None = None) -> DataFra
 
 def stage_weather(raw: DataFrame) -> DataFrame:
     """Temperatures with the row id dropped and the region code as decimal text."""
-    return raw.select(
-        F.col("date").alias("day"),
-        F.col("region_code").cast("bigint").cast("string").alias("region_code"),
-        "region",
-        "tmin",
-        "tmax",
-        "tmean",
-    )
+    aligned = align_key(drop_columns(raw, ["id"]), "region_code")
+    return aligned.select(F.col("date").alias("day"), "region_code", "region", "tmin", "tmax", "tmean")
 
 
 def stage_live(raw: DataFrame, status: str = schema.LIVE_STATUS, loaded_at: Column | None = None) -> DataFrame:
@@ -149,11 +155,6 @@ def stage_live(raw: DataFrame, status: str = schema.LIVE_STATUS, loaded_at: Colu
     """
     keyed = require_not_null(raw, ["ts", "region_code"])
     measures = ["consumption", "thermal", "nuclear", "wind", "solar", "hydro", "bio", "exchanges"]
-    staged = zero_fill(keyed, measures).withColumns(
-        {
-            "pumping": X.lenient_int("pumping"),
-            "status": F.lit(status),
-            "loaded_at": loaded_at if loaded_at is not None else F.col("published_at"),
-        }
-    )
+    staged = stamp(zero_fill(keyed, measures).withColumn("pumping", X.lenient_int("pumping")), status,
+                   loaded_at if loaded_at is not None else F.col("published_at"))
     return staged.select(*STAGED_LIVE_COLUMNS)

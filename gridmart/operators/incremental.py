@@ -62,12 +62,24 @@ def best_version(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+def union_versions(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Stack two versions of a keyed table by column name; new columns are NULL elsewhere."""
+    return a.unionByName(b, allowMissingColumns=True)
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Make ``status_priority(status)`` callable from Spark SQL, as a SQL function."""
+    cases = " ".join(f"WHEN '{name}' THEN {rank}" for name, rank in schema.STATUS_PRIORITY)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION status_priority(status STRING) RETURNS INT "
+              f"RETURN CASE status {cases} ELSE 0 END")
+
+
 def merge_by_status(a: DataFrame, b: DataFrame, keys: Sequence[str],
                     order: Sequence[Column] | None = None) -> DataFrame:
     """Union two versions of a keyed table and keep, per key, the highest status, then the
     latest update (``order`` overrides the precedence)."""
     order = order or [F.col("priority").desc(), F.col("updated_at").desc()]
-    return best_version(a.unionByName(b, allowMissingColumns=True), keys, order)
+    return best_version(union_versions(a, b), keys, order)
 
 
 def newer_than(batch: DataFrame, target: DataFrame, col: str) -> DataFrame:
@@ -225,15 +237,20 @@ def to_current_fact(best: DataFrame) -> DataFrame:
 
 
 def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_daily: DataFrame, target: str,
-                         run_time: dt.datetime | None = None, full_refresh: bool = False) -> None:
+                         run_time: dt.datetime | None = None, full_refresh: bool = False,
+                         only_newer_live: bool = True) -> None:
     """Upsert the current fact on (date, region_code): the best status wins, then the latest
     update; stored rows take part in the ranking, so a stored day is never downgraded.
 
     Only months with candidate rows are rewritten. ``history_daily`` may be the whole
-    daily table or just the days rebuilt by a backfill; ``live_daily`` the live days
-    refreshed since the last run.
+    daily table or just the days rebuilt by a backfill. Of ``live_daily``, only days
+    updated after the latest stored live day take part (a high-water mark), unless
+    ``only_newer_live`` is off.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
+    if only_newer_live and not full_refresh and sinks.table_exists(spark, target):
+        stored_live = readers.read_table(spark, target).where(F.col("status") == schema.LIVE_STATUS)
+        live_daily = newer_than(live_daily, stored_live, "updated_at")
     cands = fact_candidates(history_daily, live_daily, run_time)
     best = with_month(to_current_fact(best_version(cands, ["date", "region_code"], fact_order())), "date")
     if full_refresh or not sinks.table_exists(spark, target):

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart import runtime
+from gridmart.operators import analyses
 
 # Time bucket of a chunk; finer buckets bound the rows one task sorts.
 DEFAULT_CHUNK = "day"
@@ -121,7 +122,7 @@ def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_C
     so the chunk window runs a single time.
     """
     segments = runtime.cut_lineage(rising_segments(readings, chunk))
-    runs = stitch_runs(segments).where(F.col("length") >= min_length)
+    runs = analyses.filter_groups(stitch_runs(segments), F.col("length") >= min_length)
     return runs.select(
         "region", "start", "finish",
         (F.col("finish") - F.col("start")).alias("duration"),

@@ -72,11 +72,15 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in values]
 
 
+def append_new_columns(old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Union by name where columns new in ``batch`` are added (NULL on old rows) and none
+    is dropped."""
+    return old.unionByName(batch, allowMissingColumns=True)
+
+
 def keep_incoming(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows replace stored rows of the same key; other stored rows stay."""
-    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti").unionByName(
-        incoming, allowMissingColumns=True
-    )
+    return append_new_columns(stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti"), incoming)
 
 
 def merge_into_partitions(

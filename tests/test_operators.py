@@ -264,3 +264,17 @@ def test_quantiles_are_close_and_present(spark):
     assert r.readings == 1000 and r.min_consumption == 1 and r.max_consumption == 1000
     assert abs(r.p50 - 500) <= 10 and abs(r.p95 - 950) <= 10
     assert r.p50 in vals and r.p95 in vals
+
+
+def test_status_priority_from_sql(spark):
+    from gridmart.operators import incremental
+
+    incremental.register_sql_functions(spark)
+    got = spark.sql("SELECT status_priority('definitive'), status_priority('Definitive'), "
+                    "status_priority(NULL)").first()
+    assert tuple(got) == (3, 0, 0)
+
+
+def test_coverage_ratio_is_null_at_zero_consumption(spark):
+    df = spark.createDataFrame([(50, 200), (1, 3), (5, 0)], "p bigint, c bigint")
+    assert [r[0] for r in df.select(X.coverage_ratio("p", "c")).collect()] == [25.0, 33.33, None]
