@@ -220,3 +220,34 @@ def weather_gaps(readings: DataFrame, weather: DataFrame) -> DataFrame:
     days = daily_region_consumption(readings).select("day", "region_code", "readings")
     present = weather.select("day", "region_code")
     return days.join(present, ["day", "region_code"], "left_anti")
+
+
+def peak_hour_by_season(readings: DataFrame) -> DataFrame:
+    """Per region code and season, the hour of day with the highest mean consumption
+    (earliest hour on ties), from the hourly load profile."""
+    profile = hourly_load_profile(readings)
+    w = Window.partitionBy("region_code", "season").orderBy(F.col("avg_consumption").desc(), F.col("hour").asc())
+    best = profile.withColumn("__rank", F.row_number().over(w)).where("__rank = 1")
+    return best.select("region_code", "season", F.col("hour").alias("peak_hour"), "avg_consumption", "readings")
+
+
+def heating_degree_days_monthly(readings: DataFrame, weather: DataFrame, base: float = 18.0) -> DataFrame:
+    """Heating degree days per region code and month (sum over days of ``base`` minus the
+    day's mean temperature, when positive) beside the month's consumption.
+
+    Repeated temperature rows of a region-day are averaged first, so a second delivery
+    does not count a day twice.
+    """
+    days = weather.groupBy("day", "region_code").agg(F.avg("tmean").alias("t")).where(F.col("t").isNotNull())
+    hdd = days.groupBy(X.month_start("day").alias("month_start"), "region_code").agg(
+        F.sum(F.greatest(F.lit(base) - F.col("t"), F.lit(0.0))).alias("heating_degree_days"),
+        F.count(F.lit(1)).alias("weather_days"),
+    )
+    cons = readings.groupBy(X.month_start("ts").alias("month_start"), "region_code").agg(
+        X.to_gwh(F.sum("consumption"), digits=None).alias("consumption_gwh"))
+    j = cons.join(hdd, ["month_start", "region_code"], "inner")
+    return j.select(
+        "month_start", "region_code", "heating_degree_days", "weather_days", "consumption_gwh",
+        F.when(F.col("heating_degree_days") > 0,
+               F.col("consumption_gwh") / F.col("heating_degree_days")).alias("gwh_per_degree_day"),
+    )

@@ -68,4 +68,6 @@ JOBS = {
     "stream_daily_totals": jobs.run_stream_daily_totals,
     "warehouse_build": jobs.run_warehouse_build,
     "quality_report": jobs.run_quality_report,
+    "peak_hour_by_season": jobs.run_peak_hour_by_season,
+    "heating_degree_days_monthly": jobs.run_heating_degree_days_monthly,
 }

@@ -269,6 +269,17 @@ def run_temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame
                                            inputs.staged_weather(spark, data_dir))
 
 
+def run_peak_hour_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and season, the hour of day with the highest mean consumption."""
+    return reports.peak_hour_by_season(inputs.consumed_readings(spark, data_dir))
+
+
+def run_heating_degree_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heating degree days per region beside the month's consumption."""
+    return reports.heating_degree_days_monthly(inputs.consumed_readings(spark, data_dir),
+                                               inputs.staged_weather(spark, data_dir))
+
+
 def run_daily_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily regional totals beside the day's temperatures."""
     return reports.daily_with_weather(_daily_consumption(spark, data_dir), inputs.staged_weather(spark, data_dir))
