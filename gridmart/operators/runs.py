@@ -27,9 +27,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart import runtime
+from gridmart.functions import expressions as X
 from gridmart.operators import analyses
 
-# Time bucket of a chunk; finer buckets bound the rows one task sorts.
+# Time bucket of a chunk (a unit of ``timestamp_diff``: HOUR, DAY, MONTH, ...); finer
+# buckets bound the rows one task sorts. Buckets count whole units since 1970 on the
+# zoneless reading time, so they do not depend on the session time zone.
 DEFAULT_CHUNK = "day"
 
 
@@ -39,7 +42,7 @@ def _chunked(readings: DataFrame, chunk: str) -> DataFrame:
     repeat could count as rising in one pass and as the trough in the next."""
     return readings.select(
         "region", "ts", F.col("consumption").cast("bigint").alias("v"),
-        F.date_trunc(chunk, F.col("ts")).alias("chunk"),
+        F.timestamp_diff(chunk.upper(), F.expr(X.EPOCH_NTZ), F.col("ts")).alias("chunk"),
         F.monotonically_increasing_id().alias("tie"),
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridmart import schema
 from gridmart.functions import expressions as X
-from gridmart.operators import cleaning, incremental
+from gridmart.operators import cleaning, incremental, quality
 from gridmart.sources import readers, sinks
 from gridmart.streaming import day_state
 
@@ -101,6 +101,27 @@ def stream_daily_totals(spark: SparkSession, directory: str, target: str, checkp
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def stream_snapshot_quality(spark: SparkSession, directory: str, target: str, checkpoint: str,
+                            file_glob: str = "*.parquet", late_hours: float = 24.0,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-snapshot feed quality as files arrive: a streaming aggregation keyed by snapshot
+    (its state is one small row per snapshot), emitted as updates and upserted into
+    ``target`` on snapshot_id. The checkpoint makes a restart count no row twice."""
+    counts = quality.live_snapshot_quality(live_stream(spark, directory, file_glob, max_files_per_trigger),
+                                           late_hours)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bucket = (F.col("snapshot_id") % F.lit(SNAPSHOT_BUCKETS)).alias("bucket")
+        sinks.upsert(batch.sparkSession, batch.withColumn("bucket", bucket), target, ["snapshot_id"], "bucket")
+
+    return (counts.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+# Snapshot-quality rows are spread over this many folders by snapshot id.
+SNAPSHOT_BUCKETS = 16
+
+
 def live_feed_glob() -> str:
     """File name pattern of the live feed inside a data folder."""
     return f"{schema.LIVE_TABLE}.parquet"

@@ -193,3 +193,18 @@ def test_streamed_day_totals_match_latest_versions(spark, data_root):
     expected = latest.groupBy(F.to_date("ts").alias("day"), "region_code").agg(
         F.sum("consumption").alias("consumption"), F.count(F.lit(1)).alias("readings"))
     _same(got, expected)
+
+
+def test_streamed_snapshot_quality_equals_batch(spark, data_dir):
+    from gridmart.operators import quality
+
+    folder, chunks, names = _split_feed(data_dir, 3)
+    pq.write_table(chunks[0], names[0])
+    target, checkpoint = os.path.join(_scratch(), "quality"), os.path.join(_scratch(), "ckpt")
+    live.stream_snapshot_quality(spark, folder, target, checkpoint).awaitTermination()
+    for chunk, name in list(zip(chunks, names))[1:]:
+        pq.write_table(chunk, name)
+    live.stream_snapshot_quality(spark, folder, target, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(target).drop("bucket")
+    expected = quality.live_snapshot_quality(_raw_live(spark, data_dir))
+    _same(got.select(*expected.columns), expected)
