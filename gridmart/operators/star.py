@@ -25,13 +25,14 @@ FACT_COLUMNS = (
 )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, store: bool = True) -> DataFrame:
     """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, else unhinted.
 
-    ``df`` is first materialized in the shared checkpoint folder, so the count and the
-    join read the same stored rows and the lineage stops here.
+    With ``store``, ``df`` is first materialized in the shared checkpoint folder, so the
+    count and the join read the same stored rows and the lineage stops here; pass
+    ``store=False`` when ``df`` is already cheap to recompute (read from a stored table).
     """
-    stored = runtime.cut_lineage(df)
+    stored = runtime.cut_lineage(df) if store else df
     small = stored.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(stored) if small else stored
 
