@@ -7,16 +7,19 @@ dropped.
 
 A window partitioned by region alone would sort a region's whole history in one task,
 and one region may hold a third of all readings. Instead the readings are cut into
-chunks of (region, time bucket):
-
-1. Per chunk, the first and last reading and the row count (a small aggregate).
-2. The last reading of the preceding non-empty chunk is joined to each chunk, so the
-   first reading of a chunk knows whether it rises.
-3. Within each chunk, a window flags rising readings and numbers the segments between
-   non-rising ones; rising readings are summarised per segment.
-4. A segment can only continue across a chunk border if it holds the chunk's first or
-   last reading. Those boundary segments (at most two per chunk) are stitched with a
-   second, small window per region; interior segments are complete runs already.
+chunks of (region, time bucket), and the readings are scanned and shuffled once:
+
+1. Within each chunk, a window flags readings that exceed the previous reading of the
+   chunk and numbers the groups that each start at a non-rising reading.
+2. One aggregate per group (no further shuffle: the groups refine the chunk) sums up
+   its rising readings, and also carries each chunk's first reading, last reading and
+   size.
+3. Per region, a small window over the chunks compares each chunk's first reading with
+   the last reading of the chunk before it; where it rises, that reading joins the
+   chunk's first group.
+4. A group can only continue across a chunk border if it holds the chunk's first or
+   last reading. Those boundary groups (at most two per chunk) are stitched with a
+   second small window per region; interior groups are complete runs already.
 
 The result equals the single-window definition; ``tests`` check it against one.
 """
@@ -47,51 +50,66 @@ def _chunked(readings: DataFrame, chunk: str) -> DataFrame:
     )
 
 
-def _chunk_summaries(rows: DataFrame) -> DataFrame:
-    summary = rows.groupBy("region", "chunk").agg(
-        F.max(F.struct("ts", "v")).alias("last"), F.count(F.lit(1)).alias("chunk_rows")
-    )
-    w = Window.partitionBy("region").orderBy("chunk")
-    return summary.select(
-        "region", "chunk", "chunk_rows",
-        F.lag(F.col("last.v")).over(w).alias("prev_v"),
-        F.lag("chunk").over(w).alias("prev_chunk"),
-    )
-
-
 def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Rising stretches within each chunk, with the flags needed to stitch chunk borders.
 
     ``readings`` needs ``region``, ``ts`` and ``consumption`` (no NULL consumption).
     """
     rows = _chunked(readings, chunk)
-    summaries = _chunk_summaries(rows)
-    s = summaries.withColumnsRenamed({"region": "s_region", "chunk": "s_chunk"})
-    rows = rows.join(
-        s, F.col("region").eqNullSafe(F.col("s_region")) & (F.col("chunk") == F.col("s_chunk")), "inner"
-    ).drop("s_region", "s_chunk")
     w = Window.partitionBy("region", "chunk").orderBy("ts", "v", "tie")
-    rn = F.row_number().over(w)
-    prev = F.coalesce(F.lag("v").over(w), F.when(rn == 1, F.col("prev_v")))
     flagged = rows.select(
-        "region", "chunk", "ts", "v", "tie", "chunk_rows", "prev_chunk",
-        rn.alias("rn"),
-        F.coalesce(F.col("v") > prev, F.lit(False)).alias("rising"),
+        "region", "chunk", "ts", "v", "tie",
+        F.row_number().over(w).alias("rn"),
+        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("cnt"),
+        F.coalesce(F.col("v") > F.lag("v").over(w), F.lit(False)).alias("rising"),
     )
     flagged = flagged.withColumn(
         "seg", F.sum(F.when(F.col("rising"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    rising = flagged.where("rising")
-    return rising.groupBy("region", "chunk", "seg").agg(
-        F.min("ts").alias("start"),
-        F.max("ts").alias("finish"),
-        F.count(F.lit(1)).alias("length"),
-        F.min("v").alias("first_value"),
-        F.max("v").alias("last_value"),
-        F.max((F.col("rn") == 1).cast("int")).alias("has_first"),
-        F.max((F.col("rn") == F.col("chunk_rows")).cast("int")).alias("has_last"),
-        F.first("prev_chunk").alias("prev_chunk"),
+    rising, first, last = F.col("rising"), F.col("rn") == 1, F.col("rn") == F.col("cnt")
+    groups = runtime.cut_lineage(flagged.groupBy("region", "chunk", "seg").agg(
+        F.min(F.when(rising, F.col("ts"))).alias("start"),
+        F.max(F.when(rising, F.col("ts"))).alias("finish"),
+        F.count(F.when(rising, 1)).alias("length"),
+        F.min(F.when(rising, F.col("v"))).alias("first_value"),
+        F.max(F.when(rising, F.col("v"))).alias("last_value"),
+        F.max(F.when(rising & last, 1).otherwise(0)).alias("has_last"),
+        F.max(F.when(first, F.col("ts"))).alias("first_ts"),
+        F.max(F.when(first, F.col("v"))).alias("first_v"),
+        F.max(F.when(last, F.col("v"))).alias("last_v"),
+        F.max("cnt").alias("cnt"),
+    ))
+
+    chunks = groups.where(F.col("first_ts").isNotNull() | F.col("last_v").isNotNull()).groupBy("region", "chunk").agg(
+        F.max("first_ts").alias("first_ts"), F.max("first_v").alias("first_v"), F.max("last_v").alias("last_v"),
+        F.max("cnt").alias("cnt"),
+    )
+    by_chunk = Window.partitionBy("region").orderBy("chunk")
+    chunks = chunks.select(
+        F.col("region").alias("c_region"), F.col("chunk").alias("c_chunk"), "first_ts", "first_v", "cnt",
+        F.coalesce(F.col("first_v") > F.lag("last_v").over(by_chunk), F.lit(False)).alias("first_rising"),
+        F.lag("chunk").over(by_chunk).alias("prev_chunk"),
+    )
+
+    head = groups.where(F.col("seg") == 1).drop("first_ts", "first_v", "cnt").join(
+        chunks, F.col("region").eqNullSafe(F.col("c_region")) & (F.col("chunk") == F.col("c_chunk")), "inner")
+    up = F.col("first_rising")
+    head = head.select(
+        "region", "chunk", "seg",
+        F.when(up, F.col("first_ts")).otherwise(F.col("start")).alias("start"),
+        F.when(up, F.coalesce(F.col("finish"), F.col("first_ts"))).otherwise(F.col("finish")).alias("finish"),
+        (F.col("length") + F.when(up, 1).otherwise(0)).alias("length"),
+        F.when(up, F.col("first_v")).otherwise(F.col("first_value")).alias("first_value"),
+        F.when(up, F.coalesce(F.col("last_value"), F.col("first_v"))).otherwise(F.col("last_value")).alias("last_value"),
+        F.when(up, 1).otherwise(0).alias("has_first"),
+        F.when(up & (F.col("cnt") == 1), 1).otherwise(F.col("has_last")).alias("has_last"),
+        "prev_chunk",
+    )
+    rest = groups.where(F.col("seg") > 1).select(
+        "region", "chunk", "seg", "start", "finish", "length", "first_value", "last_value",
+        F.lit(0).alias("has_first"), "has_last", F.lit(None).cast(head.schema["prev_chunk"].dataType).alias("prev_chunk"),
     )
+    return head.unionByName(rest).where(F.col("length") > 0)
 
 
 def stitch_runs(segments: DataFrame) -> DataFrame:
@@ -121,10 +139,10 @@ def stitch_runs(segments: DataFrame) -> DataFrame:
 def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Every run of at least ``min_length`` strictly rising readings, per region label.
 
-    The segments are stored once (they feed both the interior and the boundary branch),
-    so the chunk window runs a single time.
+    The chunk groups are stored once (they feed the segments, the chunk borders and both
+    stitching branches), so the chunk window runs a single time.
     """
-    segments = runtime.cut_lineage(rising_segments(readings, chunk))
+    segments = rising_segments(readings, chunk)
     runs = analyses.filter_groups(stitch_runs(segments), F.col("length") >= min_length)
     return runs.select(
         "region", "start", "finish",

@@ -23,7 +23,7 @@ from gridmart.sources import readers, sinks
 MONTH = incremental.MONTH
 
 TABLES = ("staged_history", "region_peaks", "readings", "daily", "staged_weather", "dim_time", "dim_geography",
-          "dim_temperature", "fact_daily", "live/live_daily", "current_fact")
+          "dim_temperature", "fact_daily", "current_fact")
 
 NOT_NULL = {
     "staged_history": ("ts", "region_code", "consumption"),
@@ -103,6 +103,7 @@ def build(spark: SparkSession, data_dir: str, root: str, run_time: dt.datetime |
     sinks.publish_table(incremental.with_month(fact, "date"), p["fact_daily"], [MONTH])
 
     store = incremental.LiveStore(os.path.join(root, "live"))
+    p["live_daily"] = store.daily
     incremental.refresh_live_daily(spark, inputs.staged_live(spark, data_dir), store, full_refresh=True)
     incremental.refresh_current_fact(spark, daily_rows, incremental.read_live_daily(spark, store),
                                      p["current_fact"], run_time=run_time, full_refresh=True)
