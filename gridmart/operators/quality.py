@@ -57,16 +57,34 @@ def not_null_failures(tables: dict[str, DataFrame], checks: dict[str, Sequence[s
 
 
 def not_null_violations(tables: dict[str, DataFrame], checks: dict[str, Sequence[str]]) -> DataFrame:
-    """The offending rows of the not-null checks, as (check_name, table_name, row as JSON)."""
+    """The offending rows of the not-null checks, as (check_name, table_name, column_name,
+    row as JSON). Each table is read once: every row lists the checks it fails and only
+    failing rows are kept."""
     parts = []
     for t, cols in checks.items():
+        df = tables[t]
+        any_null = None
         for c in cols:
-            bad = check_not_null(tables[t], c)
-            parts.append(bad.select(F.lit(f"not_null:{t}.{c}").alias("check_name"), F.lit(t).alias("table_name"),
-                                    F.to_json(F.struct(*bad.columns)).alias("row")))
+            any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
+        failed = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
+        bad = df.where(any_null).select(F.explode(failed).alias("column_name"),
+                                        F.to_json(F.struct(*df.columns)).alias("row"))
+        parts.append(bad.select(F.concat(F.lit(f"not_null:{t}."), F.col("column_name")).alias("check_name"),
+                                F.lit(t).alias("table_name"), "column_name", "row"))
     return _union_all(parts)
 
 
+def failure_counts(violations: DataFrame, checks: dict[str, Sequence[str]]) -> DataFrame:
+    """Failures per declared (table, column) from stored violations; checks that found
+    nothing report 0."""
+    spark = violations.sparkSession
+    declared = spark.createDataFrame([(t, c) for t, cols in checks.items() for c in cols],
+                                     "table_name string, column_name string")
+    counts = violations.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    return declared.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+
+
 def _union_all(parts: Iterable[DataFrame]) -> DataFrame:
     parts = list(parts)
     out = parts[0]

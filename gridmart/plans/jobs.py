@@ -321,11 +321,12 @@ def _checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def run_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL counts of the sixteen declared not-null columns; offending rows are stored."""
+    """NULL counts of the sixteen declared not-null columns; offending rows are stored and
+    the counts are taken from the stored rows, so each table is read once."""
     tables = _checked_tables(spark, data_dir)
     failures_dir = os.path.join(runtime.new_run_dir(spark, "not_null_failures"), "failures")
     sinks.store_failures(quality.not_null_violations(tables, NOT_NULL_CHECKS), failures_dir)
-    return quality.not_null_failures(tables, NOT_NULL_CHECKS)
+    return quality.failure_counts(readers.read_table(spark, failures_dir), NOT_NULL_CHECKS)
 
 
 def run_dimension_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
