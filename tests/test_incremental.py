@@ -208,3 +208,20 @@ def test_streamed_snapshot_quality_equals_batch(spark, data_dir):
     got = spark.read.parquet(target).drop("bucket")
     expected = quality.live_snapshot_quality(_raw_live(spark, data_dir))
     _same(got.select(*expected.columns), expected)
+
+
+def test_streamed_day_totals_survive_a_restart(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    folder, chunks, names = _split_feed(data_dir, 3)
+    target, checkpoint = os.path.join(_scratch(), "totals"), os.path.join(_scratch(), "ckpt")
+    pq.write_table(chunks[0], names[0])
+    live.stream_daily_totals(spark, folder, target, checkpoint, lateness="3650 days").awaitTermination()
+    for chunk, name in list(zip(chunks, names))[1:]:
+        pq.write_table(chunk, name)
+    live.stream_daily_totals(spark, folder, target, checkpoint, lateness="3650 days",
+                             max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(target).select("day", "region_code", "consumption", "readings")
+    latest = incremental.latest_readings(cleaning.stage_live(_raw_live(spark, data_dir)))
+    expected = latest.groupBy(F.to_date("ts").alias("day"), "region_code").agg(
+        F.sum("consumption").alias("consumption"), F.count(F.lit(1)).alias("readings"))
+    _same(got, expected)
