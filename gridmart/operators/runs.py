@@ -153,19 +153,36 @@ def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_C
     )
 
 
-def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CHUNK) -> DataFrame:
+def ordered_values(df: DataFrame, keys: list[str], value: str, order: str) -> DataFrame:
+    """Per group of ``keys``, the values listed in ``order`` as text ``[a, b, c]``."""
+    listed = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
+    return df.groupBy(*keys).agg(
+        F.concat(F.lit("["), F.array_join(F.transform(listed, lambda e: e["v"].cast("string")), ", "),
+                 F.lit("]")).alias("run_values"))
+
+
+def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CHUNK,
+                        with_ties: bool = False) -> DataFrame:
     """The ``k`` longest runs (then longest duration, earliest start, label), ranked, with
     their values listed in order.
 
-    Values are collected only for the ``k`` winners: their readings are found by a
-    broadcast join of the k runs (a bound of k rows) on region and time span.
+    ``with_ties`` also keeps every run as long and as lasting as the k-th one (they share
+    its rank). Values are collected only for the winners: their readings are found by a
+    broadcast join of the winning runs (k rows, or the tied set) on region and time span.
     """
     runs = rising_runs(readings, 2, chunk)
     order = [
         F.col("length").desc(), F.col("duration").desc(), F.col("start").asc(), F.col("region").asc_nulls_last(),
     ]
     top = runs.orderBy(*order).limit(k)
-    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if with_ties:
+        kth = top.agg(F.min(F.struct("length", "duration")).alias("kth"))
+        top = runs.join(F.broadcast(kth), F.struct("length", "duration") >= F.col("kth")).drop("kth")
+        top = top.withColumn("rank", F.rank().over(Window.orderBy(F.col("length").desc(), F.col("duration").desc()))
+                             .cast("int"))
+    else:
+        top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    top = top.withColumn("run_id", F.monotonically_increasing_id())
     r = readings.select(F.col("region").alias("r_region"), F.col("ts").alias("r_ts"),
                         F.col("consumption").cast("bigint").alias("r_v"))
     members = r.join(
@@ -178,9 +195,7 @@ def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CH
     # Within a run values rise strictly, so each value appears once; readings at the run's
     # first or last timestamp that are not part of it repeat a boundary value or fall
     # outside the value span.
-    members = members.dropDuplicates(["rank", "r_v"])
-    listed = members.groupBy("rank", "start", "duration", "region", "length").agg(
-        F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("r_v")).cast("array<string>"), ", "),
-                 F.lit("]")).alias("run_values")
-    )
-    return listed.select("rank", "start", "duration", "region", "length", "run_values").orderBy("rank")
+    members = members.dropDuplicates(["run_id", "r_v"])
+    listed = ordered_values(members, ["run_id", "rank", "start", "duration", "region", "length"], "r_v", "r_v")
+    return listed.select("rank", "start", "duration", "region", "length", "run_values").orderBy(
+        "rank", "start", F.col("region").asc_nulls_last())

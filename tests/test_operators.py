@@ -278,3 +278,29 @@ def test_status_priority_from_sql(spark):
 def test_coverage_ratio_is_null_at_zero_consumption(spark):
     df = spark.createDataFrame([(50, 200), (1, 3), (5, 0)], "p bigint, c bigint")
     assert [r[0] for r in df.select(X.coverage_ratio("p", "c")).collect()] == [25.0, 33.33, None]
+
+
+def test_longest_runs_with_ties_keep_every_equal_run(spark):
+    # Made-up readings: three runs of two readings over 15 minutes and one of three readings.
+    rows = []
+    base = ts("2022-01-01 00:00:00")
+    for region in ["A", "B", "C"]:
+        for i, v in enumerate([5, 1, 2, 3, 0]):
+            rows.append((region, base + dt.timedelta(minutes=15 * i), v))
+    for i, v in enumerate([9, 1, 2, 3, 4, 0]):
+        rows.append(("D", base + dt.timedelta(minutes=15 * i), v))
+    df = spark.createDataFrame(rows, "region string, ts timestamp_ntz, consumption bigint")
+    plain = runs.longest_rising_runs(df, k=2).collect()
+    assert [(r.rank, r.region, r.run_values) for r in plain] == [(1, "D", "[2, 3, 4]"), (2, "A", "[2, 3]")]
+    tied = runs.longest_rising_runs(df, k=2, with_ties=True).collect()
+    assert [(r.rank, r.region) for r in tied] == [(1, "D"), (2, "A"), (2, "B"), (2, "C")]
+
+
+def test_star_cuboid_grouping_id_separates_all_from_missing(spark):
+    rows = [(2020, 1, "Janvier", "IdF", None, 1.0, 1.0, 10.0, 0.5), (2020, 1, "Janvier", "IdF", "Froid", 2.0, 1.0, 20.0, 0.5)]
+    star_rows = spark.createDataFrame(rows, "year int, month int, month_name string, zone string, band string, "
+                                            "consumption_gwh double, production_gwh double, coverage double, "
+                                            "renewable_gwh double")
+    out = cubes.star_cuboid(star_rows, with_grouping_id=True).where("zone IS NULL AND year IS NULL")
+    by_id = {(r.band, r.grouping_id) for r in out.collect()}
+    assert (None, 30) in by_id and (None, 31) in by_id  # no weather versus all bands
