@@ -12,13 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart import runtime
-from gridmart import schema
+from gridmart import runtime, schema
 from gridmart.operators import analyses, cleaning, cubes, daily, incremental, quality, reports, runs, star
-from gridmart.plans import warehouse
-from gridmart.streaming import live
-from gridmart.plans import inputs
+from gridmart.plans import inputs, warehouse
 from gridmart.sources import readers, sinks
+from gridmart.streaming import live
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
