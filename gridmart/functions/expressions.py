@@ -209,11 +209,11 @@ def period_range(ts: ColumnOrName, start, end) -> Column:
 
 
 def ntz_literal(value) -> Column:
-    """A zoneless timestamp literal from a date, datetime or ISO text."""
+    """A zoneless timestamp literal from a date, datetime or ISO text (microseconds kept)."""
     import datetime as _dt
 
     if isinstance(value, _dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
+        text = value.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
     elif isinstance(value, _dt.date):
         text = value.strftime("%Y-%m-%d 00:00:00")
     else:

@@ -38,6 +38,10 @@ from gridmart.operators import analyses
 # zoneless reading time, so they do not depend on the session time zone.
 DEFAULT_CHUNK = "day"
 
+# Winning runs up to this many are read back through a scan filter on their time spans;
+# a larger tied set is read back with a broadcast join over all readings instead.
+MAX_FILTERED_RUNS = 1000
+
 
 def _chunked(readings: DataFrame, chunk: str) -> DataFrame:
     """Readings with their chunk and a tie-breaker: exact repeats of a reading are
@@ -185,6 +189,16 @@ def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CH
     top = top.withColumn("run_id", F.monotonically_increasing_id())
     r = readings.select(F.col("region").alias("r_region"), F.col("ts").alias("r_ts"),
                         F.col("consumption").cast("bigint").alias("r_v"))
+    winners = top.limit(MAX_FILTERED_RUNS + 1).collect()
+    if len(winners) <= MAX_FILTERED_RUNS:
+        # The winners are few: their time spans become a scan filter, so only the row
+        # groups (or month partitions) holding them are read back.
+        top = readings.sparkSession.createDataFrame(winners, top.schema)
+        spans = None
+        for w in winners:
+            cond = F.col("r_ts").between(X.ntz_literal(w["start"]), X.ntz_literal(w["finish"]))
+            spans = cond if spans is None else spans | cond
+        r = r.where(spans)
     members = r.join(
         F.broadcast(top),
         F.col("r_region").eqNullSafe(F.col("region"))
