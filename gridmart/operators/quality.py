@@ -113,13 +113,27 @@ def dimension_key_duplicates(dims: dict[str, DataFrame], checks: dict[str, Seque
     return _union_all(parts)
 
 
+def orphan_rows(child: DataFrame, relations: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Child rows failing relationship checks, one output row per failed check (its column
+    name in ``check_name``); the child is read once, with a left join per parent against
+    that parent's distinct keys."""
+    df = child
+    failed = []
+    for col, parent, field in relations:
+        key, marker = f"__key_{col}", f"__has_{col}"
+        keys = parent.select(F.col(field).alias(key)).distinct().withColumn(marker, F.lit(True))
+        df = df.join(keys, F.col(col) == F.col(key), "left")
+        failed.append(F.when(F.col(col).isNotNull() & F.col(marker).isNull(), F.lit(col)))
+    names = F.filter(F.array(*failed), lambda x: x.isNotNull())
+    return df.select(*child.columns, F.explode(names).alias("check_name"))
+
+
 def orphan_fact_keys(fact: DataFrame, dim_time: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Fact rows whose time or geography id is missing from its dimension."""
-    t = check_relationship(fact, "time_id", dim_time, "time_id").select(
-        F.lit("time_id").alias("check_name"), "date", "region", F.col("time_id").alias("id"))
-    g = check_relationship(fact, "geography_id", dim_geography, "geography_id").select(
-        F.lit("geography_id").alias("check_name"), "date", "region", F.col("geography_id").alias("id"))
-    return t.unionByName(g)
+    bad = orphan_rows(fact, [("time_id", dim_time, "time_id"), ("geography_id", dim_geography, "geography_id")])
+    return bad.select("check_name", "date", "region",
+                      F.when(F.col("check_name") == "time_id", F.col("time_id"))
+                      .otherwise(F.col("geography_id")).alias("id"))
 
 
 def invalid_status_values(revisions: DataFrame, accepted: Sequence[str] = schema.ACCEPTED_STATUSES) -> DataFrame:

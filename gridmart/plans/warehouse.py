@@ -116,23 +116,25 @@ def load_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
 
 def quality_report(tables: dict[str, DataFrame], failures_dir: str | None = None) -> DataFrame:
     """Failure counts of every declared check on the built warehouse, one row per check;
-    offending rows are stored under ``failures_dir``, one partition per check."""
+    offending rows are stored under ``failures_dir``, one partition per check.
+
+    Large tables are read once per kind of check: all not-null columns of a table in one
+    pass, both fact relationships in one pass."""
     def offending(name: str, table: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
                            F.to_json(F.struct(*rows.columns)).alias("row"))
 
-    parts = []
-    for t, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(offending(f"not_null:{t}.{c}", t, quality.check_not_null(tables[t], c)))
+    nulls = quality.not_null_violations(tables, NOT_NULL)
+    parts = [nulls.select("check_name", "table_name", "row")]
     for t, cols in UNIQUE.items():
         for c in cols:
             parts.append(offending(f"unique:{t}.{c}", t, quality.check_unique(tables[t], c)))
     fact = tables["fact_daily"]
-    parts.append(offending("relationship:fact_daily.time_id", "fact_daily",
-                           quality.check_relationship(fact, "time_id", tables["dim_time"], "time_id")))
-    parts.append(offending("relationship:fact_daily.geography_id", "fact_daily",
-                           quality.check_relationship(fact, "geography_id", tables["dim_geography"], "geography_id")))
+    orphans = quality.orphan_rows(fact, [("time_id", tables["dim_time"], "time_id"),
+                                         ("geography_id", tables["dim_geography"], "geography_id")])
+    parts.append(orphans.select(F.concat(F.lit("relationship:fact_daily."), F.col("check_name")).alias("check_name"),
+                                F.lit("fact_daily").alias("table_name"),
+                                F.to_json(F.struct(*fact.columns)).alias("row")))
     parts.append(offending("accepted_values:current_fact.status", "current_fact",
                            quality.check_accepted_values(tables["current_fact"], "status", schema.ACCEPTED_STATUSES)))
     parts.append(offending("unique_key:daily.day_region_code", "daily",

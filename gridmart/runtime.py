@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "gridmart.warehouse.dir"
 
@@ -77,7 +78,29 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _parquet_storable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.DayTimeIntervalType, T.YearMonthIntervalType, T.CalendarIntervalType, T.NullType)):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_parquet_storable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _parquet_storable(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return _parquet_storable(dtype.keyType) and _parquet_storable(dtype.valueType)
+    return True
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to reliable storage and continue from the stored copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` to reliable storage in the shared folder and continue from it.
+
+    The rows are written once as a Parquet table (one job) and read back; ``checkpoint()``
+    would compute the plan twice, once to count and once to write. Columns Parquet cannot
+    hold (intervals) fall back to ``checkpoint()``.
+    """
+    spark = df.sparkSession
+    if not _parquet_storable(df.schema):
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
