@@ -66,3 +66,16 @@ def test_quality_report_covers_every_check(spark, data_dir, tmp_path):
     assert report["relationship:fact_daily.geography_id"] == 0
     stored = spark.read.parquet(str(tmp_path / "f"))
     assert stored.count() == sum(report.values())
+
+
+def test_bad_measure_text_is_quarantined_and_stops_staging(spark, data_dir):
+    from gridmart.operators import quality
+
+    history = readers.read_history(spark, readers.table_path(data_dir, schema.HISTORY_TABLE))
+    # A made-up corrupted delivery: one wind text that is neither a number nor a sentinel.
+    corrupted = history.limit(1).withColumn("wind", F.lit("12,5")).unionByName(history)
+    live = readers.read_live(spark, readers.table_path(data_dir, schema.LIVE_TABLE))
+    bad = quality.quarantine_unparseable(corrupted, live).where("column_name = 'wind'").collect()
+    assert [r.raw_value for r in bad] == ["12,5"]
+    with pytest.raises(Exception, match="unparseable wind"):
+        cleaning.stage_history(corrupted).collect()
