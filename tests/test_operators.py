@@ -304,3 +304,13 @@ def test_star_cuboid_grouping_id_separates_all_from_missing(spark):
     out = cubes.star_cuboid(star_rows, with_grouping_id=True).where("zone IS NULL AND year IS NULL")
     by_id = {(r.band, r.grouping_id) for r in out.collect()}
     assert (None, 30) in by_id and (None, 31) in by_id  # no weather versus all bands
+
+
+def test_newer_than_keeps_rows_past_the_mark(spark):
+    from gridmart.operators import incremental
+
+    stored = spark.createDataFrame([(1, 10), (2, 20)], "k int, t int")
+    batch = spark.createDataFrame([(3, 15), (4, 20), (5, 25)], "k int, t int")
+    assert [r.k for r in incremental.newer_than(batch, stored, "t").collect()] == [5]
+    empty = stored.limit(0)
+    assert incremental.newer_than(batch, empty, "t").count() == 3  # no mark: everything passes
