@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm import decontamination, line_spread, mixing, simhash, toxicity
+from gridmart import runtime
+from gridmart.llm import (archives, decontamination, line_spread, mixing, simhash, toxicity, url_templates,
+                          vector_search)
 from gridmart.operators import star
 
 # Source weights, dealt in turn to the sources in code point order, NULL last.
 SOURCE_WEIGHTS = (3, 1, 2)
 # Size of the mix as a share of all words.
 MIX_SHARE = 1.5
+URL_RULES = [
+    url_templates.Rule("block", "net", "/"),
+    url_templates.Rule("allow", "example.net", "/en/"),
+    url_templates.Rule("block", "example.com", "/de/"),
+    url_templates.Rule("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +68,26 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", simhash.fingerprint_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL may be crawled: by URL_RULES, else by what is known of its path template."""
+    return url_templates.judge(_table(spark, folder, "pages"), URL_RULES)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives, reads them back, and returns the merged capture index."""
+    archives_folder = runtime.new_run_dir(spark, "archives")
+    archives.write_archives(_table(spark, folder, "pages"), archives_folder)
+    index = archives.merged_index(archives.capture_runs(spark, archives_folder))
+    return index.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "url_key", "captured_at")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, on a grid of 1/256."""
+    rows = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: x.cast("double")).alias("embedding"))
+    finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('Infinity'))"
+    vectors = rows.filter(finite).select("id", F.transform("embedding", lambda x: F.floor(x * 256)).alias("vector"))
+    return vector_search.top_k(vectors.filter("id % 50 = 0"), vectors, k=5)
