@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import runtime
-from gridmart.llm import (archives, decontamination, line_spread, mixing, simhash, toxicity, url_templates,
-                          vector_search)
+from gridmart.llm import (archives, decontamination, line_spread, mixing, repeats, simhash, toxicity,
+                          url_templates, vector_search)
 from gridmart.operators import star
 
 # Source weights, dealt in turn to the sources in code point order, NULL last.
@@ -91,3 +91,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('Infinity'))"
     vectors = rows.filter(finite).select("id", F.transform("embedding", lambda x: F.floor(x * 256)).alias("vector"))
     return vector_search.top_k(vectors.filter("id % 50 = 0"), vectors, k=5)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that stand earlier in the corpus."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
