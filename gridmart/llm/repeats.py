@@ -12,7 +12,8 @@ suffix of a large corpus is out of reach, so the suffixes that can have an equal
    multikey quicksort, eight bytes at a time, down to a shallow depth, then blind tries for the groups
    that still share a long prefix. Each group of equals keeps its first member.
 
-Anchors with very many different stretches would not fit one task. Their strings meet by hash instead.
+Anchors with very many different stretches would not fit one task. They are dealt out and sorted in parts;
+the strings that have no earlier equal in their part meet once more by hash.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from gridmart.llm import tokens
 LENGTH = 100
 GRAM = 32
 SHALLOW_DEPTH = 24
-# Anchors with more different stretches than this are settled by hash.
+# Anchors with more different stretches than this are sorted in parts of about this size.
 CROWDED_ANCHOR = 400
 PIECE_BYTES = 1 << 21
 _PLACE = np.uint64((1 << 23) - 1)
@@ -168,7 +169,10 @@ def _runs(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _sort_suffixes(length: int):
-    """Repeated passages among stretches ``(anchor, id, start, content)``; an anchor's rows come together."""
+    """Repeated passages among stretches ``(anchor, id, start, content, crowded)``; an anchor's rows come together.
+
+    Of crowded anchors it also returns each string without an earlier equal, with its two hashes.
+    """
     def settle(rows: pa.Table) -> pa.RecordBatch:
         content = rows["content"].combine_chunks()
         sizes = np.diff(np.frombuffer(content.buffers()[1], np.int32)[content.offset:content.offset + len(content) + 1])
@@ -183,7 +187,16 @@ def _sort_suffixes(length: int):
         order = some[np.lexsort((starts[some], ids[some], classes[some]))]
         again = order[1:][classes[order[1:]] == classes[order[:-1]]]
         found = _runs(ids[again], starts[again], length) if len(again) else (np.zeros(0, np.int64),) * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["id", "start", "end"])
+        left = rows["crowded"].to_numpy()[owner]
+        left[again] = False
+        left = np.flatnonzero(left)
+        at = ((np.cumsum(sizes) - sizes)[owner] + within)[left]
+        hashes = [_Hasher(d).of(at, at + length).view(np.int64) for d in ((data, ~data) if len(left) else ())]
+        columns = [np.concatenate(c) for c in zip(found, (ids[left], starts[left], starts[left] + length))]
+        nulls = pa.nulls(len(found[0]), pa.int64())
+        columns += [pa.concat_arrays([nulls, pa.array(h, pa.int64())]) for h in hashes or ([], [])]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                          names=["id", "start", "end", "h1", "h2"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -222,20 +235,6 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 names=["anchor", "id", "start", "content", "crowded"])
 
 
-def _hash_strings(length: int):
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for id_, start, content in zip(*(batch.column(c).to_pylist() for c in ("id", "start", "content"))):
-                data = np.frombuffer(content, np.uint8)
-                count = len(data) - length + 1
-                one = _Hasher(data).of(slice(0, count), slice(length, None))
-                two = _Hasher(data ^ np.uint8(0xFF)).of(slice(0, count), slice(length, None))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(np.full(count, id_)),
-                     pa.array(np.arange(start, start + count))], names=["h1", "h2", "id", "start"])
-    return hashed
-
-
 def repeated_passages(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED_ANCHOR) -> DataFrame:
     """``(id, start, end)`` in bytes of passages whose strings of ``length`` bytes all start earlier too.
 
@@ -263,21 +262,21 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowded: int = CROW
     whole = whole.select("id", "start", end.alias("end"))
 
     variety = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    part = F.pmod(F.xxhash64("first.id"), F.ceil(F.col("n") / crowded))
     open_ = firsts.join(variety, "anchor").select(
-        "anchor", "first.id", "first.start", "strings", (F.col("n") > crowded).alias("crowded"))
+        F.when(F.col("n") > crowded, F.xxhash64("anchor", part)).otherwise(F.col("anchor")).alias("anchor"),
+        "first.id", "first.start", "strings", (F.col("n") > crowded).alias("crowded"))
     places = open_.groupBy("id").agg(F.collect_list(
         F.struct("anchor", "start", end.alias("end"), "crowded")).alias("places"))
-    content = runtime.cut_lineage(texts.join(places, "id").mapInArrow(
-        _cut_stretches, "anchor long, id long, start long, content binary, crowded boolean"))
-    few = content.filter(~F.col("crowded")).select("anchor", "id", "start", "content")
-    sorted_ = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sort_suffixes(length), "id long, start long, end long")
-    strings = runtime.cut_lineage(content.filter("crowded").select("id", "start", "content").mapInArrow(
-        _hash_strings(length), "h1 long, h2 long, id long, start long"))
+    content = texts.join(places, "id").mapInArrow(
+        _cut_stretches, "anchor long, id long, start long, content binary, crowded boolean")
+    settled = runtime.cut_lineage(content.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _sort_suffixes(length), "id long, start long, end long, h1 long, h2 long"))
+    strings = settled.filter("h1 is not null")
     earliest = strings.groupBy("h1", "h2").agg(F.min(F.struct("id", "start")).alias("first"),
                                                F.count(F.lit(1)).alias("n")).filter("n > 1")
-    hashed = strings.join(earliest, ["h1", "h2"]).filter(F.struct("id", "start") != F.col("first")).select(
-        "id", "start", (F.col("start") + length).alias("end"))
+    hashed = strings.join(earliest, ["h1", "h2"]).filter(F.struct("id", "start") != F.col("first"))
+    sorted_, hashed = (t.select("id", "start", "end") for t in (settled.filter("h1 is null"), hashed))
     return copies.unionByName(whole).unionByName(sorted_).unionByName(hashed)
 
 
