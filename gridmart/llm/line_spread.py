@@ -24,7 +24,7 @@ def _lines(text: Column) -> Column:
 
 def _digest(line: Column) -> Column:
     """128 bits that stand for a line without its outer white space; NULL for a blank line."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.trim(line, F.lit(" \t\n\v\f\r"))
     return F.when(bare != "", F.struct(F.xxhash64(bare).alias("h1"), F.xxhash64(F.lit("line"), bare).alias("h2")))
 
 
