@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
 from gridmart.functions import expressions as X
+from gridmart.operators import cleaning
 from gridmart.sources import readers, sinks
 
 LIVE_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
@@ -105,27 +106,44 @@ def latest_readings(staged_live: DataFrame) -> DataFrame:
     how many versions arrived and when the first one was published.
 
     A hash aggregate with ``max_by``: partial results are combined before the shuffle,
-    so a reading repeated across many snapshots costs one row per task.
+    so a reading repeated across many snapshots costs one row per task. ``seen`` lists the
+    versions (snapshot and content hash, with the number of equal rows), so that merging
+    can tell a version delivered again from a new one.
     """
+    version = F.struct("snapshot_id", F.xxhash64(*sorted(staged_live.columns)).alias("content"))
     g = staged_live.groupBy("region_code", "ts").agg(
         F.max_by(_reading_struct(staged_live), F.struct("loaded_at", "snapshot_id")).alias("r"),
         F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_published_at"),
+        F.collect_list(version).alias("arrived"),
     )
-    return g.select("region_code", "ts", "r.*", "versions", "first_published_at")
+    seen = F.transform(F.array_distinct("arrived"), lambda v: F.struct(
+        v["snapshot_id"].alias("snapshot_id"), v["content"].alias("content"),
+        F.size(F.filter("arrived", lambda w: w == v)).alias("rows")))
+    return g.select("region_code", "ts", "r.*", "versions", "first_published_at", seen.alias("seen"))
 
 
 def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine stored and incoming latest-reading rows: the latest version wins, version
-    counts add up and the first publication time is the earliest."""
+    """Combine stored and incoming latest-reading rows: the latest version wins, the first
+    publication time is the earliest, and a version delivered again counts once.
+
+    Merging the same rows again changes nothing, and neither does the way snapshots are cut
+    into deliveries (only equal rows of one snapshot in two deliveries count as one).
+    """
     both = stored.unionByName(incoming, allowMissingColumns=True)
-    cols = [c for c in incoming.columns if c not in ("region_code", "ts", "versions", "first_published_at", MONTH)]
+    cols = [c for c in both.columns
+            if c not in ("region_code", "ts", "versions", "first_published_at", "seen", MONTH)]
     g = both.groupBy("region_code", "ts").agg(
         F.max_by(F.struct(*cols), F.struct("loaded_at", "snapshot_id")).alias("r"),
-        F.sum("versions").alias("versions"),
         F.min("first_published_at").alias("first_published_at"),
+        F.array_distinct(F.flatten(F.collect_list("seen"))).alias("all_seen"),
     )
-    return with_month(g.select("region_code", "ts", "r.*", "versions", "first_published_at"), "ts")
+    seen = F.filter("all_seen", lambda v: ~F.exists("all_seen", lambda w: (
+        (w["snapshot_id"] == v["snapshot_id"]) & (w["content"] == v["content"]) & (w["rows"] > v["rows"]))))
+    g = g.withColumn("seen", seen)
+    versions = F.aggregate("seen", F.lit(0).cast("bigint"), lambda total, v: total + v["rows"])
+    return with_month(g.select("region_code", "ts", "r.*", versions.alias("versions"), "first_published_at", "seen"),
+                      "ts")
 
 
 def daily_from_readings(readings: DataFrame, status: str = schema.LIVE_STATUS) -> DataFrame:
@@ -151,35 +169,39 @@ class LiveStore:
         self.applied = os.path.join(root, "applied_snapshots")
 
 
+def _deliveries(staged_live: DataFrame) -> DataFrame:
+    """Per snapshot its number of rows and a checksum of them: what one delivery held of it."""
+    row = F.xxhash64(*sorted(staged_live.columns))
+    return staged_live.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("checksum"))
+
+
 def _unapplied(spark: SparkSession, staged_live: DataFrame, store: LiveStore) -> DataFrame:
+    """Rows of the snapshots that were not applied yet with exactly these rows."""
     if not sinks.table_exists(spark, store.applied):
         return staged_live
-    applied = spark.read.parquet(store.applied).select("snapshot_id").distinct()
-    return staged_live.join(applied, "snapshot_id", "left_anti")
+    new = _deliveries(staged_live).join(spark.read.parquet(store.applied), ["snapshot_id", "rows", "checksum"],
+                                        "left_anti")
+    return staged_live.join(new.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
 def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveStore,
                        full_refresh: bool = False) -> bool:
-    """Apply live snapshots not yet applied: upsert their readings, then recompute the
-    daily totals of the months they touch. Returns False when there was nothing to do.
+    """Apply live snapshots: upsert their readings, then recompute the daily totals of the
+    months they touch. Returns False when there was nothing to do.
 
-    Replaying an applied snapshot changes nothing (it is filtered by the snapshot log).
-    ``full_refresh`` rebuilds every table from the given snapshots alone.
+    A snapshot may come in any number of parts and orders. Deliveries already applied are
+    skipped by the log, which is written last: after a crash they are applied again, which
+    changes nothing. ``full_refresh`` rebuilds every table from the given snapshots alone.
     """
-    batch_dir = runtime.new_run_dir(spark, "live_batch")
-    batch = staged_live if full_refresh else _unapplied(spark, staged_live, store)
-    batch.write.parquet(batch_dir)
-    batch = spark.read.parquet(batch_dir)
-    if batch.limit(1).count() == 0:
+    batch = runtime.cut_lineage(staged_live if full_refresh else _unapplied(spark, staged_live, store))
+    if batch.isEmpty():
         return False
     incoming = with_month(latest_readings(batch), "ts")
     if full_refresh:
-        readings_dir = runtime.new_run_dir(spark, "live_readings")
-        sinks.rebalanced(incoming, [MONTH]).write.partitionBy(MONTH).parquet(readings_dir)
-        merged = spark.read.parquet(readings_dir)
-        sinks.publish_table(merged, store.readings, [MONTH])
-        sinks.publish_table(with_month(daily_from_readings(merged), "day"), store.daily, [MONTH])
-        sinks.publish_table(batch.select("snapshot_id", "loaded_at").distinct(), store.applied)
+        sinks.publish_table(incoming, store.readings, [MONTH])
+        touched = readers.read_table(spark, store.readings)
+        sinks.publish_table(with_month(daily_from_readings(touched), "day"), store.daily, [MONTH])
+        sinks.publish_table(_deliveries(batch), store.applied)
         return True
     staging = runtime.new_run_dir(spark, "live_readings_merge")
     sinks.merge_into_partitions(spark, incoming, store.readings, MONTH, merge_readings, staging=staging)
@@ -189,16 +211,26 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
         sinks.overwrite_partitions(days, store.daily, [MONTH])
     else:
         sinks.publish_table(days, store.daily, [MONTH])
-    batch.select("snapshot_id", "loaded_at").distinct().write.mode("append").parquet(store.applied)
+    _deliveries(batch).write.mode("append").parquet(store.applied)
     return True
 
 
+def no_readings(spark: SparkSession) -> DataFrame:
+    """An empty table of latest readings."""
+    return latest_readings(cleaning.stage_live(spark.createDataFrame([], readers.live_schema())))
+
+
 def read_live_daily(spark: SparkSession, store: LiveStore) -> DataFrame:
+    """Stored daily live totals; no rows before the first snapshot."""
+    if not sinks.table_exists(spark, store.daily):
+        return daily_from_readings(no_readings(spark))
     return readers.read_table(spark, store.daily).select(*LIVE_DAILY_COLUMNS)
 
 
 def read_latest_readings(spark: SparkSession, store: LiveStore) -> DataFrame:
-    r = readers.read_table(spark, store.readings)
+    """Stored latest readings; no rows before the first snapshot."""
+    exists = sinks.table_exists(spark, store.readings)
+    r = readers.read_table(spark, store.readings) if exists else no_readings(spark)
     return r.withColumnRenamed("loaded_at", "published_at").select(*LATEST_READING_COLUMNS)
 
 
@@ -237,20 +269,15 @@ def to_current_fact(best: DataFrame) -> DataFrame:
 
 
 def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_daily: DataFrame, target: str,
-                         run_time: dt.datetime | None = None, full_refresh: bool = False,
-                         only_newer_live: bool = True) -> None:
+                         run_time: dt.datetime | None = None, full_refresh: bool = False) -> None:
     """Upsert the current fact on (date, region_code): the best status wins, then the latest
     update; stored rows take part in the ranking, so a stored day is never downgraded.
 
-    Only months with candidate rows are rewritten. ``history_daily`` may be the whole
-    daily table or just the days rebuilt by a backfill. Of ``live_daily``, only days
-    updated after the latest stored live day take part (a high-water mark), unless
-    ``only_newer_live`` is off.
+    Rows that say what is stored already are left out, whatever their update time, so only
+    months with a changed day are rewritten and unchanged history keeps its time stamp.
+    ``history_daily`` may be the whole daily table or just the days rebuilt by a backfill.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    if only_newer_live and not full_refresh and sinks.table_exists(spark, target):
-        stored_live = readers.read_table(spark, target).where(F.col("status") == schema.LIVE_STATUS)
-        live_daily = newer_than(live_daily, stored_live, "updated_at")
     cands = fact_candidates(history_daily, live_daily, run_time)
     best = with_month(to_current_fact(best_version(cands, ["date", "region_code"], fact_order())), "date")
     if full_refresh or not sinks.table_exists(spark, target):
@@ -258,10 +285,16 @@ def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_dai
         sinks.rebalanced(best, [MONTH]).write.partitionBy(MONTH).parquet(staged)
         sinks.publish_table(spark.read.parquet(staged), target, [MONTH])
         return
-    order = [F.col("priority").desc(), F.col("updated_at").desc()]
-    sinks.merge_into_partitions(
-        spark, best, target, MONTH, lambda stored, inc: merge_by_status(inc, stored, ["date", "region_code"], order)
-    )
+    said = F.xxhash64(*[F.col(c) for c in CURRENT_FACT_COLUMNS if c != "updated_at"])
+    stored = readers.read_table(spark, target).select("date", said.alias("said"))
+    changed = best.withColumn("said", said).join(stored, ["date", "said"], "left_anti").drop("said")
+    order = [F.col("priority").desc(), F.col("updated_at").desc(), F.col("incoming").desc()]
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        old, new = old.withColumn("incoming", F.lit(0)), new.withColumn("incoming", F.lit(1))
+        return merge_by_status(new, old, ["date", "region_code"], order).drop("incoming")
+
+    sinks.merge_into_partitions(spark, changed, target, MONTH, merge)
 
 
 def read_current_fact(spark: SparkSession, target: str) -> DataFrame:

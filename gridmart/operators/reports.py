@@ -236,18 +236,22 @@ def heating_degree_days_monthly(readings: DataFrame, weather: DataFrame, base: f
     day's mean temperature, when positive) beside the month's consumption.
 
     Repeated temperature rows of a region-day are averaged first, so a second delivery
-    does not count a day twice.
+    does not count a day twice. Only days with a temperature count, in both figures of the ratio:
+    ``consumption_gwh`` is the whole month's, ``gwh_per_degree_day`` that of the days with weather.
     """
     days = weather.groupBy("day", "region_code").agg(F.avg("tmean").alias("t")).where(F.col("t").isNotNull())
     hdd = days.groupBy(X.month_start("day").alias("month_start"), "region_code").agg(
         F.sum(F.greatest(F.lit(base) - F.col("t"), F.lit(0.0))).alias("heating_degree_days"),
         F.count(F.lit(1)).alias("weather_days"),
     )
-    cons = readings.groupBy(X.month_start("ts").alias("month_start"), "region_code").agg(
-        X.to_gwh(F.sum("consumption"), digits=None).alias("consumption_gwh"))
+    daily = readings.groupBy(X.day_of("ts").alias("day"), "region_code").agg(F.sum("consumption").alias("consumption"))
+    daily = daily.join(days.select("day", "region_code", F.lit(True).alias("measured")), ["day", "region_code"], "left")
+    cons = daily.groupBy(X.month_start("day").alias("month_start"), "region_code").agg(
+        X.to_gwh(F.sum("consumption"), digits=None).alias("consumption_gwh"),
+        X.to_gwh(F.sum(F.when(F.col("measured"), F.col("consumption"))), digits=None).alias("measured_gwh"))
     j = cons.join(hdd, ["month_start", "region_code"], "inner")
     return j.select(
         "month_start", "region_code", "heating_degree_days", "weather_days", "consumption_gwh",
         F.when(F.col("heating_degree_days") > 0,
-               F.col("consumption_gwh") / F.col("heating_degree_days")).alias("gwh_per_degree_day"),
+               F.col("measured_gwh") / F.col("heating_degree_days")).alias("gwh_per_degree_day"),
     )

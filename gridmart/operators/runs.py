@@ -39,7 +39,7 @@ from gridmart.operators import analyses
 DEFAULT_CHUNK = "day"
 
 # Winning runs up to this many are read back through a scan filter on their time spans;
-# a larger tied set is read back with a broadcast join over all readings instead.
+# a larger tied set is read back with a join over all readings instead.
 MAX_FILTERED_RUNS = 1000
 
 
@@ -172,7 +172,8 @@ def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CH
 
     ``with_ties`` also keeps every run as long and as lasting as the k-th one (they share
     its rank). Values are collected only for the winners: their readings are found by a
-    broadcast join of the winning runs (k rows, or the tied set) on region and time span.
+    join of the winning runs on region and time span, a broadcast join unless very many tie.
+    Without any run the result is empty.
     """
     runs = rising_runs(readings, 2, chunk)
     order = [
@@ -189,18 +190,19 @@ def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CH
     top = top.withColumn("run_id", F.monotonically_increasing_id())
     r = readings.select(F.col("region").alias("r_region"), F.col("ts").alias("r_ts"),
                         F.col("consumption").cast("bigint").alias("r_v"))
+    top = runtime.cut_lineage(top)
     winners = top.limit(MAX_FILTERED_RUNS + 1).collect()
-    if len(winners) <= MAX_FILTERED_RUNS:
+    few = len(winners) <= MAX_FILTERED_RUNS
+    if few:
         # The winners are few: their time spans become a scan filter, so only the row
         # groups (or month partitions) holding them are read back.
         top = readings.sparkSession.createDataFrame(winners, top.schema)
-        spans = None
+        spans = F.lit(False)
         for w in winners:
-            cond = F.col("r_ts").between(X.ntz_literal(w["start"]), X.ntz_literal(w["finish"]))
-            spans = cond if spans is None else spans | cond
+            spans = spans | F.col("r_ts").between(X.ntz_literal(w["start"]), X.ntz_literal(w["finish"]))
         r = r.where(spans)
     members = r.join(
-        F.broadcast(top),
+        F.broadcast(top) if few else top,
         F.col("r_region").eqNullSafe(F.col("region"))
         & F.col("r_ts").between(F.col("start"), F.col("finish"))
         & F.col("r_v").between(F.col("first_value"), F.col("last_value")),

@@ -323,8 +323,8 @@ def run_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     the counts are taken from the stored rows, so each table is read once."""
     tables = _checked_tables(spark, data_dir)
     failures_dir = os.path.join(runtime.new_run_dir(spark, "not_null_failures"), "failures")
-    sinks.store_failures(quality.not_null_violations(tables, NOT_NULL_CHECKS), failures_dir)
-    return quality.failure_counts(readers.read_table(spark, failures_dir), NOT_NULL_CHECKS)
+    failures = sinks.store_failures(quality.not_null_violations(tables, NOT_NULL_CHECKS), failures_dir)
+    return quality.failure_counts(failures, NOT_NULL_CHECKS)
 
 
 def run_dimension_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,7 +457,8 @@ def run_stream_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the staged live table, exactly once, and return the table."""
     root = runtime.new_run_dir(spark, "stream_live_ingest")
     target, checkpoint = os.path.join(root, "staged_live"), os.path.join(root, "checkpoint")
-    live.ingest_live(spark, data_dir, target, checkpoint, live.live_feed_glob()).awaitTermination()
+    folder, pattern = live.live_feed(spark, data_dir)
+    live.ingest_live(spark, folder, target, checkpoint, pattern).awaitTermination()
     return spark.read.parquet(target).select(*cleaning.STAGED_LIVE_COLUMNS)
 
 
@@ -465,8 +466,8 @@ def run_stream_current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the live daily table with per-batch upserts."""
     root = runtime.new_run_dir(spark, "stream_current_fact")
     store = incremental.LiveStore(os.path.join(root, "store"))
-    live.stream_live_daily(spark, data_dir, store, os.path.join(root, "checkpoint"),
-                           live.live_feed_glob()).awaitTermination()
+    folder, pattern = live.live_feed(spark, data_dir)
+    live.stream_live_daily(spark, folder, store, os.path.join(root, "checkpoint"), pattern).awaitTermination()
     return incremental.read_live_daily(spark, store)
 
 
@@ -474,9 +475,9 @@ def run_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming one-day totals per region with a lateness bound, as stored updates."""
     root = runtime.new_run_dir(spark, "stream_daily_totals")
     target = os.path.join(root, "daily_totals")
-    live.stream_daily_totals(spark, data_dir, target, os.path.join(root, "checkpoint"),
-                             live.live_feed_glob()).awaitTermination()
-    return spark.read.parquet(target).select(*live.DAY_TOTALS_SCHEMA.fieldNames())
+    folder, pattern = live.live_feed(spark, data_dir)
+    live.stream_daily_totals(spark, folder, target, os.path.join(root, "checkpoint"), pattern).awaitTermination()
+    return live.read_daily_totals(spark, target)
 
 
 # Warehouse ------------------------------------------------------------------------------

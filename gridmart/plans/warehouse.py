@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart import schema
+from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 from gridmart.operators import cleaning, daily, incremental, quality, star
 from gridmart.plans import inputs
@@ -57,7 +57,8 @@ def build_daily_table(spark: SparkSession, data_dir: str, target: str) -> None:
 
 
 def backfill_daily(spark: SparkSession, data_dir: str, target: str, first_month: str, last_month: str) -> None:
-    """Recompute the daily rows of the given months and replace only those partitions.
+    """Recompute the daily rows of the given months and replace only those partitions; stored
+    months that no longer have any reading become empty.
 
     Load factors still use each region's peak over all history: the peaks are one small
     aggregate over every reading, while the readings rebuilt are pruned to the range.
@@ -67,7 +68,12 @@ def backfill_daily(spark: SparkSession, data_dir: str, target: str, first_month:
     peaks = star.broadcast_if_small(cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged)))
     in_range = staged.where(X.period_range("ts", start, end))
     rebuilt = daily.build_daily(cleaning.clean_readings(in_range, peaks=peaks))
-    sinks.overwrite_partitions(incremental.with_month(rebuilt, "day"), target, [MONTH])
+    rebuilt = runtime.cut_lineage(incremental.with_month(rebuilt, "day"))
+    stored = readers.read_table(spark, target).where((F.col(MONTH) >= F.lit(start)) & (F.col(MONTH) < F.lit(end)))
+    emptied = stored.select(MONTH).distinct().join(rebuilt.select(MONTH).distinct(), MONTH, "left_anti").collect()
+    sinks.overwrite_partitions(rebuilt, target, [MONTH])
+    for row in emptied:  # at most one per month of the range
+        rebuilt.drop(MONTH).limit(0).write.mode("overwrite").parquet(os.path.join(target, f"{MONTH}={row[0]}"))
 
 
 def read_daily_range(spark: SparkSession, target: str, first_month: str, last_month: str) -> DataFrame:
@@ -145,8 +151,7 @@ def quality_report(tables: dict[str, DataFrame], failures_dir: str | None = None
     for part in parts[1:]:
         violations = violations.unionByName(part)
     if failures_dir:
-        sinks.store_failures(violations, failures_dir)
-        violations = readers.read_table(violations.sparkSession, failures_dir)
+        violations = sinks.store_failures(violations, failures_dir)
     names = [(r, ) for r in _check_names()]
     all_checks = violations.sparkSession.createDataFrame(names, "check_name string")
     counts = violations.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime
 
-# Upper bound on the partitions one upsert may touch; partition values are listed on the
-# driver to prune the stored table, so the list must stay small.
-MAX_TOUCHED_PARTITIONS = 10_000
-
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a result to SQL under ``name`` without storing it."""
@@ -64,12 +60,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
 
 
-def touched_partitions(batch: DataFrame, partition_col: str) -> list:
-    """Distinct partition values of a batch, checked against a bound before listing them."""
-    values = batch.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"batch touches more than {MAX_TOUCHED_PARTITIONS} partitions; use a full refresh")
-    return [r[0] for r in values]
+def in_touched_partitions(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of ``stored`` in the partitions that ``batch`` has rows for.
+
+    The batch's first and last partition prune the folders to read, whatever their number."""
+    first, last = batch.agg(F.min(partition_col), F.max(partition_col)).first()
+    return stored.where(F.col(partition_col).between(F.lit(first), F.lit(last))).join(
+        batch.select(partition_col).distinct(), partition_col, "left_semi")
 
 
 def append_new_columns(old: DataFrame, batch: DataFrame) -> DataFrame:
@@ -98,11 +95,10 @@ def merge_into_partitions(
     """
     staging = staging or runtime.new_run_dir(spark, "staging")
     if table_exists(spark, target):
-        values = touched_partitions(incoming, partition_col)
-        if not values:
+        incoming = runtime.cut_lineage(incoming)
+        if incoming.isEmpty():
             return
-        stored = spark.read.option("mergeSchema", "true").parquet(target)
-        stored = stored.where(F.col(partition_col).isin(values))
+        stored = in_touched_partitions(spark.read.option("mergeSchema", "true").parquet(target), incoming, partition_col)
     else:
         stored = incoming.limit(0)
     merged = rebalanced(merge(stored, incoming), [partition_col])
@@ -120,6 +116,8 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[st
     merge_into_partitions(spark, batch, target, partition_col, lambda s, b: keep_incoming(s, b, keys))
 
 
-def store_failures(violations: DataFrame, target: str, check_col: str = "check_name") -> None:
-    """Store offending rows of data checks, one partition per check."""
+def store_failures(violations: DataFrame, target: str, check_col: str = "check_name") -> DataFrame:
+    """Store offending rows of data checks, one partition per check, and return the stored rows;
+    clean tables leave an empty table."""
     publish_table(violations, target, [check_col])
+    return violations.sparkSession.read.schema(violations.schema).parquet(target)

@@ -7,26 +7,24 @@ Snapshots arrive as Parquet files in a folder. Three streaming jobs use them:
 * ``stream_live_daily``: applies each micro-batch to the live store with the same
   status-aware upsert as the batch refresh (``incremental.refresh_live_daily``), so
   state lives in the tables and late readings are never dropped.
-* ``stream_daily_totals``: one-day totals per region kept in Spark's state store, the
-  latest version of each reading per (region, day) group, emitted as updates; groups
-  are dropped once the watermark passes the end of their day plus the lateness bound.
+* ``stream_daily_totals``: one-day totals per region over the latest version of each
+  reading, which Spark's state store keeps until the watermark passes it.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from gridmart import schema
+from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 from gridmart.operators import cleaning, incremental, quality
 from gridmart.sources import readers, sinks
-from gridmart.streaming import day_state
 
-DAY_TOTALS_SCHEMA = day_state.DAY_TOTALS_SCHEMA
+# Measures summed per day, in live-feed order.
+DAY_TOTAL_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
+DAY_TOTALS_COLUMNS = ("region_code", "day", "readings", *DAY_TOTAL_MEASURES, "updated_at")
 
 
 def live_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
@@ -53,7 +51,7 @@ def stream_live_daily(spark: SparkSession, directory: str, store: incremental.Li
                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the live daily table current from the feed, one keyed upsert per micro-batch.
 
-    A replayed micro-batch is a no-op: its snapshots are already in the applied log.
+    A replayed micro-batch changes nothing.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         incremental.refresh_live_daily(batch.sparkSession, cleaning.stage_live(batch), store)
@@ -63,44 +61,61 @@ def stream_live_daily(spark: SparkSession, directory: str, store: incremental.Li
             .trigger(availableNow=True).start())
 
 
-def daily_totals(staged_stream: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Streaming one-day totals per region code over the latest version of each reading.
+def latest_in_stream(staged_stream: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """The latest version of each reading as a streaming aggregate, keyed by region and reading time.
 
     Rows whose reading time is older than the watermark (latest reading time minus
-    ``lateness``) are dropped, as is the state of days the watermark has passed.
+    ``lateness``) are dropped, as is the state of readings the watermark has passed.
     """
-    cloudpickle.register_pickle_by_value(day_state)
-    rows = staged_stream.select(
-        "region_code",
-        X.day_of("ts").alias("day"),
-        X.wall_clock_as_utc("ts").alias("event_time"),
-        F.unix_micros(X.wall_clock_as_utc("ts")).alias("ts_us"),
-        F.unix_micros("loaded_at").alias("loaded_us"),
-        "snapshot_id",
-        *day_state.DAY_TOTAL_MEASURES,
-    ).withWatermark("event_time", lateness)
-    return rows.groupBy("region_code", "day").applyInPandasWithState(
-        day_state.update_day, day_state.DAY_TOTALS_SCHEMA, day_state.STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    version = F.struct("loaded_at", "snapshot_id", *DAY_TOTAL_MEASURES)
+    rows = staged_stream.select("region_code", "ts", X.wall_clock_as_utc("ts").alias("event_time"),
+                                version.alias("version")).withWatermark("event_time", lateness)
+    latest = rows.groupBy("region_code", "ts", "event_time").agg(F.max("version").alias("version"))
+    return latest.select("region_code", "ts", "version.*")
+
+
+def _totals(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("region_code", X.day_of("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), *[F.sum(c).cast("bigint").alias(c) for c in DAY_TOTAL_MEASURES],
+        F.max("loaded_at").alias("updated_at"))
 
 
 def stream_daily_totals(spark: SparkSession, directory: str, target: str, checkpoint: str,
                         file_glob: str = "*.parquet", lateness: str = "2 days",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Run ``daily_totals`` over the feed and upsert each update into ``target`` on
-    (day, region_code), one month partition at a time."""
-    totals = daily_totals(cleaning.stage_live(live_stream(spark, directory, file_glob, max_files_per_trigger)),
-                          lateness)
+    """Keep one-day totals per region in ``target``, and the readings they sum in
+    ``<target>_readings``. Each micro-batch upserts its latest readings, then recomputes the
+    months they are in; applying a micro-batch again changes nothing."""
+    staged = cleaning.stage_live(live_stream(spark, directory, file_glob, max_files_per_trigger))
+    readings = f"{target.rstrip('/')}_readings"
+    newest = [F.col("loaded_at").desc(), F.col("snapshot_id").desc()]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(batch.sparkSession, incremental.with_month(batch, "day"), target, ["day", "region_code"],
-                     incremental.MONTH)
-
-    return (totals.writeStream.outputMode("update").foreachBatch(upsert)
+        session = batch.sparkSession
+        batch = runtime.cut_lineage(incremental.with_month(batch, "ts"))
+        if batch.isEmpty():
+            return
+        staging = runtime.new_run_dir(session, "day_totals")
+        sinks.merge_into_partitions(
+            session, batch, readings, incremental.MONTH,
+            lambda old, new: incremental.best_version(old.unionByName(new), ["region_code", "ts"], newest), staging)
+        totals = incremental.with_month(_totals(session.read.schema(batch.schema).parquet(staging)), "day")
+        if sinks.table_exists(session, target):
+            sinks.overwrite_partitions(totals, target, [incremental.MONTH])
+        else:
+            sinks.publish_table(totals, target, [incremental.MONTH])
+
+    return (latest_in_stream(staged, lateness).writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_daily_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The totals that ``stream_daily_totals`` keeps; no rows before the first reading."""
+    exists = sinks.table_exists(spark, target)
+    totals = readers.read_table(spark, target) if exists else _totals(incremental.no_readings(spark))
+    return totals.select(*DAY_TOTALS_COLUMNS)
+
+
 def stream_snapshot_quality(spark: SparkSession, directory: str, target: str, checkpoint: str,
                             file_glob: str = "*.parquet", late_hours: float = 24.0,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -122,6 +137,10 @@ def stream_snapshot_quality(spark: SparkSession, directory: str, target: str, ch
 SNAPSHOT_BUCKETS = 16
 
 
-def live_feed_glob() -> str:
-    """File name pattern of the live feed inside a data folder."""
-    return f"{schema.LIVE_TABLE}.parquet"
+def live_feed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file name pattern of the live feed in a data folder, whether the table is one
+    file or a folder of part files."""
+    table = readers.table_path(data_dir, schema.LIVE_TABLE)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table, "*.parquet") if files.getFileStatus(path).isDirectory() else (data_dir, f"{schema.LIVE_TABLE}.parquet")
