@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart import schema
+from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 
 
@@ -187,11 +187,15 @@ def overshoot_day(readings: DataFrame) -> DataFrame:
     """Per year, the first day on which running national consumption reaches the year's
     renewable output (pumping included). Years that never reach it give no row.
 
-    The target is one row per year, so the join on year is tiny; the threshold is a
-    filter after it.
+    The readings are read once, into one row per day with both sums. The target is one row
+    per year, so the join on year is tiny; the threshold is a filter after it.
     """
-    targets = annual_renewables(readings).select("year", F.col("renewable_gwh").alias("target_gwh"))
-    running = year_to_date(readings).select("year", "day", "running_gwh")
+    daily = runtime.cut_lineage(readings.groupBy(X.day_of("ts").alias("ts")).agg(
+        F.sum("consumption").alias("consumption"),
+        F.sum(X.renewable_production(include_pumping=True)).alias("renewable")))
+    targets = daily.groupBy(F.year("ts").cast("int").alias("year")).agg(
+        X.to_gwh(F.sum("renewable"), digits=None).alias("target_gwh"))
+    running = year_to_date(daily).select("year", "day", "running_gwh")
     crossed = join_threshold(running, targets)
     return crossed.groupBy("year", "target_gwh").agg(
         F.min("day").alias("overshoot_day"), F.min("running_gwh").alias("running_gwh")

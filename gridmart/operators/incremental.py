@@ -281,9 +281,7 @@ def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_dai
     cands = fact_candidates(history_daily, live_daily, run_time)
     best = with_month(to_current_fact(best_version(cands, ["date", "region_code"], fact_order())), "date")
     if full_refresh or not sinks.table_exists(spark, target):
-        staged = runtime.new_run_dir(spark, "current_fact")
-        sinks.rebalanced(best, [MONTH]).write.partitionBy(MONTH).parquet(staged)
-        sinks.publish_table(spark.read.parquet(staged), target, [MONTH])
+        sinks.publish_table(best, target, [MONTH])
         return
     said = F.xxhash64(*[F.col(c) for c in CURRENT_FACT_COLUMNS if c != "updated_at"])
     stored = readers.read_table(spark, target).select("date", said.alias("said"))

@@ -105,13 +105,13 @@ def degree_of(tmean: Column | str) -> Column:
 def build_dim_temperature(weather: DataFrame) -> DataFrame:
     """One row per whole degree of daily mean temperature: extremes, mean and comfort band.
 
-    The mean is summed as an exact decimal of the two-place readings, so the band of a
+    The mean is summed as an exact decimal of the readings, so the band of a
     bucket does not depend on the order rows are added in.
     """
     buckets = weather.groupBy(degree_of("tmean").alias("degree")).agg(
         F.min("tmin").alias("tmin_low"),
         F.max("tmax").alias("tmax_high"),
-        (F.sum(F.col("tmean").cast("decimal(30,2)")).cast("double") / F.count("tmean").cast("double"))
+        (F.sum(F.col("tmean").cast("decimal(30,10)")).cast("double") / F.count("tmean").cast("double"))
         .alias("tmean_avg"),
     )
     keyed = surrogate_key(buckets, "temperature_id", F.col("degree").asc_nulls_last())

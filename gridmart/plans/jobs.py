@@ -128,10 +128,10 @@ def _star_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three dimensions, stored once so their ids stay fixed and size-checked for
-    broadcasting, and the fact built on them."""
+    """The three dimensions, size-checked for broadcasting, and the fact built on them. Their ids
+    stay fixed because they number stored rows, so the dimensions need no storing of their own."""
     t = _star_inputs(spark, data_dir)
-    dims = {k: star.broadcast_if_small(t[k]) for k in ("dim_time", "dim_geography", "dim_temperature")}
+    dims = {k: star.broadcast_if_small(t[k], store=False) for k in ("dim_time", "dim_geography", "dim_temperature")}
     fact = star.build_fact_daily(t["daily"], t["weather"], dims["dim_time"], dims["dim_geography"],
                                  dims["dim_temperature"])
     return {**dims, "fact_daily": fact}

@@ -45,7 +45,7 @@ def _compatible(actual: T.DataType, wanted: str) -> bool:
     if wanted == "string":
         return isinstance(actual, (T.StringType, *_NUMERIC))
     if wanted == "bigint":
-        return isinstance(actual, _INTEGRAL)
+        return isinstance(actual, _INTEGRAL) and getattr(actual, "scale", 0) == 0
     if wanted == "double":
         return isinstance(actual, _NUMERIC)
     if wanted in ("timestamp_ntz", "timestamp"):
