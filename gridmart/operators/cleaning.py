@@ -147,14 +147,17 @@ def stage_weather(raw: DataFrame) -> DataFrame:
     return aligned.select(F.col("date").alias("day"), "region_code", "region", "tmin", "tmax", "tmean")
 
 
-def stage_live(raw: DataFrame, status: str = schema.LIVE_STATUS, loaded_at: Column | None = None) -> DataFrame:
+def stage_live(raw: DataFrame, status: str = schema.LIVE_STATUS, loaded_at: Column | None = None,
+               keep_new: bool = False) -> DataFrame:
     """Live rows with a timestamp and a region code; measures zero-filled, pumping parsed.
 
     ``loaded_at`` defaults to the snapshot's ``published_at``, so rerunning the staging
-    gives identical rows (a clock time would change on every read).
+    gives identical rows (a clock time would change on every read). ``keep_new`` also keeps
+    columns that the declared feed does not have.
     """
     keyed = require_not_null(raw, ["ts", "region_code"])
     measures = ["consumption", "thermal", "nuclear", "wind", "solar", "hydro", "bio", "exchanges"]
     staged = stamp(zero_fill(keyed, measures).withColumn("pumping", X.lenient_int("pumping")), status,
                    loaded_at if loaded_at is not None else F.col("published_at"))
-    return staged.select(*STAGED_LIVE_COLUMNS)
+    known = {c for c, _ in schema.LIVE_COLUMNS} | set(STAGED_LIVE_COLUMNS)
+    return staged.select(*STAGED_LIVE_COLUMNS, *[c for c in raw.columns if keep_new and c not in known])

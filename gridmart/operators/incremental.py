@@ -97,8 +97,9 @@ def with_month(df: DataFrame, day_col: str) -> DataFrame:
 # Live readings --------------------------------------------------------------------------
 
 def _reading_struct(df: DataFrame) -> Column:
+    new = [c for c in df.columns if c not in cleaning.STAGED_LIVE_COLUMNS]
     return F.struct(*[F.col(c) for c in ("region", "snapshot_id", "loaded_at", *LIVE_MEASURES,
-                                          *schema.COVERAGE_COLUMNS)])
+                                          *schema.COVERAGE_COLUMNS, *new)])
 
 
 def latest_readings(staged_live: DataFrame) -> DataFrame:
@@ -227,11 +228,14 @@ def read_live_daily(spark: SparkSession, store: LiveStore) -> DataFrame:
     return readers.read_table(spark, store.daily).select(*LIVE_DAILY_COLUMNS)
 
 
-def read_latest_readings(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """Stored latest readings; no rows before the first snapshot."""
+def read_latest_readings(spark: SparkSession, store: LiveStore, keep_new: bool = False) -> DataFrame:
+    """Stored latest readings; no rows before the first snapshot. ``keep_new`` adds the columns that
+    later snapshots brought, NULL on readings without them."""
     exists = sinks.table_exists(spark, store.readings)
     r = readers.read_table(spark, store.readings) if exists else no_readings(spark)
-    return r.withColumnRenamed("loaded_at", "published_at").select(*LATEST_READING_COLUMNS)
+    known = {*no_readings(spark).columns, MONTH} if keep_new else r.columns
+    return r.withColumnRenamed("loaded_at", "published_at").select(
+        *LATEST_READING_COLUMNS, *[c for c in r.columns if c not in known])
 
 
 # Current fact ---------------------------------------------------------------------------

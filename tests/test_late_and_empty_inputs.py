@@ -55,6 +55,19 @@ def test_a_snapshot_cut_anywhere_equals_one_delivery(spark):
     assert incremental.refresh_live_daily(spark, cleaning.stage_live(feed(spark, rows)), log) is False
 
 
+def test_new_feed_columns_reach_the_stored_readings(spark):
+    rows = snapshots()
+    store = incremental.LiveStore(runtime.new_run_dir(spark, "test"))
+    for part, extra in ((rows[:40], None), (rows[40:80], "new"), (rows[80:], None)):
+        raw = feed(spark, part)
+        raw = raw.withColumn("battery", F.lit(extra)) if extra else raw
+        incremental.refresh_live_daily(spark, cleaning.stage_live(raw, keep_new=True), store)
+    found = incremental.read_latest_readings(spark, store, keep_new=True)
+    assert found.columns == [*incremental.LATEST_READING_COLUMNS, "battery"]
+    assert {(r.snapshot_id, r.battery) for r in found.collect()} == {(1, None), (2, "new"), (3, None)}
+    assert incremental.read_latest_readings(spark, store).columns == list(incremental.LATEST_READING_COLUMNS)
+
+
 def test_current_fact_takes_late_snapshots_and_rewrites_nothing_twice(spark):
     rows = snapshots()
     store = incremental.LiveStore(runtime.new_run_dir(spark, "test"))
