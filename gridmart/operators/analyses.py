@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 
+# Partition column of tables stored by month.
+MONTH = "month"
+
 
 def filter_year(readings: DataFrame, year: int, ts: str = "ts") -> DataFrame:
     """Readings of one calendar year, as a range predicate that reaches the Parquet scan."""
-    return readings.where(X.year_range(ts, year))
+    return filter_period(readings, f"{year:04d}-01-01", f"{year + 1:04d}-01-01", ts)
 
 
 def filter_period(readings: DataFrame, start, end, ts: str = "ts") -> DataFrame:
-    """Readings with ``start <= ts < end``."""
+    """Readings with ``start <= ts < end``; of a table stored by month, only the months needed are read."""
+    if MONTH in readings.columns:
+        first, last = (F.trunc(F.lit(str(d)).cast("date"), "month") for d in (start, end))
+        readings = readings.where(F.col(MONTH).between(first, last))
     return readings.where(X.period_range(ts, start, end))
 
 

@@ -66,17 +66,19 @@ def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in cols})
 
 
-def stage_history(raw: DataFrame) -> DataFrame:
+def stage_history(raw: DataFrame, keep_new: bool = False) -> DataFrame:
     """Readings with a consumption figure, publisher columns dropped and wind parsed.
 
     Wind text is NULL, a sentinel (``ND``, ``-``) or an integer with optional blanks;
     any other text fails the job, so that bad deliveries are noticed (see
-    ``quality.quarantine_unparseable`` to set such rows aside first).
+    ``quality.quarantine_unparseable`` to set such rows aside first). ``keep_new`` also keeps
+    columns that the declared history does not have.
     """
     staged = drop_columns(raw, schema.HISTORY_DROPPED_COLUMNS)
     staged = require_not_null(staged, ["consumption"])
     staged = staged.withColumn("wind", X.parse_sentinel_int("wind", what="wind"))
-    return staged.select(*STAGED_HISTORY_COLUMNS)
+    new = [c for c in staged.columns if keep_new and c not in STAGED_HISTORY_COLUMNS]
+    return staged.select(*STAGED_HISTORY_COLUMNS, *new)
 
 
 def zero_filled_readings(staged: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
 from gridmart.functions import expressions as X
-from gridmart.operators import cleaning
+from gridmart.operators import analyses, cleaning
 from gridmart.sources import readers, sinks
 
 LIVE_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
@@ -48,7 +48,7 @@ REVISION_OUTPUT_COLUMNS = (
     "wind", "solar", "hydro", "pumping", "bio", "exchanges", "updated_at",
 )
 
-MONTH = "month"
+MONTH = analyses.MONTH
 
 
 # Generic precedence ---------------------------------------------------------------------
@@ -195,12 +195,13 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
     changes nothing. ``full_refresh`` rebuilds every table from the given snapshots alone.
     """
     batch = runtime.cut_lineage(staged_live if full_refresh else _unapplied(spark, staged_live, store))
-    if batch.isEmpty():
+    empty = batch.isEmpty()
+    if empty and not full_refresh:
         return False
     incoming = with_month(latest_readings(batch), "ts")
     if full_refresh:
         sinks.publish_table(incoming, store.readings, [MONTH])
-        touched = readers.read_table(spark, store.readings)
+        touched = incoming if empty else readers.read_table(spark, store.readings)
         sinks.publish_table(with_month(daily_from_readings(touched), "day"), store.daily, [MONTH])
         sinks.publish_table(_deliveries(batch), store.applied)
         return True
@@ -328,6 +329,24 @@ def promote_status(revisions: DataFrame) -> DataFrame:
     return best_version(prepare_revisions(revisions), ["day", "region_code"], revision_order())
 
 
+def revision_timeline(revisions: DataFrame) -> DataFrame:
+    """Which version of each region-day was current from when to when.
+
+    A version becomes current when it is published, unless a version of higher status was published
+    before; at one instant the highest status, then the largest revision id counts. ``valid_to`` is
+    NULL for the version still current. Versions superseded at birth give no row.
+    """
+    keyed = revisions.where(F.col("region_code").isNotNull()).withColumn("priority", X.status_priority("status"))
+    version = F.struct("priority", "revision_id", "status", "consumption")
+    published = keyed.repartition("day", "region_code").groupBy(
+        "day", "region_code", F.col("updated_at").alias("valid_from")).agg(F.max(version).alias("v"))
+    in_time = Window.partitionBy("day", "region_code").orderBy("valid_from")
+    current = published.withColumn("highest", F.max("v.priority").over(in_time)).where("v.priority = highest")
+    return current.select(
+        "day", "region_code", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "v.revision_id",
+        "v.status", "v.priority", "v.consumption")
+
+
 def apply_revisions(spark: SparkSession, revisions: DataFrame, target: str) -> None:
     """Upsert a batch of revisions into the stored region-day table; the ranking includes
     stored rows, so batch order and replays do not change the result."""

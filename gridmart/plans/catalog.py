@@ -70,4 +70,9 @@ JOBS = {
     "quality_report": jobs.run_quality_report,
     "peak_hour_by_season": jobs.run_peak_hour_by_season,
     "heating_degree_days_monthly": jobs.run_heating_degree_days_monthly,
+    "repair_history": jobs.run_repair_history,
+    "revision_timeline": jobs.run_revision_timeline,
+    "forecast_consumption": jobs.run_forecast_consumption,
+    "update_warehouse": jobs.run_update_warehouse,
+    "publish_analyses": jobs.run_publish_analyses,
 }

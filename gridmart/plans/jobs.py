@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
-from gridmart.operators import analyses, cleaning, cubes, daily, incremental, quality, reports, runs, star
-from gridmart.plans import inputs, warehouse
+from gridmart.operators import (analyses, cleaning, cubes, daily, forecast, incremental, quality, region_days, repair,
+                                reports, runs, star)
+from gridmart.plans import inputs, publishing, warehouse
 from gridmart.sources import readers, sinks
 from gridmart.streaming import live
 
@@ -33,6 +34,17 @@ def run_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, inputs.staged_history(spark, data_dir), "staged_history")
 
 
+def run_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reading per region and time; the rows of conflicting readings are stored beside the result."""
+    root = runtime.new_run_dir(spark, "repair_history")
+    staged = inputs.staged_history(spark, data_dir)
+    target = os.path.join(root, "repaired_history")
+    sinks.publish_table(incremental.with_month(repair.repair_history(staged), "ts"), target, [incremental.MONTH])
+    repaired = readers.read_table(spark, target).drop(incremental.MONTH)
+    sinks.publish_table(repair.conflicting_rows(staged, repaired), os.path.join(root, "conflicting_readings"))
+    return repaired
+
+
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings, with the region peaks aggregated first and broadcast after a size
     check, so the readings are never shuffled on the (skewed) region key."""
@@ -110,6 +122,18 @@ def run_overshoot_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.overshoot_day(inputs.filled_readings(spark, data_dir))
 
 
+def run_forecast_consumption(spark: SparkSession, data_dir: str, cutoff: str = forecast.CUTOFF) -> DataFrame:
+    """Readings from the cutoff on beside a forecast learned from earlier ones."""
+    return forecast.forecast_consumption(inputs.consumed_readings(spark, data_dir), cutoff)
+
+
+def run_publish_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star warehouse, run the ten analyses on its tables and write their results in reading order."""
+    root = runtime.new_run_dir(spark, "publish_analyses")
+    tables = warehouse.load_tables(spark, warehouse.build_star(spark, data_dir, root))
+    return publishing.publish_analyses(tables, os.path.join(root, "results"))
+
+
 # Star schema ----------------------------------------------------------------------------
 
 def _star_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -424,6 +448,20 @@ def run_promote_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.read_revision_state(spark, target)
 
 
+def run_revision_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published version of each region-day was current from when to when."""
+    return incremental.revision_timeline(inputs.revisions(spark, data_dir))
+
+
+def run_update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every region-day from history, live snapshots and published revisions."""
+    store = region_days.RegionDayStore(runtime.new_run_dir(spark, "update_warehouse"))
+    region_days.update(spark, cleaning.stage_history(inputs.history(spark, data_dir), keep_new=True),
+                       cleaning.stage_live(inputs.live(spark, data_dir), keep_new=True),
+                       inputs.revisions(spark, data_dir), store)
+    return region_days.read_region_days(spark, store)
+
+
 def run_merge_live_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best version per region-day between live totals and published revisions."""
     live_daily = run_refresh_live_daily(spark, data_dir)

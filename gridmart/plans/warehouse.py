@@ -22,8 +22,8 @@ from gridmart.sources import readers, sinks
 
 MONTH = incremental.MONTH
 
-TABLES = ("staged_history", "region_peaks", "readings", "daily", "staged_weather", "dim_time", "dim_geography",
-          "dim_temperature", "fact_daily", "current_fact")
+STAR_TABLES = ("staged_history", "region_peaks", "readings", "daily", "staged_weather", "dim_time", "dim_geography",
+               "dim_temperature", "fact_daily")
 
 NOT_NULL = {
     "staged_history": ("ts", "region_code", "consumption"),
@@ -82,9 +82,9 @@ def read_daily_range(spark: SparkSession, target: str, first_month: str, last_mo
     return d.where((F.col(MONTH) >= F.lit(start)) & (F.col(MONTH) < F.lit(end))).drop(MONTH)
 
 
-def build(spark: SparkSession, data_dir: str, root: str, run_time: dt.datetime | None = None) -> dict[str, str]:
-    """Build every warehouse table under ``root``; returns the path of each table."""
-    p = {t: os.path.join(root, t) for t in TABLES}
+def build_star(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
+    """Build the staged, cleaned, daily and star tables under ``root``; returns the path of each."""
+    p = {t: os.path.join(root, t) for t in STAR_TABLES}
     staged = inputs.staged_history(spark, data_dir)
     sinks.publish_table(incremental.with_month(staged, "ts"), p["staged_history"], [MONTH])
     staged = readers.read_table(spark, p["staged_history"]).drop(MONTH)
@@ -107,7 +107,14 @@ def build(spark: SparkSession, data_dir: str, root: str, run_time: dt.datetime |
             for k in ("dim_time", "dim_geography", "dim_temperature")}
     fact = star.build_fact_daily(daily_rows, weather, dims["dim_time"], dims["dim_geography"], dims["dim_temperature"])
     sinks.publish_table(incremental.with_month(fact, "date"), p["fact_daily"], [MONTH])
+    return p
+
 
+def build(spark: SparkSession, data_dir: str, root: str, run_time: dt.datetime | None = None) -> dict[str, str]:
+    """Build every warehouse table under ``root``, live tables and current fact included."""
+    p = build_star(spark, data_dir, root)
+    p["current_fact"] = os.path.join(root, "current_fact")
+    daily_rows = readers.read_table(spark, p["daily"]).drop(MONTH)
     store = incremental.LiveStore(os.path.join(root, "live"))
     p["live_daily"] = store.daily
     incremental.refresh_live_daily(spark, inputs.staged_live(spark, data_dir), store, full_refresh=True)

@@ -54,10 +54,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left a table there; a partitioned table without rows has no files
+    and counts as missing."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return fs.exists(done) and len(fs.listStatus(hadoop_path)) > 1
 
 
 def in_touched_partitions(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
