@@ -205,14 +205,13 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
         sinks.publish_table(with_month(daily_from_readings(touched), "day"), store.daily, [MONTH])
         sinks.publish_table(_deliveries(batch), store.applied)
         return True
-    staging = runtime.new_run_dir(spark, "live_readings_merge")
-    sinks.merge_into_partitions(spark, incoming, store.readings, MONTH, merge_readings, staging=staging)
-    touched = spark.read.parquet(staging)
-    days = with_month(daily_from_readings(touched), "day")
-    if sinks.table_exists(spark, store.daily):
-        sinks.overwrite_partitions(days, store.daily, [MONTH])
-    else:
-        sinks.publish_table(days, store.daily, [MONTH])
+    with runtime.scratch_dir(spark, "live_readings_merge") as staging:
+        sinks.merge_into_partitions(spark, incoming, store.readings, MONTH, merge_readings, staging=staging)
+        days = with_month(daily_from_readings(spark.read.parquet(staging)), "day")
+        if sinks.table_exists(spark, store.daily):
+            sinks.overwrite_partitions(days, store.daily, [MONTH])
+        else:
+            sinks.publish_table(days, store.daily, [MONTH])
     _deliveries(batch).write.mode("append").parquet(store.applied)
     return True
 

@@ -90,14 +90,14 @@ def refresh_history(spark: SparkSession, staged: DataFrame, store: RegionDayStor
         touched = counted if empty else readers.read_table(spark, store.history)
         sinks.publish_table(incremental.with_month(_history_days(touched), "day"), store.history_daily, [MONTH])
     else:
-        staging = runtime.new_run_dir(spark, "history_merge")
-        sinks.merge_into_partitions(spark, counted, store.history, MONTH, merge_copies, staging=staging)
-        days = incremental.with_month(_history_days(spark.read.parquet(staging)), "day")
-        if sinks.table_exists(spark, store.history_daily):
-            sinks.overwrite_partitions(days, store.history_daily, [MONTH])
-        else:  # the run that stored the first readings was interrupted
-            every = readers.read_table(spark, store.history)
-            sinks.publish_table(incremental.with_month(_history_days(every), "day"), store.history_daily, [MONTH])
+        with runtime.scratch_dir(spark, "history_merge") as staging:
+            sinks.merge_into_partitions(spark, counted, store.history, MONTH, merge_copies, staging=staging)
+            if sinks.table_exists(spark, store.history_daily):
+                days = incremental.with_month(_history_days(spark.read.parquet(staging)), "day")
+                sinks.overwrite_partitions(days, store.history_daily, [MONTH])
+            else:  # the run that stored the first readings was interrupted
+                every = readers.read_table(spark, store.history)
+                sinks.publish_table(incremental.with_month(_history_days(every), "day"), store.history_daily, [MONTH])
     _log(batch, store.applied_history, full_refresh)
 
 

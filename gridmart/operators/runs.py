@@ -54,10 +54,11 @@ def _chunked(readings: DataFrame, chunk: str) -> DataFrame:
     )
 
 
-def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFrame:
+def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK, min_length: int = 1) -> DataFrame:
     """Rising stretches within each chunk, with the flags needed to stitch chunk borders.
 
-    ``readings`` needs ``region``, ``ts`` and ``consumption`` (no NULL consumption).
+    ``readings`` needs ``region``, ``ts`` and ``consumption`` (no NULL consumption). Stretches shorter
+    than ``min_length`` are left out unless they touch a chunk border and may go on beyond it.
     """
     rows = _chunked(readings, chunk)
     w = Window.partitionBy("region", "chunk").orderBy("ts", "v", "tie")
@@ -71,7 +72,7 @@ def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFram
         "seg", F.sum(F.when(F.col("rising"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     rising, first, last = F.col("rising"), F.col("rn") == 1, F.col("rn") == F.col("cnt")
-    groups = runtime.cut_lineage(flagged.groupBy("region", "chunk", "seg").agg(
+    groups = flagged.groupBy("region", "chunk", "seg").agg(
         F.min(F.when(rising, F.col("ts"))).alias("start"),
         F.max(F.when(rising, F.col("ts"))).alias("finish"),
         F.count(F.when(rising, 1)).alias("length"),
@@ -82,9 +83,11 @@ def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK) -> DataFram
         F.max(F.when(first, F.col("v"))).alias("first_v"),
         F.max(F.when(last, F.col("v"))).alias("last_v"),
         F.max("cnt").alias("cnt"),
-    ))
+    )
+    at_border = F.col("first_ts").isNotNull() | F.col("last_v").isNotNull()
+    groups = runtime.cut_lineage(groups.where(at_border | (F.col("length") >= min_length)))
 
-    chunks = groups.where(F.col("first_ts").isNotNull() | F.col("last_v").isNotNull()).groupBy("region", "chunk").agg(
+    chunks = groups.where(at_border).groupBy("region", "chunk").agg(
         F.max("first_ts").alias("first_ts"), F.max("first_v").alias("first_v"), F.max("last_v").alias("last_v"),
         F.max("cnt").alias("cnt"),
     )
@@ -146,7 +149,7 @@ def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_C
     The chunk groups are stored once (they feed the segments, the chunk borders and both
     stitching branches), so the chunk window runs a single time.
     """
-    segments = rising_segments(readings, chunk)
+    segments = rising_segments(readings, chunk, min_length)
     runs = analyses.filter_groups(stitch_runs(segments), F.col("length") >= min_length)
     return runs.select(
         "region", "start", "finish",

@@ -94,9 +94,12 @@ def merge_into_partitions(
     """Merge ``incoming`` into the touched partitions of ``target`` with ``merge(stored, incoming)``.
 
     The first load, or a load into an empty target, writes ``merge`` of an empty stored
-    table. Columns new in ``incoming`` are added and are NULL on stored rows.
+    table. Columns new in ``incoming`` are added and are NULL on stored rows. The merged rows
+    stay in the folder ``staging`` if the caller names one.
     """
-    staging = staging or runtime.new_run_dir(spark, "staging")
+    if staging is None:
+        with runtime.scratch_dir(spark, "staging") as own:
+            return merge_into_partitions(spark, incoming, target, partition_col, merge, own)
     if table_exists(spark, target):
         incoming = runtime.cut_lineage(incoming)
         if incoming.isEmpty():

@@ -95,15 +95,14 @@ def stream_daily_totals(spark: SparkSession, directory: str, target: str, checkp
         batch = runtime.cut_lineage(incremental.with_month(batch, "ts"))
         if batch.isEmpty():
             return
-        staging = runtime.new_run_dir(session, "day_totals")
-        sinks.merge_into_partitions(
-            session, batch, readings, incremental.MONTH,
-            lambda old, new: incremental.best_version(old.unionByName(new), ["region_code", "ts"], newest), staging)
-        totals = incremental.with_month(_totals(session.read.schema(batch.schema).parquet(staging)), "day")
-        if sinks.table_exists(session, target):
-            sinks.overwrite_partitions(totals, target, [incremental.MONTH])
-        else:
-            sinks.publish_table(totals, target, [incremental.MONTH])
+        newer = lambda old, new: incremental.best_version(old.unionByName(new), ["region_code", "ts"], newest)
+        with runtime.scratch_dir(session, "day_totals") as staging:
+            sinks.merge_into_partitions(session, batch, readings, incremental.MONTH, newer, staging)
+            totals = incremental.with_month(_totals(session.read.schema(batch.schema).parquet(staging)), "day")
+            if sinks.table_exists(session, target):
+                sinks.overwrite_partitions(totals, target, [incremental.MONTH])
+            else:
+                sinks.publish_table(totals, target, [incremental.MONTH])
 
     return (latest_in_stream(staged, lateness).writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
