@@ -40,6 +40,11 @@ UNIQUE = {
     "dim_temperature": ("temperature_id", "degree"),
 }
 
+# Keys of the star fact and the dimension each must be found in.
+RELATIONSHIPS = {"time_id": "dim_time", "geography_id": "dim_geography"}
+
+UNIQUE_KEYS = {"daily": ("day", "region_code"), "current_fact": ("date", "region_code")}
+
 
 def _month_bounds(first_month: str, last_month: str) -> tuple[dt.date, dt.date]:
     y1, m1 = (int(x) for x in first_month.split("-"))
@@ -128,38 +133,40 @@ def load_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
 
 
 def quality_report(tables: dict[str, DataFrame], failures_dir: str | None = None) -> DataFrame:
-    """Failure counts of every declared check on the built warehouse, one row per check;
+    """Failure counts of every declared check on the given tables, one row per check;
     offending rows are stored under ``failures_dir``, one partition per check.
 
+    Pass some of the tables to check only those; relationships need both of their sides.
+
     Large tables are read once per kind of check: all not-null columns of a table in one
     pass, both fact relationships in one pass."""
     def offending(name: str, table: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
                            F.to_json(F.struct(*rows.columns)).alias("row"))
 
-    nulls = quality.not_null_violations(tables, NOT_NULL)
-    parts = [nulls.select("check_name", "table_name", "row")]
+    required = {t: c for t, c in NOT_NULL.items() if t in tables}
+    parts = [quality.not_null_violations(tables, required).drop("column_name")] if required else []
     for t, cols in UNIQUE.items():
-        for c in cols:
+        for c in cols if t in tables else ():
             parts.append(offending(f"unique:{t}.{c}", t, quality.check_unique(tables[t], c)))
-    fact = tables["fact_daily"]
-    orphans = quality.orphan_rows(fact, [("time_id", tables["dim_time"], "time_id"),
-                                         ("geography_id", tables["dim_geography"], "geography_id")])
-    parts.append(orphans.select(F.concat(F.lit("relationship:fact_daily."), F.col("check_name")).alias("check_name"),
-                                F.lit("fact_daily").alias("table_name"),
-                                F.to_json(F.struct(*fact.columns)).alias("row")))
-    parts.append(offending("accepted_values:current_fact.status", "current_fact",
-                           quality.check_accepted_values(tables["current_fact"], "status", schema.ACCEPTED_STATUSES)))
-    parts.append(offending("unique_key:daily.day_region_code", "daily",
-                           quality.check_unique_key(tables["daily"], ["day", "region_code"])))
-    parts.append(offending("unique_key:current_fact.date_region_code", "current_fact",
-                           quality.check_unique_key(tables["current_fact"], ["date", "region_code"])))
+    sides = [(key, tables[dim], key) for key, dim in RELATIONSHIPS.items() if {"fact_daily", dim} <= tables.keys()]
+    if sides:
+        fact = tables["fact_daily"]
+        parts.append(quality.orphan_rows(fact, sides).select(
+            F.concat(F.lit("relationship:fact_daily."), F.col("check_name")).alias("check_name"),
+            F.lit("fact_daily").alias("table_name"), F.to_json(F.struct(*fact.columns)).alias("row")))
+    if "current_fact" in tables:
+        parts.append(offending("accepted_values:current_fact.status", "current_fact", quality.check_accepted_values(
+            tables["current_fact"], "status", schema.ACCEPTED_STATUSES)))
+    for t, keys in UNIQUE_KEYS.items():
+        if t in tables:
+            parts.append(offending(f"unique_key:{t}.{'_'.join(keys)}", t, quality.check_unique_key(tables[t], list(keys))))
     violations = parts[0]
     for part in parts[1:]:
         violations = violations.unionByName(part)
     if failures_dir:
         violations = sinks.store_failures(violations, failures_dir)
-    names = [(r, ) for r in _check_names()]
+    names = [(r, ) for r in _check_names(tables)]
     all_checks = violations.sparkSession.createDataFrame(names, "check_name string")
     counts = violations.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     return all_checks.join(counts, "check_name", "left").select(
@@ -169,13 +176,12 @@ def quality_report(tables: dict[str, DataFrame], failures_dir: str | None = None
     )
 
 
-def _check_names() -> list[str]:
-    names = [f"not_null:{t}.{c}" for t, cols in NOT_NULL.items() for c in cols]
-    names += [f"unique:{t}.{c}" for t, cols in UNIQUE.items() for c in cols]
-    names += ["relationship:fact_daily.time_id", "relationship:fact_daily.geography_id",
-              "accepted_values:current_fact.status", "unique_key:daily.day_region_code",
-              "unique_key:current_fact.date_region_code"]
-    return names
+def _check_names(tables: dict[str, DataFrame]) -> list[str]:
+    names = [f"not_null:{t}.{c}" for t, cols in NOT_NULL.items() if t in tables for c in cols]
+    names += [f"unique:{t}.{c}" for t, cols in UNIQUE.items() if t in tables for c in cols]
+    names += [f"relationship:fact_daily.{key}" for key, dim in RELATIONSHIPS.items() if {"fact_daily", dim} <= tables.keys()]
+    names += ["accepted_values:current_fact.status"] if "current_fact" in tables else []
+    return names + [f"unique_key:{t}.{'_'.join(keys)}" for t, keys in UNIQUE_KEYS.items() if t in tables]
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:

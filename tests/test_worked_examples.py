@@ -4,6 +4,7 @@ import datetime as dt
 
 from gridmart import schema
 from gridmart.operators import analyses
+from gridmart.plans import warehouse
 
 COLUMNS = ("ts", "region", "consumption", *schema.SOURCES, "pumping")
 
@@ -49,3 +50,15 @@ def test_overshoot_day_and_running_totals(spark):
     assert [r.running_gwh for r in running] == [1.0, 2.1, 3.0, 0.005]
     renewable = {r.year: (r.renewable_gwh, r.readings) for r in analyses.annual_renewables(rows).collect()}
     assert renewable == {2020: (2.1, 3), 2021: (0.6, 1)}
+
+
+def test_checks_of_one_layer_need_only_its_tables(spark):
+    dim = spark.createDataFrame([(1, "11"), (2, "11"), (3, None)], "geography_id bigint, region_code string")
+    found = {r.check_name: r.failures for r in warehouse.quality_report({"dim_geography": dim}).collect()}
+    assert found.keys() == {f"{kind}:dim_geography.{c}" for kind in ("not_null", "unique")
+                            for c in ("geography_id", "region_code")}
+    assert found["not_null:dim_geography.region_code"] == 1 and found["unique:dim_geography.region_code"] > 0
+    assert found["unique:dim_geography.geography_id"] == 0
+    daily = spark.createDataFrame([(dt.date(2020, 1, 1), "11")] * 2, "day date, region_code string")
+    found = warehouse.quality_report({"daily": daily}).collect()
+    assert [r.check_name for r in found] == ["unique_key:daily.day_region_code"] and found[0].failures > 0
