@@ -167,13 +167,14 @@ class LiveStore:
         self.root = root
         self.readings = os.path.join(root, "live_readings")
         self.daily = os.path.join(root, "live_daily")
-        self.applied = os.path.join(root, "applied_snapshots")
+        self.applied = os.path.join(root, "applied_deliveries")
 
 
 def _deliveries(staged_live: DataFrame) -> DataFrame:
     """Per snapshot its number of rows and a checksum of them: what one delivery held of it."""
     row = F.xxhash64(*sorted(staged_live.columns))
-    return staged_live.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("checksum"))
+    return staged_live.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("checksum"))
 
 
 def _unapplied(spark: SparkSession, staged_live: DataFrame, store: LiveStore) -> DataFrame:

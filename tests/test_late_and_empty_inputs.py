@@ -55,6 +55,15 @@ def test_a_snapshot_cut_anywhere_equals_one_delivery(spark):
     assert incremental.refresh_live_daily(spark, cleaning.stage_live(feed(spark, rows)), log) is False
 
 
+def test_equal_sized_parts_with_every_row_twice_are_all_applied(spark):
+    rows = snapshots()[:40]
+    store = incremental.LiveStore(runtime.new_run_dir(spark, "test"))
+    for part in (rows[:20], rows[20:]):
+        assert incremental.refresh_live_daily(spark, cleaning.stage_live(feed(spark, part + part)), store)
+    assert incremental.read_latest_readings(spark, store).count() == 40
+    assert incremental.refresh_live_daily(spark, cleaning.stage_live(feed(spark, rows[:20] * 2)), store) is False
+
+
 def test_new_feed_columns_reach_the_stored_readings(spark):
     rows = snapshots()
     store = incremental.LiveStore(runtime.new_run_dir(spark, "test"))
