@@ -23,6 +23,7 @@ from gridmart import runtime
 MIN_SHARED_BYTES = 100
 RECORDS_PER_ARCHIVE = 2000
 _ID = "urn:x-capture:"
+_NO_ID = "urn:x-capture-without-id:"
 _END = "\r\n"
 
 RUN_SCHEMA = ("run string, url_key string, captured_at string, record_id string, record_type string, refers_to string, "
@@ -49,14 +50,17 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
     Of the pages with equal payloads of 100 bytes or more, the one with the smallest id is stored as
     response, the others as revisit records that refer to it. NULL payloads are empty; records of NULL
-    URLs have no target. The records are dated with the time of writing.
+    URLs have no target. Pages with a NULL id get a random record id that reads back as NULL; as nothing can
+    refer to them, payloads that only they have are stored with each. The records are dated with the time of
+    writing.
     """
     payload = F.coalesce(payload_column, F.lit(""))
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
     pages = pages.withColumns({"payload_bytes": F.octet_length("payload"),
                                "digest": F.sha2(F.col("payload").cast("binary"), 256)})
     pages = pages.join(runtime.cut_lineage(shared_payloads(pages)), "digest", "left")
-    revisit = F.coalesce(F.col("first_id") != F.col("id"), F.lit(False))
+    revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("id"))
+    record_id = F.coalesce(F.concat(F.lit(_ID), F.col("id").cast("string")), F.concat(F.lit(_NO_ID), F.uuid()))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit(_END * 2))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
@@ -65,7 +69,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     target = F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")
     header = F.concat(
         F.lit(f"WARC/1.1{_END}"), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        field("WARC-Record-ID", F.lit(f"<{_ID}"), F.col("id").cast("string"), F.lit(">")), field("WARC-Date", when),
+        field("WARC-Record-ID", F.lit("<"), record_id, F.lit(">")), field("WARC-Date", when),
         F.coalesce(field("WARC-Target-URI", target), F.lit("")),
         field("WARC-Payload-Digest", F.lit("sha256:"), F.col("digest")),
         F.when(revisit, field("WARC-Refers-To", F.lit(f"<{_ID}"), F.col("first_id").cast("string"), F.lit(">")))
@@ -95,7 +99,7 @@ def records(stream: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str], by
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bare = lambda value: value.strip("<>").removeprefix(_ID) if value else None
+    bare = lambda value: value.strip("<>").removeprefix(_ID) if value and not value.startswith(f"<{_NO_ID}") else None
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             found = []
@@ -173,7 +177,8 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(list(batches)).combine_chunks()
     if not len(table):
         return
-    keys = list(zip(*(table[c].to_pylist() for c in ("url_key", "captured_at", "record_id"))))
+    columns = (table[c].to_pylist() for c in ("url_key", "captured_at", "record_id"))
+    keys = [(url, when, record is not None, record or "") for url, when, record in zip(*columns)]  # NULL first
     runs = table["run"].to_pylist()
     starts = [i for i in range(len(runs)) if not i or runs[i] != runs[i - 1]]
     pieces = [((keys[i], i) for i in range(a, b)) for a, b in zip(starts, [*starts[1:], len(runs)])]

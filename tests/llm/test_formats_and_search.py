@@ -72,6 +72,19 @@ def test_archives_round_trip(spark):
     assert order == sorted(order)
 
 
+def test_pages_without_id_are_archived(spark):
+    big, other = "b" * 200, "o" * 200
+    rows = [(None, "http://a.org/", big), (4, "http://a.org/", big), (None, "http://a.org/", other),
+            (None, "http://a.org/", other), (None, None, None)]
+    folder = runtime.new_run_dir(spark, "archives-test")
+    archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), folder)
+    index = archives.merged_index(archives.capture_runs(spark, folder)).collect()
+    digest = {html: hashlib.sha256((html or "").encode()).hexdigest() for _, _, html in rows}
+    assert sorted((r.record_id or "", r.record_type, r.refers_to or "", r.payload_digest) for r in index) == sorted([
+        ("", "revisit", "4", digest[big]), ("4", "response", "", digest[big]), ("", "response", "", digest[other]),
+        ("", "response", "", digest[other]), ("", "response", "", digest[None])])
+
+
 def test_loser_tree_merges_any_runs():
     draw = random.Random(6)
     for k in (0, 1, 2, 3, 7, 16):
