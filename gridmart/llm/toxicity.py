@@ -8,6 +8,7 @@ embeddings, scoring looks up ready products of both tables instead of multiplyin
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,9 +29,12 @@ STEMS = (4, 5)
 EPOCHS = 6
 MIN_STEPS = 100  # small samples take more epochs
 BATCH = 64
+SEED = 1
 MIN_DOCUMENTS = 3  # words and stems in fewer training documents carry no weight
 # The score at which the calibrated model separates the classes best.
 CUT = 0.7
+# Steps of a logit in which scores are counted to find the languages' cuts.
+LOGIT_STEPS = 20
 
 
 class Model(NamedTuple):
@@ -87,7 +91,7 @@ def _pool(values: np.ndarray, bias: np.ndarray, rows: np.ndarray, pieces: np.nda
             best[rows[first], filters] = np.maximum(best[rows[first], filters], top)
 
 
-def train(texts: list[str | None], labels: list[int], langs: list[str | None], seed: int = 1) -> Model:
+def train(texts: list[str | None], labels: list[int], langs: list[str | None], seed: int = SEED) -> Model:
     """Fits the classifier with Adam, then sets the cut and the language thresholds on rows kept aside."""
     random = np.random.default_rng(seed)
     y = np.array(labels, np.float32)
@@ -95,9 +99,7 @@ def train(texts: list[str | None], labels: list[int], langs: list[str | None], s
     for text in texts:
         parts = [np.stack(ids, axis=1) for ids, _, _ in _features(pa.array([text], pa.string()))]
         docs.append(np.concatenate(parts) if parts else np.zeros((0, 1 + len(STEMS)), np.int32))
-    order = random.permutation(len(docs))
-    order = order[np.argsort(y[order], kind="stable")]  # so that each class gives a fifth
-    aside, order = order[::5], np.delete(order, slice(None, None, 5))
+    aside, order = _split(y, random)
     columns = FILTERS * sum(WIDTHS)
     params = {"embed": random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32),
               "filters": random.normal(0, 0.3, (DIMENSIONS, columns)).astype(np.float32),
@@ -177,45 +179,64 @@ def _gradients(params: dict[str, np.ndarray], docs: list[np.ndarray], y: np.ndar
             "output": (every, active.T @ error), "intercept": (every, error.sum(keepdims=True))}
 
 
-def _best_cut(logits: np.ndarray, y: np.ndarray) -> float:
-    """The logit that splits the labels with the fewest errors, in the middle of the gap around it."""
-    order = np.argsort(logits)
-    sorted_logits = np.concatenate([[logits.min() - 2], logits[order], [logits.max() + 2]])
-    wrong = np.concatenate([[0], np.cumsum(y[order])]) + np.concatenate([np.cumsum(1 - y[order][::-1])[::-1], [0]])
+def _split(y: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Rows kept aside, a fifth of each class, and rows to fit."""
+    order = random.permutation(len(y))
+    order = order[np.argsort(y[order], kind="stable")]
+    return order[::5], np.delete(order, slice(None, None, 5))
+
+
+def _logit(score: float) -> float:
+    return float(np.log(score / (1 - score)))
+
+
+def _best_cut(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The logit that splits the labels counted at each logit with the fewest errors, in the middle of the gap."""
+    values, at = np.unique(logits, return_inverse=True)
+    below, above = np.bincount(at, toxic).cumsum(), np.bincount(at, clean)[::-1].cumsum()[::-1]
+    wrong = np.concatenate([[0], below]) + np.concatenate([above, [0]])
+    edges = np.concatenate([[values[0] - 2], values, [values[-1] + 2]])
     best = np.flatnonzero(wrong == wrong.min())
-    gaps = sorted_logits[best + 1] - sorted_logits[best]
-    at = best[gaps.argmax()]
-    return float((sorted_logits[at] + sorted_logits[at + 1]) / 2)
+    k = best[(edges[best + 1] - edges[best]).argmax()]
+    return float((edges[k] + edges[k + 1]) / 2)
 
 
-def _calibrated(model: Model, texts: list[str | None], y: np.ndarray, langs: list[str | None]) -> Model:
-    """Moves the intercept so that the best cut lies at a score of CUT; then finds each language's own cut.
+def _thresholds(langs: list[str | None], logits: np.ndarray, toxic: np.ndarray,
+                clean: np.ndarray) -> dict[str | None, float]:
+    """Each language's own cut as a score, from the labels counted at each logit.
 
-    A language's cut counts the other languages' rows too, at a tenth of the weight of one row of its own,
-    so few rows change little.
+    The common cut weighs as much as 100 rows of the language, so few rows change little.
     """
+    if not toxic.sum() or not clean.sum():
+        return {}
+    overall, places, found = _best_cut(logits, toxic, clean), defaultdict(list), {}
+    for k, lang in enumerate(langs):
+        places[lang].append(k)
+    for lang, own in places.items():
+        both = toxic[own].sum() and clean[own].sum()
+        cut = _best_cut(logits[own], toxic[own], clean[own]) if both else overall
+        rows = toxic[own].sum() + clean[own].sum()
+        found[lang] = float(_sigmoid((rows * cut + 100 * overall) / (rows + 100)))
+    return found
+
+
+def _calibrated(model: Model, texts: list[str | None], y: np.ndarray, langs: list[str | None]) -> Model:
+    """Moves the intercept so that the best cut lies at a score of CUT; then finds each language's own cut."""
     raw = model.scores(pa.array(texts, pa.string()))
     logits = np.log(np.clip(raw, 1e-9, 1 - 1e-9) / np.clip(1 - raw, 1e-9, 1))
     if y.min() == y.max():
         return model
-    target = np.log(CUT / (1 - CUT))
-    overall = _best_cut(logits, y)
-    langs_array, thresholds = np.array([x or "" for x in langs]), {}
-    for lang in sorted(set(langs_array.tolist())):
-        own = langs_array == lang
-        counts = own.sum()
-        cut = _best_cut(logits[own], y[own]) if 0 < y[own].sum() < counts else overall
-        cut = (counts * cut + 100 * overall) / (counts + 100)
-        thresholds[lang or None] = float(_sigmoid(np.array(cut - overall + target)))
-    return model._replace(intercept=model.intercept - overall + target, thresholds=thresholds)
+    shift = _logit(CUT) - _best_cut(logits, y, 1 - y)
+    return model._replace(intercept=model.intercept + shift, thresholds=_thresholds(langs, logits + shift, y, 1 - y))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         lang_column: str = "lang", rows: int = TRAINING_ROWS) -> Model:
     """Trains on up to ``rows`` labelled documents (``labels``: id, ``toxic`` 0 or 1), half of each class.
 
-    The sample is the labelled rows with the smallest hashed ids, so reruns agree. Only the sample
-    reaches the driver. Without both classes the model scores every text alike.
+    The sample is the labelled rows with the smallest hashed ids, so reruns agree. The languages' thresholds
+    come from all labelled documents that were not used to fit. Only the sample and counts of scores
+    reach the driver. Without both classes the model scores every text alike.
     """
     known = labels.filter("toxic in (0, 1)").select(F.col(id_column).alias("__id"), "toxic")
     seeded = F.xxhash64(F.lit("toxicity"), F.col("__id"))
@@ -227,7 +248,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     if len({r["toxic"] for r in found}) < 2:
         return Model(np.zeros(BUCKETS, np.int32), np.zeros((1, FILTERS * sum(WIDTHS)), np.float32),
                      *np.zeros((2, FILTERS * len(WIDTHS)), np.float32), -4.0, {})
-    return train([r["text"] for r in found], [r["toxic"] for r in found], [r["lang"] for r in found])
+    y = np.array([r["toxic"] for r in found])
+    model = train([r["text"] for r in found], y.tolist(), [r["lang"] for r in found])
+    fitted = docs.sparkSession.createDataFrame(
+        [(found[k]["__id"],) for k in _split(y, np.random.default_rng(SEED))[1]], known.select("__id").schema)
+    others = known.join(F.broadcast(fitted), "__id", "left_anti")
+    logit = -F.log(1 / F.greatest(F.least(score(text_column, model), F.lit(1 - 1e-9)), F.lit(1e-9)) - 1)
+    # All documents are scored before the join, so that it moves scores and not texts.
+    scored = docs.select(F.col(id_column).alias("__doc"), F.col(lang_column).alias("lang"),
+                         F.round(logit * LOGIT_STEPS).alias("step"))
+    counts = scored.join(others, F.col("__doc") == F.col("__id")).groupBy("lang", "step").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).collect()
+    steps, toxic, clean = (np.array([r[c] for r in counts], float) for c in ("step", "toxic", "clean"))
+    return model._replace(thresholds=_thresholds([r["lang"] for r in counts], steps / LOGIT_STEPS, toxic, clean))
 
 
 def score(text: Column | str, model: Model) -> Column:
