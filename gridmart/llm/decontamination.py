@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,7 @@ def _signs(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """Items by shingle, and by blocks of their fingerprints."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         self.ids, self.shingles = [], []
         for item, text in items:
             found = [w.hashes for w in tokens.words(pa.array([text], pa.string()), overlap=1 << 20)]
@@ -104,7 +104,7 @@ class BenchmarkIndex:
                     if scored and max(scored)[0] >= MIN_SIMILARITY:
                         yield k, low - max(scored)[1], max(scored)[0]
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float, int, int]]:
         """``(row, item id, similarity, first byte, end byte)`` of every item found in the texts."""
         maybe = np.zeros(1 << 20, bool)
         maybe[(self.known >> np.uint64(44)).astype(np.int64)] = True
@@ -122,6 +122,19 @@ class BenchmarkIndex:
                            int(chunk.ends[last]))
 
 
+def _indexes(benchmark: DataFrame, item_column: str, item_text_column: str) -> Iterator[BenchmarkIndex]:
+    """The items that can be found, in indexes of bounded size: one for each pass over the documents."""
+    items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
+    items = items.filter("text is not null").distinct()
+    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    # Items without an id are dealt out by their text.
+    dealt = F.pmod(F.xxhash64("item", F.when(F.col("item").isNull(), F.col("text"))), F.lit(passes))
+    for k in range(passes):
+        index = BenchmarkIndex([tuple(r) for r in items.filter(dealt == k).orderBy("item", "text").toLocalIterator()])
+        if index.ids:
+            yield index
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it.
@@ -129,21 +142,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     Columns: the document's id, ``item_id``, ``similarity`` (0.8 to 1) of the best window and its
     place in the UTF-8 text, ``start_byte`` to ``end_byte``. Whole texts are searched. NULL and
     empty texts, and items of under five words, match nothing. Repeated documents and items are reported
-    once per row pair of ids. The items are looked for in passes of bounded size.
+    once per row pair of ids, in which NULL counts as an id. The items are looked for in passes of bounded size.
     """
-    items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
-    items = items.filter("item is not null and text is not null").distinct()
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType),
                            T.StructField("item_id", T.LongType()), T.StructField("similarity", T.DoubleType()),
                            T.StructField("start_byte", T.LongType()), T.StructField("end_byte", T.LongType())])
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    out = None
-    for k in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item"), F.lit(passes)) == k).orderBy("item", "text")
-        index = BenchmarkIndex([tuple(r) for r in part.toLocalIterator()])
-        found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-            _searcher(index, schema), schema) if index.ids else docs.sparkSession.createDataFrame([], schema)
-        out = found if out is None else out.unionByName(found)
+    out = docs.sparkSession.createDataFrame([], schema)
+    for index in _indexes(benchmark, item_column, item_text_column):
+        out = out.unionByName(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
+            _searcher(index, schema), schema))
     best = F.max_by(F.struct("similarity", "start_byte", "end_byte"), F.struct("similarity", -F.col("start_byte")))
     return out.groupBy(id_column, "item_id").agg(best.alias("best")).select(id_column, "item_id", "best.*")
 
@@ -160,8 +167,21 @@ def _searcher(index: BenchmarkIndex, schema: T.StructType):
     return search
 
 
-def remove_leaked(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
-    """The documents in which no benchmark item is found; their columns stay as they are."""
-    leaked = leaked_items(docs, benchmark, id_column, text_column).select(F.col(id_column).alias("__leaked")).distinct()
-    return docs.join(leaked, docs[id_column].eqNullSafe(leaked["__leaked"]), "left_anti")
+def _holds_item(text: str, index: BenchmarkIndex) -> Column:
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        found[[row for row, *_ in index.search(texts)]] = True
+        return pa.array(found)
+
+    return holds(text)
+
+
+def remove_leaked(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents in which no benchmark item is found; their columns stay as they are.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for index in _indexes(benchmark, "item_id", "text"):
+        docs = docs.filter(~_holds_item(text_column, index))
+    return docs
