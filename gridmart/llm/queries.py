@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import runtime
-from gridmart.llm import (archives, decontamination, line_spread, mixing, repeats, simhash, toxicity,
+from gridmart.llm import (archives, decontamination, licenses, line_spread, mixing, repeats, simhash, toxicity,
                           url_templates, vector_search)
 from gridmart.operators import star
 
@@ -97,3 +97,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that stand earlier in the corpus."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses every document names, where the common ones stand, and how far they restrict its reuse."""
+    found = _table(spark, folder, "documents").select("doc_id", licenses.scan("text").alias("found")).select(
+        "doc_id", "found.*")
+    words, named = F.col("places.word"), F.col("places.label")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), F.col("restriction").alias("score"))
