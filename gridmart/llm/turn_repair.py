@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 KEEP, REROLE, DELETE, INSERT = 0, 2, 3, 2
 TRUNCATED = 1  # what an unfinished turn costs if it stays
-PIECE = 48
+PIECE = 12
 
 ROLES = {"u": "user", "a": "assistant"}
 # Which roles may follow the last one; "" is the beginning.
