@@ -94,6 +94,37 @@ def with_month(df: DataFrame, day_col: str) -> DataFrame:
     return df.withColumn(MONTH, F.trunc(F.col(day_col), "month"))
 
 
+# Changed months -------------------------------------------------------------------------
+
+def note_changes(rows: DataFrame, log: str) -> None:
+    """Append the months of ``rows`` to the log of changed months, under the next number."""
+    spark = rows.sparkSession
+    last = readers.read_table(spark, log).agg(F.max("change")).first()[0] if sinks.table_exists(spark, log) else None
+    sinks.append_rows(rows.select(MONTH).distinct().withColumn("change", F.lit((last or 0) + 1).cast("bigint")), log)
+
+
+def open_changes(spark: SparkSession, log: str, handled: str) -> tuple[list[dt.date], int | None]:
+    """The months noted in ``log`` since the last change in ``handled``, and the number of the latest."""
+    if not sinks.table_exists(spark, log):
+        return [], None
+    changes = readers.read_table(spark, log)
+    if sinks.table_exists(spark, handled):
+        changes = newer_than(changes, readers.read_table(spark, handled), "change")
+    found = changes.groupBy(MONTH).agg(F.max("change").alias("change")).collect()  # at most one row a month
+    return sorted(r[MONTH] for r in found), max((r["change"] for r in found), default=None)
+
+
+def close_changes(spark: SparkSession, handled: str, last: int | None) -> None:
+    """Note that all changes up to ``last`` were worked off."""
+    if last is not None:
+        sinks.append_rows(spark.createDataFrame([(last,)], "change bigint"), handled)
+
+
+def in_months(table: DataFrame, months: Sequence[dt.date] | None) -> DataFrame:
+    """Rows of a stored table in the given months, whose folders alone are read; None means all."""
+    return table if months is None else table.where(F.col(MONTH).isin(list(months)) if months else F.lit(False))
+
+
 # Live readings --------------------------------------------------------------------------
 
 def _reading_struct(df: DataFrame) -> Column:
@@ -160,14 +191,15 @@ def daily_from_readings(readings: DataFrame, status: str = schema.LIVE_STATUS) -
 
 
 class LiveStore:
-    """Folders of the live tables under one root: readings, daily totals and the log of
-    applied snapshots."""
+    """Folders of the live tables under one root: readings, daily totals, the log of applied snapshots and
+    that of months they changed."""
 
     def __init__(self, root: str):
         self.root = root
         self.readings = os.path.join(root, "live_readings")
         self.daily = os.path.join(root, "live_daily")
         self.applied = os.path.join(root, "applied_deliveries")
+        self.changes = os.path.join(root, "changed_months")
 
 
 def _deliveries(staged_live: DataFrame) -> DataFrame:
@@ -181,8 +213,8 @@ def _unapplied(spark: SparkSession, staged_live: DataFrame, store: LiveStore) ->
     """Rows of the snapshots that were not applied yet with exactly these rows."""
     if not sinks.table_exists(spark, store.applied):
         return staged_live
-    new = _deliveries(staged_live).join(spark.read.parquet(store.applied), ["snapshot_id", "rows", "checksum"],
-                                        "left_anti")
+    new = _deliveries(staged_live).join(readers.read_table(spark, store.applied),
+                                        ["snapshot_id", "rows", "checksum"], "left_anti")
     return staged_live.join(new.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
@@ -204,6 +236,7 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
         sinks.publish_table(incoming, store.readings, [MONTH])
         touched = incoming if empty else readers.read_table(spark, store.readings)
         sinks.publish_table(with_month(daily_from_readings(touched), "day"), store.daily, [MONTH])
+        note_changes(incoming, store.changes)
         sinks.publish_table(_deliveries(batch), store.applied)
         return True
     with runtime.scratch_dir(spark, "live_readings_merge") as staging:
@@ -213,7 +246,8 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
             sinks.overwrite_partitions(days, store.daily, [MONTH])
         else:
             sinks.publish_table(days, store.daily, [MONTH])
-    _deliveries(batch).write.mode("append").parquet(store.applied)
+    note_changes(with_month(batch, "ts"), store.changes)
+    sinks.append_rows(_deliveries(batch), store.applied)
     return True
 
 
@@ -222,11 +256,11 @@ def no_readings(spark: SparkSession) -> DataFrame:
     return latest_readings(cleaning.stage_live(spark.createDataFrame([], readers.live_schema())))
 
 
-def read_live_daily(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """Stored daily live totals; no rows before the first snapshot."""
+def read_live_daily(spark: SparkSession, store: LiveStore, months: Sequence[dt.date] | None = None) -> DataFrame:
+    """Stored daily live totals, of the given months if any are named; no rows before the first snapshot."""
     if not sinks.table_exists(spark, store.daily):
         return daily_from_readings(no_readings(spark))
-    return readers.read_table(spark, store.daily).select(*LIVE_DAILY_COLUMNS)
+    return in_months(readers.read_table(spark, store.daily), months).select(*LIVE_DAILY_COLUMNS)
 
 
 def read_latest_readings(spark: SparkSession, store: LiveStore, keep_new: bool = False) -> DataFrame:
@@ -288,8 +322,9 @@ def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_dai
     if full_refresh or not sinks.table_exists(spark, target):
         sinks.publish_table(best, target, [MONTH])
         return
+    best = runtime.cut_lineage(best)
     said = F.xxhash64(*[F.col(c) for c in CURRENT_FACT_COLUMNS if c != "updated_at"])
-    stored = readers.read_table(spark, target).select("date", said.alias("said"))
+    stored = sinks.in_touched_partitions(readers.read_table(spark, target), best, MONTH).select("date", said.alias("said"))
     changed = best.withColumn("said", said).join(stored, ["date", "said"], "left_anti").drop("said")
     order = [F.col("priority").desc(), F.col("updated_at").desc(), F.col("incoming").desc()]
 
@@ -300,6 +335,22 @@ def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_dai
     sinks.merge_into_partitions(spark, changed, target, MONTH, merge)
 
 
+def refresh_fact_from_live(spark: SparkSession, store: LiveStore, target: str) -> list[dt.date]:
+    """Bring the stored fact up to date with the live months changed since the last call; returns them.
+
+    Only those months of the live totals and of the fact are read: days that history has settled stand in
+    the fact itself and outrank live ones. The months are marked as done last, so a run cut short is repeated.
+    """
+    handled = f"{target.rstrip('/')}_handled"
+    months, last = open_changes(spark, store.changes, handled)
+    if months:
+        live = read_live_daily(spark, store, months)
+        no_history = live.limit(0).withColumn("nature", F.lit(None).cast("string"))
+        refresh_current_fact(spark, no_history, live, target)
+    close_changes(spark, handled, last)
+    return months
+
+
 def read_current_fact(spark: SparkSession, target: str) -> DataFrame:
     return readers.read_table(spark, target).select(*CURRENT_FACT_COLUMNS)
 

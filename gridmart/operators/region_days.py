@@ -2,13 +2,14 @@
 
 History readings, live snapshots and published revisions arrive in deliveries of any size and order.
 Each source is merged in a way that may be repeated: a stored reading counts as often as the delivery
-that held it most often, live readings keep their latest version, and revisions never change. What is
-known of a region-day is then ranked, and only months in which a day changed are rewritten. Logs of
-applied deliveries are written last, so an interrupted run is simply run again.
+that held it most often, live readings keep their latest version, and revisions never change. Months that a
+delivery touches are noted; what is known of their region-days is then ranked, and only months in which a
+day changed are rewritten. Logs are written last, so an interrupted run is simply run again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,9 @@ class RegionDayStore:
         self.dim_geography = os.path.join(root, "dim_geography")
         self.applied_history = os.path.join(root, "applied_history")
         self.applied_revisions = os.path.join(root, "applied_revisions")
+        self.changes = os.path.join(root, "changed_months")
+        self.handled = os.path.join(root, "handled_changes")
+        self.handled_live = os.path.join(root, "handled_live_changes")
 
 
 def _deliveries(rows: DataFrame) -> DataFrame:
@@ -55,12 +59,12 @@ def _unapplied(rows: DataFrame, log: str, full_refresh: bool) -> DataFrame:
     spark = rows.sparkSession
     if full_refresh or not sinks.table_exists(spark, log):
         return rows
-    new = _deliveries(rows).join(spark.read.parquet(log), [MONTH, "rows", "checksum"], "left_anti")
+    new = _deliveries(rows).join(readers.read_table(spark, log), [MONTH, "rows", "checksum"], "left_anti")
     return rows.join(new.select(MONTH), MONTH, "left_semi")
 
 
 def _log(rows: DataFrame, log: str, full_refresh: bool) -> None:
-    _deliveries(rows).write.mode("overwrite" if full_refresh else "append").parquet(log)
+    (sinks.publish_table if full_refresh else sinks.append_rows)(_deliveries(rows), log)
 
 
 def merge_copies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -98,6 +102,7 @@ def refresh_history(spark: SparkSession, staged: DataFrame, store: RegionDayStor
             else:  # the run that stored the first readings was interrupted
                 every = readers.read_table(spark, store.history)
                 sinks.publish_table(incremental.with_month(_history_days(every), "day"), store.history_daily, [MONTH])
+    incremental.note_changes(batch, store.changes)
     _log(batch, store.applied_history, full_refresh)
 
 
@@ -148,14 +153,14 @@ def extend_dimension(spark: SparkSession, keys: DataFrame, target: str, key: str
     keys = keys.select(key).distinct()
     if full_refresh or not sinks.table_exists(spark, target):
         sinks.publish_table(star.surrogate_key(keys, id_name, F.col(key)), target)
-        return spark.read.parquet(target)
-    stored = spark.read.parquet(target)
+        return readers.read_table(spark, target)
+    stored = readers.read_table(spark, target)
     new = runtime.cut_lineage(keys.join(stored, key, "left_anti"))
     if not new.isEmpty():
         last = stored.agg(F.coalesce(F.max(id_name), F.lit(0))).first()[0]
         numbered = star.surrogate_key(new, id_name, F.col(key)).withColumn(id_name, F.col(id_name) + last)
-        numbered.select(*stored.columns).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+        sinks.append_rows(numbered.select(*stored.columns), target)
+    return readers.read_table(spark, target)
 
 
 def update(spark: SparkSession, staged_history: DataFrame, staged_live: DataFrame, revisions: DataFrame,
@@ -169,28 +174,39 @@ def update(spark: SparkSession, staged_history: DataFrame, staged_live: DataFram
     incremental.refresh_live_daily(spark, staged_live, store.live, full_refresh)
     revisions = runtime.cut_lineage(
         _unapplied(incremental.with_month(revisions, "day"), store.applied_revisions, full_refresh))
-    history_daily = (readers.read_table(spark, store.history_daily)
+    if not revisions.isEmpty():
+        incremental.note_changes(revisions, store.changes)
+    months, last = incremental.open_changes(spark, store.changes, store.handled)
+    live_months, last_live = incremental.open_changes(spark, store.live.changes, store.handled_live)
+    months = sorted({*months, *live_months})
+    if months or full_refresh:
+        _refresh_months(spark, revisions, store, None if full_refresh else months, full_refresh)
+    _log(revisions, store.applied_revisions, full_refresh)
+    incremental.close_changes(spark, store.handled, last)
+    incremental.close_changes(spark, store.handled_live, last_live)
+
+
+def _refresh_months(spark: SparkSession, revisions: DataFrame, store: RegionDayStore, months: list[dt.date] | None,
+                    full_refresh: bool) -> None:
+    """Rank what is known of the region-days of some months and upsert the winners."""
+    history_daily = (incremental.in_months(readers.read_table(spark, store.history_daily), months)
                      if sinks.table_exists(spark, store.history_daily) else None)
-    versions = candidates(history_daily, incremental.read_live_daily(spark, store.live), revisions)
+    versions = candidates(history_daily, incremental.read_live_daily(spark, store.live, months), revisions)
     best = runtime.cut_lineage(with_energy(incremental.best_version(versions, KEYS, precedence())))
     for target, key, id_name in ((store.dim_time, "date", "time_id"),
                                  (store.dim_geography, "region_code", "geography_id")):
         dimension = extend_dimension(spark, best, target, key, id_name, full_refresh)
         best = best.join(star.broadcast_if_small(dimension, store=False), key)
-    _upsert(spark, incremental.with_month(best, "date"), store.fact, full_refresh)
-    _log(revisions, store.applied_revisions, full_refresh)
-
-
-def _upsert(spark: SparkSession, best: DataFrame, target: str, full_refresh: bool) -> None:
-    """Merge the best incoming version of each region-day with the stored one; equal ones rewrite nothing."""
-    if full_refresh or not sinks.table_exists(spark, target):
-        sinks.publish_table(best, target, [MONTH])
+    best = incremental.with_month(best, "date")
+    if full_refresh or not sinks.table_exists(spark, store.fact):
+        sinks.publish_table(best, store.fact, [MONTH])
         return
-    stored = sinks.append_new_columns(readers.read_table(spark, target), best.limit(0))
+    stored = incremental.in_months(readers.read_table(spark, store.fact), months)
+    stored = sinks.append_new_columns(stored, best.limit(0))
     both = sinks.append_new_columns(stored.withColumn("incoming", F.lit(0)), best.withColumn("incoming", F.lit(1)))
     winners = incremental.best_version(both, KEYS, [*precedence(), F.col("incoming").desc()])
     changed = winners.where("incoming = 1").select(*stored.columns).subtract(stored)
-    sinks.upsert(spark, changed, target, KEYS, MONTH)
+    sinks.upsert(spark, changed, store.fact, KEYS, MONTH)
 
 
 def read_region_days(spark: SparkSession, store: RegionDayStore) -> DataFrame:

@@ -95,7 +95,7 @@ def build_star(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
     staged = readers.read_table(spark, p["staged_history"]).drop(MONTH)
 
     sinks.publish_table(cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged)), p["region_peaks"])
-    peaks = star.broadcast_if_small(spark.read.parquet(p["region_peaks"]), store=False)
+    peaks = star.broadcast_if_small(readers.read_table(spark, p["region_peaks"]), store=False)
     readings = cleaning.clean_readings(staged, peaks=peaks)
     sinks.publish_table(incremental.with_month(readings, "ts"), p["readings"], [MONTH])
     readings = readers.read_table(spark, p["readings"]).drop(MONTH)
@@ -104,11 +104,11 @@ def build_star(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
     daily_rows = readers.read_table(spark, p["daily"]).drop(MONTH)
 
     sinks.publish_table(inputs.staged_weather(spark, data_dir), p["staged_weather"])
-    weather = spark.read.parquet(p["staged_weather"])
+    weather = readers.read_table(spark, p["staged_weather"])
     sinks.publish_table(star.build_dim_time(daily_rows), p["dim_time"])
     sinks.publish_table(star.build_dim_geography(daily_rows), p["dim_geography"])
     sinks.publish_table(star.build_dim_temperature(inputs.weather(spark, data_dir)), p["dim_temperature"])
-    dims = {k: star.broadcast_if_small(spark.read.parquet(p[k]), store=False)
+    dims = {k: star.broadcast_if_small(readers.read_table(spark, p[k]), store=False)
             for k in ("dim_time", "dim_geography", "dim_temperature")}
     fact = star.build_fact_daily(daily_rows, weather, dims["dim_time"], dims["dim_geography"], dims["dim_temperature"])
     sinks.publish_table(incremental.with_month(fact, "date"), p["fact_daily"], [MONTH])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart import schema
+from gridmart.sources import tables
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -97,5 +98,12 @@ def live_schema() -> T.StructType:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table the warehouse built earlier, with schema merging across its partitions."""
+    """A table the warehouse built earlier, with every column it ever gained.
+
+    The columns come from the note beside the table, so only files of the partitions asked for are opened;
+    a folder without a note is read by merging the schemas of all its files.
+    """
+    table = tables.find(spark, path)
+    if table:
+        return spark.read.schema(table.schema).parquet(table.folder)
     return spark.read.option("mergeSchema", "true").parquet(path)

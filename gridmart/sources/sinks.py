@@ -14,8 +14,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmart import runtime
+from gridmart.sources import readers, tables
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -36,7 +38,17 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                   sort_within: Sequence[str] | None = None) -> None:
-    """Replace a stored table in full."""
+    """Replace a stored table in full.
+
+    The rows are written beside the files in use, which readers see until the new ones are complete; a run
+    that is cut short leaves the old table. Files of earlier versions stay, listed by ``tables.find``, for
+    readers that still use them and for whoever keeps the storage to remove.
+    """
+    spark = df.sparkSession
+    old = tables.find(spark, path)
+    folder = tables.new_version(path) if old else path
+    # Spark returns partition columns last.
+    columns = T.StructType(sorted(df.schema, key=lambda f: f.name in (partition_by or ())))
     if partition_by:
         df = rebalanced(df, partition_by)
     if sort_within:
@@ -44,23 +56,28 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(folder)
+    tables.note(spark, path, tables.Table(folder, columns, (*old.earlier, old.folder) if old else ()))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for; the others stay as they are."""
+    folder = tables.with_new_columns(df.sparkSession, path, df)
     (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+       .partitionBy(*partition_by).parquet(folder))
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to a stored table without partitions, creating it if there is none."""
+    if tables.find(df.sparkSession, path) is None:
+        publish_table(df, path)
+    else:
+        df.write.mode("append").parquet(tables.with_new_columns(df.sparkSession, path, df))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a finished write left a table there; a partitioned table without rows has no files
-    and counts as missing."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return fs.exists(done) and len(fs.listStatus(hadoop_path)) > 1
+    """Whether a finished write left a table there."""
+    return tables.find(spark, path) is not None
 
 
 def in_touched_partitions(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
@@ -104,7 +121,7 @@ def merge_into_partitions(
         incoming = runtime.cut_lineage(incoming)
         if incoming.isEmpty():
             return
-        stored = in_touched_partitions(spark.read.option("mergeSchema", "true").parquet(target), incoming, partition_col)
+        stored = in_touched_partitions(readers.read_table(spark, target), incoming, partition_col)
     else:
         stored = incoming.limit(0)
     merged = rebalanced(merge(stored, incoming), [partition_col])
@@ -126,4 +143,4 @@ def store_failures(violations: DataFrame, target: str, check_col: str = "check_n
     """Store offending rows of data checks, one partition per check, and return the stored rows;
     clean tables leave an empty table."""
     publish_table(violations, target, [check_col])
-    return violations.sparkSession.read.schema(violations.schema).parquet(target)
+    return readers.read_table(violations.sparkSession, target)
