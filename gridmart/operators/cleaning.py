@@ -8,6 +8,8 @@ DataFrame-in, DataFrame-out transformations.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -108,6 +110,25 @@ def region_peaks_wide(readings: DataFrame, sources: Sequence[str] = schema.SOURC
     return readings.groupBy("region_code").agg(*[F.max(F.col(s)).alias(f"peak_{s}") for s in sources])
 
 
+def merge_peaks(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Peaks over the readings of both tables of peaks."""
+    peaks = [c for c in stored.columns if c != "region_code"]
+    return stored.unionByName(new).groupBy("region_code").agg(*[F.max(c).alias(c) for c in peaks])
+
+
+def surpassed_days(days: DataFrame, before: DataFrame, after: DataFrame,
+                   sources: Sequence[str] = schema.SOURCES) -> DataFrame:
+    """Daily rows whose load factors rest on a peak of ``before`` that ``after`` surpasses.
+
+    A factor of 0 stays 0 whatever the peak.
+    """
+    old = before.select("region_code", *[F.col(f"peak_{s}").alias(f"old_{s}") for s in sources])
+    risen = after.join(old, "region_code").select("region_code", *[
+        (F.col(f"peak_{s}") > F.col(f"old_{s}")).alias(f"risen_{s}") for s in sources])
+    changed = functools.reduce(operator.or_, [F.col(f"risen_{s}") & (F.col(f"load_factor_{s}") != 0) for s in sources])
+    return days.join(risen, "region_code").where(changed).select(*days.columns)
+
+
 def load_factor(readings: DataFrame, peaks: DataFrame, sources: Sequence[str] = schema.SOURCES) -> DataFrame:
     """Output as % of the region's all-time peak, rounded; 0 when the peak is 0.
 

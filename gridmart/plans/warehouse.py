@@ -53,32 +53,83 @@ def _month_bounds(first_month: str, last_month: str) -> tuple[dt.date, dt.date]:
     return dt.date(y1, m1, 1), end
 
 
+def _peaks_path(target: str) -> str:
+    return f"{target.rstrip('/')}_peaks"
+
+
+def _stale_path(target: str) -> str:
+    return f"{target.rstrip('/')}_stale_months"
+
+
 def build_daily_table(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Write the full daily table, partitioned by month."""
+    """Write the full daily table, partitioned by month, and the region peaks it rests on beside it."""
     staged = inputs.staged_history(spark, data_dir)
-    peaks = star.broadcast_if_small(cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged)))
+    sinks.publish_table(cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged)), _peaks_path(target))
+    peaks = star.broadcast_if_small(readers.read_table(spark, _peaks_path(target)), store=False)
     readings = cleaning.clean_readings(staged, peaks=peaks)
     sinks.publish_table(incremental.with_month(daily.build_daily(readings), "day"), target, [MONTH])
 
 
+def stale_months(spark: SparkSession, target: str) -> list[dt.date]:
+    """Months of the daily table whose load factors rest on a peak that was surpassed since."""
+    path = _stale_path(target)
+    return sorted(r[0] for r in readers.read_table(spark, path).collect()) if sinks.table_exists(spark, path) else []
+
+
+def _set_stale_months(spark: SparkSession, target: str, months: set[dt.date]) -> None:
+    if months != set(stale_months(spark, target)):
+        sinks.publish_table(spark.createDataFrame([(m,) for m in sorted(months)], f"{MONTH} date").coalesce(1),
+                            _stale_path(target))
+
+
 def backfill_daily(spark: SparkSession, data_dir: str, target: str, first_month: str, last_month: str) -> None:
     """Recompute the daily rows of the given months and replace only those partitions; stored
     months that no longer have any reading become empty.
 
-    Load factors still use each region's peak over all history: the peaks are one small
-    aggregate over every reading, while the readings rebuilt are pruned to the range.
+    Only readings of the range are read. Load factors need each region's peak over all history: it is
+    stored beside the table and merged with the peaks of the range. Where the range surpasses a stored
+    peak, older months keep their rows but are noted as stale (``stale_months``, ``backfill_stale``).
     """
     start, end = _month_bounds(first_month, last_month)
-    staged = inputs.staged_history(spark, data_dir)
-    peaks = star.broadcast_if_small(cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged)))
-    in_range = staged.where(X.period_range("ts", start, end))
-    rebuilt = daily.build_daily(cleaning.clean_readings(in_range, peaks=peaks))
-    rebuilt = runtime.cut_lineage(incremental.with_month(rebuilt, "day"))
-    stored = readers.read_table(spark, target).where((F.col(MONTH) >= F.lit(start)) & (F.col(MONTH) < F.lit(end)))
-    emptied = stored.select(MONTH).distinct().join(rebuilt.select(MONTH).distinct(), MONTH, "left_anti").collect()
+    _backfill(spark, data_dir, target, start, end, None)
+
+
+def backfill_stale(spark: SparkSession, data_dir: str, target: str) -> list[dt.date]:
+    """Recompute all stale months and return them."""
+    months = stale_months(spark, target)
+    if months:
+        _backfill(spark, data_dir, target, months[0], months[-1] + dt.timedelta(days=31), months)
+    return months
+
+
+def _backfill(spark: SparkSession, data_dir: str, target: str, start: dt.date, end: dt.date,
+              months: list[dt.date] | None) -> None:
+    """Recompute the months from ``start`` to before ``end``, or those of them that ``months`` names."""
+    staged = incremental.with_month(inputs.staged_history(spark, data_dir).where(X.period_range("ts", start, end)), "ts")
+    staged = incremental.in_months(staged, months).drop(MONTH)
+    stored_peaks = readers.read_table(spark, _peaks_path(target))
+    peaks = runtime.cut_lineage(cleaning.merge_peaks(
+        stored_peaks, cleaning.region_peaks_wide(cleaning.zero_filled_readings(staged))))
+    stored = readers.read_table(spark, target)
+    in_range = (F.col(MONTH) >= F.lit(start)) & (F.col(MONTH) < F.lit(end))
+    if months is not None:
+        in_range &= F.col(MONTH).isin(months)
+    surpassed = cleaning.surpassed_days(stored.where(~in_range), stored_peaks, peaks)
+    stale = {r[0] for r in surpassed.select(MONTH).distinct().collect()}  # at most one row a month
+
+    # Stale months are noted before the peaks that make them stale, so a run cut short is simply run again.
+    _set_stale_months(spark, target, stale | set(stale_months(spark, target)))
+    readings = cleaning.clean_readings(staged, peaks=star.broadcast_if_small(peaks, store=False))
+    rebuilt = runtime.cut_lineage(incremental.with_month(daily.build_daily(readings), "day"))
+    emptied = stored.where(in_range).select(MONTH).distinct().join(
+        rebuilt.select(MONTH).distinct(), MONTH, "left_anti").collect()
     sinks.overwrite_partitions(rebuilt, target, [MONTH])
     for row in emptied:  # at most one per month of the range
-        rebuilt.drop(MONTH).limit(0).write.mode("overwrite").parquet(os.path.join(target, f"{MONTH}={row[0]}"))
+        sinks.empty_partition(spark, target, MONTH, row[0])
+    if not peaks.exceptAll(stored_peaks).isEmpty():
+        sinks.publish_table(peaks, _peaks_path(target))
+    done = set(months) if months is not None else {m for m in stale_months(spark, target) if start <= m < end}
+    _set_stale_months(spark, target, set(stale_months(spark, target)) - done)
 
 
 def read_daily_range(spark: SparkSession, target: str, first_month: str, last_month: str) -> DataFrame:

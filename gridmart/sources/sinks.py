@@ -67,6 +67,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
        .partitionBy(*partition_by).parquet(folder))
 
 
+def empty_partition(spark: SparkSession, path: str, partition_col: str, value: object) -> None:
+    """Leave a partition of a stored table without rows."""
+    table = tables.find(spark, path)
+    columns = T.StructType([f for f in table.schema if f.name != partition_col])
+    folder = os.path.join(table.folder, f"{partition_col}={value}")
+    spark.createDataFrame([], columns).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Add rows to a stored table without partitions, creating it if there is none."""
     if tables.find(df.sparkSession, path) is None:
