@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart import schema
+from gridmart import runtime, schema
 from gridmart.functions import expressions as X
+from gridmart.operators import star
 
 
 def _unpivot_sources(wide: DataFrame, keys: Sequence[str], fields: Sequence[str],
@@ -208,6 +209,26 @@ def temperature_sensitivity(readings: DataFrame, weather: DataFrame, threshold:
     return fit.where((F.col("days") >= 2) & (F.col("vx") > 0)).select("region_code", "days", "slope", "intercept", "r2")
 
 
+def weather_corrected_consumption(readings: DataFrame, weather: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Daily consumption per region code as it would have been at the day's normal temperature.
+
+    Normal is the mean over all years of the region's temperature on the same month and day. The region's
+    slope (``temperature_sensitivity``) applies to degrees below ``threshold`` only; ``corrected`` is NULL
+    without a temperature, a normal one or a slope.
+    """
+    days = daily_region_consumption(readings).select("day", "region_code", "consumption")
+    temps = runtime.cut_lineage(weather.groupBy("day", "region_code").agg(F.avg("tmean").alias("tmean")).where(
+        "tmean is not null").withColumn("of_year", F.date_format("day", "MM-dd")))
+    normal = temps.groupBy("region_code", "of_year").agg(F.avg("tmean").alias("normal_tmean"))
+    slopes = star.broadcast_if_small(temperature_sensitivity(readings, weather, threshold).select("region_code", "slope"))
+    cold = lambda t: F.when(F.col(t).isNotNull(), F.least(F.col(t), F.lit(threshold)))
+    joined = days.withColumn("of_year", F.date_format("day", "MM-dd")).join(
+        temps.drop("of_year"), ["day", "region_code"], "left").join(normal, ["region_code", "of_year"], "left").join(
+        slopes, "region_code", "left")
+    corrected = F.col("consumption") - F.col("slope") * (cold("tmean") - cold("normal_tmean"))
+    return joined.select("day", "region_code", "consumption", "tmean", "normal_tmean", corrected.alias("corrected"))
+
+
 def daily_with_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Daily rows beside the same day's temperature rows; days without weather keep NULLs."""
     return daily.select("day", "region_code", "region", "nature", "consumption").join(

@@ -75,4 +75,8 @@ JOBS = {
     "forecast_consumption": jobs.run_forecast_consumption,
     "update_warehouse": jobs.run_update_warehouse,
     "publish_analyses": jobs.run_publish_analyses,
+    "publish_fact_changes": jobs.run_publish_fact_changes,
+    "daily_energy": jobs.run_daily_energy,
+    "weather_corrected_consumption": jobs.run_weather_corrected_consumption,
+    "watch_live_feed": jobs.run_watch_live_feed,
 }

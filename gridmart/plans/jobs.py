@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
-from gridmart.operators import (analyses, cleaning, cubes, daily, forecast, incremental, quality, region_days, repair,
-                                reports, runs, star)
+from gridmart.operators import (analyses, cleaning, cubes, daily, energy, fact_changes, forecast, incremental,
+                                quality, region_days, repair, reports, runs, star)
 from gridmart.plans import inputs, publishing, warehouse
 from gridmart.sources import readers, sinks
 from gridmart.streaming import live
@@ -302,6 +302,17 @@ def run_heating_degree_days_monthly(spark: SparkSession, data_dir: str) -> DataF
                                                inputs.staged_weather(spark, data_dir))
 
 
+def run_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy per region and day in MWh, from readings at any spacing."""
+    return energy.daily_energy(repair.repair_history(inputs.staged_history(spark, data_dir)))
+
+
+def run_weather_corrected_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption per region, corrected to normal temperatures."""
+    return reports.weather_corrected_consumption(inputs.consumed_readings(spark, data_dir),
+                                                 inputs.staged_weather(spark, data_dir))
+
+
 def run_daily_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily regional totals beside the day's temperatures."""
     return reports.daily_with_weather(_daily_consumption(spark, data_dir), inputs.staged_weather(spark, data_dir))
@@ -462,6 +473,14 @@ def run_update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_days.read_region_days(spark, store)
 
 
+def run_publish_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which region-days of the current fact each day's live snapshots and revisions changed, and how."""
+    store = fact_changes.ChangeStore(runtime.new_run_dir(spark, "publish_fact_changes"))
+    fact_changes.load_history(spark, inputs.staged_history(spark, data_dir), store)
+    fact_changes.publish_changes(spark, inputs.staged_live(spark, data_dir), inputs.revisions(spark, data_dir), store)
+    return fact_changes.read_changes(spark, store)
+
+
 def run_merge_live_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best version per region-day between live totals and published revisions."""
     live_daily = run_refresh_live_daily(spark, data_dir)
@@ -500,6 +519,16 @@ def run_stream_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*cleaning.STAGED_LIVE_COLUMNS)
 
 
+def run_watch_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the live readings past each region's usual consumption and flag the unusual ones."""
+    root = runtime.new_run_dir(spark, "watch_live_feed")
+    target, checkpoint = os.path.join(root, "watched"), os.path.join(root, "checkpoint")
+    norms = star.broadcast_if_small(live.usual_consumption(inputs.history(spark, data_dir)))
+    folder, pattern = live.live_feed(spark, data_dir)
+    live.watch_feed(spark, folder, norms, target, checkpoint, pattern).awaitTermination()
+    return spark.read.parquet(target)
+
+
 def run_stream_current_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the live daily table with per-batch upserts."""
     root = runtime.new_run_dir(spark, "stream_current_fact")

@@ -61,6 +61,31 @@ def stream_live_daily(spark: SparkSession, directory: str, store: incremental.Li
             .trigger(availableNow=True).start())
 
 
+def usual_consumption(history: DataFrame) -> DataFrame:
+    """Mean and sample deviation of consumption above 0 per region code, month and hour of day, over all years."""
+    return history.where("consumption > 0").groupBy(
+        "region_code", F.month("ts").alias("month"), F.hour("ts").alias("hour")).agg(
+        F.avg("consumption").alias("expected"), F.stddev_samp("consumption").alias("spread"))
+
+
+def watch_feed(spark: SparkSession, directory: str, norms: DataFrame, target: str, checkpoint: str,
+               file_glob: str = "*.parquet", deviations: float = 3.0,
+               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append every arriving reading to ``target``, beside what is usual for its region, month and hour.
+
+    ``unusual`` marks readings more than ``deviations`` standard deviations off; it is NULL where the norm rests on
+    fewer than two readings. Readings without a time, region or consumption are left out.
+    """
+    readings = live_stream(spark, directory, file_glob, max_files_per_trigger).select(
+        "snapshot_id", "published_at", "region_code", "ts", "consumption").dropna(
+        subset=["region_code", "ts", "consumption"]).withColumns({"month": F.month("ts"), "hour": F.hour("ts")})
+    compared = readings.join(norms, ["region_code", "month", "hour"], "left").select(
+        "snapshot_id", "published_at", "region_code", "ts", "consumption", "expected",
+        (F.abs(F.col("consumption") - F.col("expected")) > deviations * F.col("spread")).alias("unusual"))
+    return (compared.writeStream.format("parquet").outputMode("append").option("path", target)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def latest_in_stream(staged_stream: DataFrame, lateness: str = "2 days") -> DataFrame:
     """The latest version of each reading as a streaming aggregate, keyed by region and reading time.
 
