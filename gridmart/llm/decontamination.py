@@ -43,6 +43,12 @@ def _signs(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (bits * 2.0 - 1.0) * weights[:, None]
 
 
+def _window_starts(places: np.ndarray, size: int, total: int) -> np.ndarray:
+    """Where windows of ``size`` shingles begin that hold one of the ``places`` (in order)."""
+    runs = np.split(places, np.flatnonzero(np.diff(places) >= size) + 1)
+    return np.concatenate([np.arange(max(0, r[0] - size + 1), min(r[-1], total - size) + 1) for r in runs])
+
+
 class BenchmarkIndex:
     """Items by shingle, and by blocks of their fingerprints."""
 
@@ -90,19 +96,19 @@ class BenchmarkIndex:
             low, high = max(0, int(near[0]) - longest), min(len(found), int(near[-1]) + longest + 1)
             part = found[low:high]
             sums = np.concatenate([np.zeros((1, 64)), np.cumsum(_signs(part, self.weigh(part)), axis=0)])
-            shared = Counter(k for s in part[near - low].tolist() for k in self.owners[s])
-            for length in {int(self.lengths[k]) for k in shared}:
-                size = min(length, len(part))
-                prints = np.packbits(sums[size:] - sums[:len(sums) - size] > 0, axis=1)
-                close = np.zeros((len(prints), len(self.ids)), bool)
-                for b in range(BLOCKS):
-                    close |= self.near[b][prints[:, b]]
-                for k in (k for k in shared if self.lengths[k] == length):
-                    at = np.flatnonzero(close[:, k])
-                    at = at[_BYTE_BITS[prints[at] ^ self.prints[k]].sum(axis=1) <= MAX_DISTANCE]
-                    scored = [(self.similarity(part[a:a + size], k), -a) for a in at.tolist()]
-                    if scored and max(scored)[0] >= MIN_SIMILARITY:
-                        yield k, low - max(scored)[1], max(scored)[0]
+            shared = defaultdict(list)
+            for place, s in zip((near - low).tolist(), part[near - low].tolist()):
+                for k in self.owners[s]:
+                    shared[k].append(place)
+            for k, places in shared.items():
+                size = min(int(self.lengths[k]), len(part))
+                at = _window_starts(np.array(places), size, len(part))
+                prints = np.packbits(sums[at + size] - sums[at] > 0, axis=1)
+                close = np.any([self.near[b][prints[:, b], k] for b in range(BLOCKS)], axis=0)
+                at = at[close & (_BYTE_BITS[prints ^ self.prints[k]].sum(axis=1) <= MAX_DISTANCE)]
+                scored = [(self.similarity(part[a:a + size], k), -a) for a in at.tolist()]
+                if scored and max(scored)[0] >= MIN_SIMILARITY:
+                    yield k, low - max(scored)[1], max(scored)[0]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float, int, int]]:
         """``(row, item id, similarity, first byte, end byte)`` of every item found in the texts."""

@@ -45,8 +45,8 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     margin = min_sites * SURE_ERRORS * 1.04 / 2 ** (SKETCH_LOG2_BUCKETS / 2)
     sketched = runtime.cut_lineage(sketched.filter(F.col("sites") >= min_sites - margin - 1))
     unsure = F.abs(F.col("sites") - min_sites) <= margin + 1
-    exact = (lines.select("h1", "h2", "site").distinct()
-             .join(sketched.filter(unsure).select("h1", "h2", "first_id"), ["h1", "h2"])
+    exact = (lines.select("h1", "h2", "site")
+             .join(sketched.filter(unsure).select("h1", "h2", "first_id"), ["h1", "h2"]).distinct()
              .groupBy("h1", "h2").agg(F.count("site").alias("sites"), F.min("first_id").alias("first_id"))
              .filter(F.col("sites") >= min_sites))
     return sketched.filter(~unsure).unionByName(exact).select("h1", "h2", "first_id")
@@ -59,19 +59,28 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_column: s
     The document with the smallest id keeps its copies of such a line, so no text leaves the corpus
     altogether. Lines compare without outer white space. Blank lines stay, a NULL site counts as no
     site, NULL texts stay NULL. Repeated rows are treated alike; other columns pass through. Adds
-    ``n_lines`` (all lines of the text; 0 for NULL) and ``n_removed``.
+    ``n_lines`` (all lines of the text; 0 for NULL) and ``n_removed``, in place of columns of that name.
     """
+    docs = docs.drop(*{"n_lines", "n_removed"} - {id_column, text_column, site_column})
     lines = line_positions(docs, id_column, text_column, site_column)
     common = runtime.cut_lineage(widespread_lines(lines, min_sites))
+    # Lines to remove are bits, 64 to a word: looking one up takes the same time however long the text is.
     doomed = (lines.join(common, ["h1", "h2"])
               .filter(~F.col("id").eqNullSafe(F.col("first_id")))
-              .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"))
-              .agg(F.collect_set("position").alias("__doomed")))
-    text, gone = F.col(text_column), F.coalesce(F.col("__doomed"), F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(_lines(text), lambda line, i: ~F.array_contains(gone, i)), "\n")
+              .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"),
+                       F.expr("position div 64").alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(position % 64 as int))")).alias("bits"))
+              .groupBy("__id", "__text_hash")
+              .agg(F.collect_list(F.struct("word", "bits")).alias("found"), F.sum(F.bit_count("bits")).alias("__gone")))
+    bits = F.transform(F.sequence(F.lit(0).cast("bigint"), F.array_max("found.word")), lambda w: F.coalesce(
+        F.get(F.filter("found", lambda f: f["word"] == w), F.lit(0))["bits"], F.lit(0)))
+    doomed = runtime.cut_lineage(doomed.select("__id", "__text_hash", "__gone", bits.alias("__doomed")))
+    text, gone = F.col(text_column), F.coalesce("__gone", F.lit(0))
+    word = lambda i: F.coalesce(F.get("__doomed", F.floor(i / 64).cast("int")), F.lit(0).cast("bigint"))
+    kept = F.array_join(F.filter(_lines(text), lambda line, i: F.getbit(word(i), i % 64) == 0), "\n")
     same = docs[id_column].eqNullSafe(doomed["__id"]) & (F.xxhash64(docs[text_column]) == doomed["__text_hash"])
     return docs.join(doomed, same, "left").select(
-        *[F.when(F.size(gone) > 0, kept).otherwise(text).alias(c) if c == text_column else F.col(f"`{c}`")
+        *[F.when(gone > 0, kept).otherwise(text).alias(c) if c == text_column else F.col(f"`{c}`")
           for c in docs.columns],
         F.when(text.isNull(), 0).otherwise(F.size(_lines(text))).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_removed"))
+        gone.cast("long").alias("n_removed"))

@@ -78,8 +78,10 @@ def mix(docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs: fl
 
     ``weights`` has a row ``(source, weight)`` per source, NULL included; sources it lacks get no share.
     ``budget_share`` is the mix's size as a share of all words. The same rows and seed give the same
-    mix. Empty texts have size 0; repeated rows are taken alike; an empty table gives no rows.
+    mix. Empty texts have size 0; repeated rows are taken alike; an empty table gives no rows. Other columns
+    pass through; those named like the four new ones give way to them.
     """
+    docs = docs.drop(*{"size", "source_size", "target", "repeats"} - {source_column, text_column, id_column})
     sized = docs.withColumn("size", word_count(F.col(text_column)))
     seeded = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.col("size")), F.lit(SLOTS))
     sized = sized.withColumns({"__slot": seeded.cast("int"), "__class": F.length(F.bin("size")),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime
 from gridmart.llm import tokens
+from gridmart.operators import star
 
 LENGTH = 100
 GRAM = 32
@@ -253,7 +254,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowded: int = CROW
     filed = texts.join(copies.select("id"), "id", "left_anti").mapInArrow(
         _file_stretches(length), "id long, start long, strings long, anchor long, whole long")
     filed = runtime.cut_lineage(filed)
-    again = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    # Both sides of the join are stored, so that Spark can split an anchor that very many strings share.
+    again = runtime.cut_lineage(filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"))
     again = runtime.cut_lineage(filed.join(again, "anchor"))
     end = F.col("start") + F.col("strings") + length - 1
     firsts = again.groupBy("anchor", "whole", "strings").agg(F.min(F.struct("id", "start")).alias("first"))
@@ -300,10 +302,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowded: int = CROWDED
 
     Every byte goes that is covered by a string of ``length`` bytes which also starts earlier, in a
     document with a smaller id or further up in the same one. Strings are judged on the input and never
-    cross documents. ``n_spans`` counts the maximal removed runs. NULL texts count as empty; rows
-    repeated under one id count as one document and are treated alike; other columns are ignored.
+    cross documents. ``n_spans`` counts the maximal removed runs. NULL texts count as empty. Equal rows
+    count as one document and are treated alike. Different texts under one id are documents in order of their
+    text; those without an id come last. Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    if not docs.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 or id is null").isEmpty():
+        numbered = star.surrogate_key(docs.distinct(), "number", F.col("id").asc_nulls_last(), F.col("text"))
+        numbered = runtime.cut_lineage(numbered)
+        found = remove_repeats(numbered.select("number", "text"), length, crowded, "number", "text")
+        found = numbered.withColumnRenamed("id", "own_id").join(found, "number").drop("number")
+        same = docs["id"].eqNullSafe(found["own_id"]) & (docs["text"] == found["text"])
+        return docs.join(found, same).select(F.col("id").alias(id_column), "kept", "n_bytes", "n_removed", "n_spans")
     passages = repeated_passages(docs, length, crowded).groupBy("id").agg(
         F.collect_list(F.struct("start", "end")).alias("passages"))
     found = docs.join(passages, "id", "left").withColumn(

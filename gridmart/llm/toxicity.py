@@ -238,12 +238,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     come from all labelled documents that were not used to fit. Only the sample and counts of scores
     reach the driver. Without both classes the model scores every text alike.
     """
+    docs = docs.select(F.col(id_column).alias("__doc"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     known = labels.filter("toxic in (0, 1)").select(F.col(id_column).alias("__id"), "toxic")
     seeded = F.xxhash64(F.lit("toxicity"), F.col("__id"))
     picked = [known.filter(F.col("toxic") == k).orderBy(seeded, "__id").limit(rows // 2) for k in (0, 1)]
     picked = picked[0].unionByName(picked[1])
-    sample = docs.join(F.broadcast(picked), docs[id_column] == picked["__id"]).select(
-        F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.col("toxic").cast("int"), "__id")
+    sample = docs.join(F.broadcast(picked), F.col("__doc") == F.col("__id")).select(
+        "text", "lang", F.col("toxic").cast("int"), "__id")
     found = sorted(sample.collect(), key=lambda r: r["__id"])
     if len({r["toxic"] for r in found}) < 2:
         return Model(np.zeros(BUCKETS, np.int32), np.zeros((1, FILTERS * sum(WIDTHS)), np.float32),
@@ -253,10 +254,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     fitted = docs.sparkSession.createDataFrame(
         [(found[k]["__id"],) for k in _split(y, np.random.default_rng(SEED))[1]], known.select("__id").schema)
     others = known.join(F.broadcast(fitted), "__id", "left_anti")
-    logit = -F.log(1 / F.greatest(F.least(score(text_column, model), F.lit(1 - 1e-9)), F.lit(1e-9)) - 1)
+    logit = -F.log(1 / F.greatest(F.least(score("text", model), F.lit(1 - 1e-9)), F.lit(1e-9)) - 1)
     # All documents are scored before the join, so that it moves scores and not texts.
-    scored = docs.select(F.col(id_column).alias("__doc"), F.col(lang_column).alias("lang"),
-                         F.round(logit * LOGIT_STEPS).alias("step"))
+    scored = docs.select("__doc", "lang", F.round(logit * LOGIT_STEPS).alias("step"))
     counts = scored.join(others, F.col("__doc") == F.col("__id")).groupBy("lang", "step").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).collect()
     steps, toxic, clean = (np.array([r[c] for r in counts], float) for c in ("step", "toxic", "clean"))

@@ -49,6 +49,18 @@ def test_same_as_searching_every_string(spark, monkeypatch, seed, crowded):
     assert found == by_search(rows, repeats.LENGTH)
 
 
+def test_repeated_rows_and_missing_ids_lose_nothing_unique(spark):
+    rows = made_up_texts(7)[:40]
+    late = sorted({t or "" for _, t in rows[30:]})  # these come without an id: last, in order of their text
+    rows = rows[:30]
+    want = by_search([*rows, *((1000 + i, t) for i, t in enumerate(late))], repeats.LENGTH)
+    given = [*rows, *rows[:20], *((None, t) for t in late), (None, late[-1])]
+    found = repeats.remove_repeats(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    digest = lambda r: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+    assert len(found) == len(given)
+    assert {(r.doc_id, digest(r)) for r in found} == {(None if d >= 1000 else d, v) for d, v in want.items()}
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
