@@ -18,11 +18,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.remove_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
+def _with_others_packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as id, text and source, the other columns in ``row``, where no operator's column can clash with them."""
+    return docs.select("doc_id", "text", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without lines that stand on many sources; a shortened text gets its new ``n_chars``."""
-    cleaned = line_spread.remove_boilerplate(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", length).select(*docs.columns)
+    cleaned = line_spread.remove_boilerplate(_with_others_packed(docs))
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": length.alias("n_chars")}
+    return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, each with ``repeats``: how often it takes them."""
-    mixed = mixing.mix(docs, queries.dealt_weights(docs), queries.MIX_SHARE)
-    return mixed.filter("repeats > 0").select(*docs.columns, "repeats")
+    mixed = mixing.mix(_with_others_packed(docs), queries.dealt_weights(docs), queries.MIX_SHARE).filter("repeats > 0")
+    kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "repeats"]
+    return mixed.select(*kept, "repeats")
 
 
 STAGES = [
