@@ -74,7 +74,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, id_column: s
               .agg(F.collect_list(F.struct("word", "bits")).alias("found"), F.sum(F.bit_count("bits")).alias("__gone")))
     bits = F.transform(F.sequence(F.lit(0).cast("bigint"), F.array_max("found.word")), lambda w: F.coalesce(
         F.get(F.filter("found", lambda f: f["word"] == w), F.lit(0))["bits"], F.lit(0)))
-    doomed = runtime.cut_lineage(doomed.select("__id", "__text_hash", "__gone", bits.alias("__doomed")))
+    doomed = doomed.select("__id", "__text_hash", "__gone", bits.alias("__doomed"))
     text, gone = F.col(text_column), F.coalesce("__gone", F.lit(0))
     word = lambda i: F.coalesce(F.get("__doomed", F.floor(i / 64).cast("int")), F.lit(0).cast("bigint"))
     kept = F.array_join(F.filter(_lines(text), lambda line, i: F.getbit(word(i), i % 64) == 0), "\n")
