@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 from gridmart.operators import cleaning, incremental, quality
-from gridmart.sources import readers, sinks
+from gridmart.sources import readers, sinks, tables
 
 # Measures summed per day, in live-feed order.
 DAY_TOTAL_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
@@ -28,10 +29,10 @@ DAY_TOTALS_COLUMNS = ("region_code", "day", "readings", *DAY_TOTAL_MEASURES, "up
 
 
 def live_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, columns: T.StructType | None = None) -> DataFrame:
     """The live feed as a stream of files in ``directory`` matching ``file_glob``, read with
-    the declared feed schema (streams cannot infer one)."""
-    reader = spark.readStream.schema(readers.live_schema()).option("pathGlobFilter", file_glob)
+    the declared feed schema (streams cannot infer one) or the given ``columns``."""
+    reader = spark.readStream.schema(columns or readers.live_schema()).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(directory)
@@ -47,6 +48,32 @@ def ingest_live(spark: SparkSession, directory: str, target: str, checkpoint: st
             .trigger(availableNow=True).start())
 
 
+def feed_columns(spark: SparkSession, directory: str, file_glob: str = "*.parquet") -> T.StructType:
+    """The declared columns of the feed and all others that its present files have."""
+    declared = readers.live_schema()
+    found = spark.read.option("mergeSchema", "true").option("pathGlobFilter", file_glob).parquet(directory).schema
+    return T.StructType([*declared, *[f for f in found if f.name not in declared.names]])
+
+
+def ingest_evolving_feed(spark: SparkSession, directory: str, target: str, checkpoint: str,
+                         file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """``ingest_live`` for a feed that gains columns: the stored table gains them too, NULL on older rows.
+
+    Columns are looked up when the stream starts, so one that appears while it runs is stored from the next start
+    on; start it again for each delivery. A column that later files lack stays in the table. Read the table with
+    ``readers.read_table``.
+    """
+    columns = feed_columns(spark, directory, file_glob)
+    staged = cleaning.stage_live(live_stream(spark, directory, file_glob, max_files_per_trigger, columns), keep_new=True)
+    if tables.find(spark, target):
+        tables.with_new_columns(spark, target, staged)
+    else:
+        tables.note(spark, target, tables.Table(target, staged.schema))
+    return (staged.writeStream.format("parquet").outputMode("append")
+            .option("path", target).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def stream_live_daily(spark: SparkSession, directory: str, store: incremental.LiveStore, checkpoint: str,
                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the live daily table current from the feed, one keyed upsert per micro-batch.
