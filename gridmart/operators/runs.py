@@ -54,11 +54,12 @@ def _chunked(readings: DataFrame, chunk: str) -> DataFrame:
     )
 
 
-def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK, min_length: int = 1) -> DataFrame:
-    """Rising stretches within each chunk, with the flags needed to stitch chunk borders.
+def summarize_chunks(readings: DataFrame, chunk: str = DEFAULT_CHUNK, min_length: int = 1) -> DataFrame:
+    """Rising stretches within each chunk, and each chunk's size, first and last reading.
 
     ``readings`` needs ``region``, ``ts`` and ``consumption`` (no NULL consumption). Stretches shorter
-    than ``min_length`` are left out unless they touch a chunk border and may go on beyond it.
+    than ``min_length`` are left out unless they touch a chunk border and may go on beyond it. A chunk's
+    summary depends on its own readings alone, so it can be stored (``run_summaries``).
     """
     rows = _chunked(readings, chunk)
     w = Window.partitionBy("region", "chunk").orderBy("ts", "v", "tie")
@@ -85,8 +86,15 @@ def rising_segments(readings: DataFrame, chunk: str = DEFAULT_CHUNK, min_length:
         F.max("cnt").alias("cnt"),
     )
     at_border = F.col("first_ts").isNotNull() | F.col("last_v").isNotNull()
-    groups = runtime.cut_lineage(groups.where(at_border | (F.col("length") >= min_length)))
+    return groups.where(at_border | (F.col("length") >= min_length))
 
+
+def join_chunks(groups: DataFrame) -> DataFrame:
+    """The stretches of ``summarize_chunks`` with the flags needed to stitch them across chunk borders.
+
+    ``groups`` is read several times, so it should be stored.
+    """
+    at_border = F.col("first_ts").isNotNull() | F.col("last_v").isNotNull()
     chunks = groups.where(at_border).groupBy("region", "chunk").agg(
         F.max("first_ts").alias("first_ts"), F.max("first_v").alias("first_v"), F.max("last_v").alias("last_v"),
         F.max("cnt").alias("cnt"),
@@ -149,7 +157,12 @@ def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_C
     The chunk groups are stored once (they feed the segments, the chunk borders and both
     stitching branches), so the chunk window runs a single time.
     """
-    segments = rising_segments(readings, chunk, min_length)
+    return whole_runs(runtime.cut_lineage(summarize_chunks(readings, chunk, min_length)), min_length)
+
+
+def whole_runs(groups: DataFrame, min_length: int = 2) -> DataFrame:
+    """Every run of at least ``min_length`` readings from stored chunk summaries."""
+    segments = join_chunks(groups)
     runs = analyses.filter_groups(stitch_runs(segments), F.col("length") >= min_length)
     return runs.select(
         "region", "start", "finish",
@@ -169,16 +182,16 @@ def ordered_values(df: DataFrame, keys: list[str], value: str, order: str) -> Da
 
 
 def longest_rising_runs(readings: DataFrame, k: int = 3, chunk: str = DEFAULT_CHUNK,
-                        with_ties: bool = False) -> DataFrame:
+                        with_ties: bool = False, found: DataFrame | None = None) -> DataFrame:
     """The ``k`` longest runs (then longest duration, earliest start, label), ranked, with
     their values listed in order.
 
     ``with_ties`` also keeps every run as long and as lasting as the k-th one (they share
     its rank). Values are collected only for the winners: their readings are found by a
     join of the winning runs on region and time span, a broadcast join unless very many tie.
-    Without any run the result is empty.
+    Without any run the result is empty. Pass runs ``found`` before to read no other readings than the winners'.
     """
-    runs = rising_runs(readings, 2, chunk)
+    runs = rising_runs(readings, 2, chunk) if found is None else found
     order = [
         F.col("length").desc(), F.col("duration").desc(), F.col("start").asc(), F.col("region").asc_nulls_last(),
     ]

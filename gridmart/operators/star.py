@@ -169,3 +169,17 @@ def star_join(fact: DataFrame, dim_time: DataFrame, dim_geography: DataFrame,
     g = dim_geography.select("geography_id", "zone", "country")
     b = dim_temperature.select("temperature_id", "band")
     return fact.join(t, "time_id", "inner").join(g, "geography_id", "inner").join(b, "temperature_id", "left")
+
+
+def flat_star(fact: DataFrame, dim_time: DataFrame, dim_geography: DataFrame, dim_temperature: DataFrame) -> DataFrame:
+    """The star schema as one wide table: every fact row once, with its dimensions' attributes instead of ids.
+
+    Region code and label are those of the geography dimension; facts without weather have no degree and band.
+    """
+    figures = fact.select("time_id", "geography_id", "temperature_id", "date", "consumption_gwh", "production_gwh",
+                          "renewable_gwh", "coverage", "tmean")
+    wide = (figures.join(dim_time.drop("date"), "time_id").join(dim_geography, "geography_id")
+            .join(dim_temperature, "temperature_id", "left"))
+    return wide.select(
+        "date", "year", "month", "month_name", "season", "weekday_name", "is_weekend", "country", "zone", "region_code",
+        "region", "degree", "band", "tmean", "consumption_gwh", "production_gwh", "renewable_gwh", "coverage")

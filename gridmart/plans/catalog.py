@@ -23,12 +23,14 @@ JOBS = {
     "build_dim_temperature": jobs.run_build_dim_temperature,
     "build_fact_daily": jobs.run_build_fact_daily,
     "star_cuboid": jobs.run_star_cuboid,
+    "publish_views": jobs.run_publish_views,
     "consumption_by_band_season": jobs.run_consumption_by_band_season,
     "weekday_consumption_profile": jobs.run_weekday_consumption_profile,
     "consumption_rollup": jobs.run_consumption_rollup,
     "consumption_grouping_sets": jobs.run_consumption_grouping_sets,
     "consumption_cube": jobs.run_consumption_cube,
     "rising_runs": jobs.run_rising_runs,
+    "update_rising_runs": jobs.run_update_rising_runs,
     "longest_rising_runs": jobs.run_longest_rising_runs,
     "region_peaks": jobs.run_region_peaks,
     "daily_reading_counts": jobs.run_daily_reading_counts,

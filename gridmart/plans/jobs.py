@@ -7,6 +7,7 @@ shared storage folder (see ``gridmart.runtime``) and return the stored table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
 from gridmart.operators import (analyses, cleaning, cubes, daily, energy, fact_changes, forecast, incremental,
-                                quality, region_days, repair, reports, runs, star)
-from gridmart.plans import inputs, publishing, warehouse
+                                quality, region_days, repair, reports, run_summaries, runs, star)
+from gridmart.plans import inputs, publishing, views, warehouse
 from gridmart.sources import readers, sinks
 from gridmart.streaming import live
 
@@ -186,6 +187,15 @@ def run_build_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, star_tables(spark, data_dir)["fact_daily"], "fact_daily")
 
 
+def run_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer staged data, cleaned readings and the flat star schema as named SQL views; returns ``star_view``."""
+    views.publish_input_views(spark, data_dir)
+    t = star_tables(spark, data_dir)
+    flat = star.flat_star(t["fact_daily"], t["dim_time"], t["dim_geography"], t["dim_temperature"])
+    sinks.publish_view(flat, "star_view")
+    return spark.table("star_view")
+
+
 def run_star_cuboid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and coverage by month, zone and band at eight grouping levels."""
     return cubes.star_cuboid(_star(spark, data_dir))
@@ -223,6 +233,16 @@ def run_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.rising_runs(inputs.consumed_readings(spark, data_dir))
 
 
+def run_update_rising_runs(spark: SparkSession, data_dir: str, delivered: str = "2024-12-01") -> DataFrame:
+    """Every rising run, from stored day summaries: those of the history before the day ``delivered``, to which
+    the later days are added as a delivery of their own."""
+    target = os.path.join(runtime.new_run_dir(spark, "update_rising_runs"), "run_summaries")
+    readings, day = inputs.consumed_readings(spark, data_dir), dt.date.fromisoformat(delivered)
+    run_summaries.refresh(spark, readings, target, end=day)
+    run_summaries.refresh(spark, readings, target, start=day)
+    return run_summaries.read_runs(spark, target)
+
+
 def run_longest_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three longest runs of strictly rising consumption, with their values."""
     return runs.longest_rising_runs(inputs.consumed_readings(spark, data_dir), k=3)

@@ -20,7 +20,7 @@ def write_history(spark, folder, rows):
 
 
 def load_factors(spark, target):
-    rows = readers.read_table(spark, target).select("day", "region_code", "load_factor_solar").collect()
+    rows = readers.read_table(spark, target).select("day", "region_code", "load_factor_solar").orderBy("day").collect()
     return {(r.day.month, r.region_code): r.load_factor_solar for r in rows}
 
 
