@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 from gridmart.operators import analyses, cleaning
-from gridmart.sources import readers, sinks
+from gridmart.sources import deliveries, readers, sinks
 
 LIVE_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
 
@@ -202,22 +202,6 @@ class LiveStore:
         self.changes = os.path.join(root, "changed_months")
 
 
-def _deliveries(staged_live: DataFrame) -> DataFrame:
-    """Per snapshot its number of rows and a checksum of them: what one delivery held of it."""
-    row = F.xxhash64(*sorted(staged_live.columns))
-    return staged_live.groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("checksum"))
-
-
-def _unapplied(spark: SparkSession, staged_live: DataFrame, store: LiveStore) -> DataFrame:
-    """Rows of the snapshots that were not applied yet with exactly these rows."""
-    if not sinks.table_exists(spark, store.applied):
-        return staged_live
-    new = _deliveries(staged_live).join(readers.read_table(spark, store.applied),
-                                        ["snapshot_id", "rows", "checksum"], "left_anti")
-    return staged_live.join(new.select("snapshot_id"), "snapshot_id", "left_semi")
-
-
 def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveStore,
                        full_refresh: bool = False) -> bool:
     """Apply live snapshots: upsert their readings, then recompute the daily totals of the
@@ -227,7 +211,7 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
     skipped by the log, which is written last: after a crash they are applied again, which
     changes nothing. ``full_refresh`` rebuilds every table from the given snapshots alone.
     """
-    batch = runtime.cut_lineage(staged_live if full_refresh else _unapplied(spark, staged_live, store))
+    batch = runtime.cut_lineage(staged_live if full_refresh else deliveries.unapplied(staged_live, store.applied, "snapshot_id"))
     empty = batch.isEmpty()
     if empty and not full_refresh:
         return False
@@ -237,7 +221,7 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
         touched = incoming if empty else readers.read_table(spark, store.readings)
         sinks.publish_table(with_month(daily_from_readings(touched), "day"), store.daily, [MONTH])
         note_changes(incoming, store.changes)
-        sinks.publish_table(_deliveries(batch), store.applied)
+        deliveries.note(batch, store.applied, "snapshot_id", replace=True)
         return True
     with runtime.scratch_dir(spark, "live_readings_merge") as staging:
         sinks.merge_into_partitions(spark, incoming, store.readings, MONTH, merge_readings, staging=staging)
@@ -247,10 +231,23 @@ def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveS
         else:
             sinks.publish_table(days, store.daily, [MONTH])
     note_changes(with_month(batch, "ts"), store.changes)
-    sinks.append_rows(_deliveries(batch), store.applied)
+    deliveries.note(batch, store.applied, "snapshot_id")
     return True
 
 
+def compact_changes(spark: SparkSession, log: str) -> None:
+    """Reduce a log of changed months to one row a month: its latest change, which is all that readers ask for."""
+    if sinks.table_exists(spark, log):
+        latest = readers.read_table(spark, log).groupBy(MONTH).agg(F.max("change").alias("change"))
+        sinks.publish_table(latest.coalesce(1), log)
+
+
+def compact_logs(spark: SparkSession, store: LiveStore) -> None:
+    """Shorten the logs of a live store, which grow with every refresh. Run it between refreshes."""
+    deliveries.compact(spark, store.applied, "snapshot_id")
+    compact_changes(spark, store.changes)
+
+
 def no_readings(spark: SparkSession) -> DataFrame:
     """An empty table of latest readings."""
     return latest_readings(cleaning.stage_live(spark.createDataFrame([], readers.live_schema())))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridmart import runtime, schema
 from gridmart.functions import expressions as X
 from gridmart.operators import cleaning, daily, incremental, star
-from gridmart.sources import readers, sinks
+from gridmart.sources import deliveries, readers, sinks
 
 MONTH = incremental.MONTH
 KEYS = ("date", "region_code")
@@ -48,23 +48,17 @@ class RegionDayStore:
         self.handled_live = os.path.join(root, "handled_live_changes")
 
 
-def _deliveries(rows: DataFrame) -> DataFrame:
-    """Per month the number of rows and a checksum of them: what one delivery held of it."""
-    content = F.xxhash64(*sorted(c for c in rows.columns if c != MONTH))
-    return rows.groupBy(MONTH).agg(F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(20,0)")).alias("checksum"))
-
-
 def _unapplied(rows: DataFrame, log: str, full_refresh: bool) -> DataFrame:
     """Rows of the months that were not applied yet with exactly these rows."""
-    spark = rows.sparkSession
-    if full_refresh or not sinks.table_exists(spark, log):
-        return rows
-    new = _deliveries(rows).join(readers.read_table(spark, log), [MONTH, "rows", "checksum"], "left_anti")
-    return rows.join(new.select(MONTH), MONTH, "left_semi")
+    return rows if full_refresh else deliveries.unapplied(rows, log, MONTH)
 
 
-def _log(rows: DataFrame, log: str, full_refresh: bool) -> None:
-    (sinks.publish_table if full_refresh else sinks.append_rows)(_deliveries(rows), log)
+def compact_logs(spark: SparkSession, store: RegionDayStore) -> None:
+    """Shorten the store's logs, which grow with every update. Run it between updates."""
+    incremental.compact_logs(spark, store.live)
+    for log in (store.applied_history, store.applied_revisions):
+        deliveries.compact(spark, log, MONTH)
+    incremental.compact_changes(spark, store.changes)
 
 
 def merge_copies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -103,7 +97,7 @@ def refresh_history(spark: SparkSession, staged: DataFrame, store: RegionDayStor
                 every = readers.read_table(spark, store.history)
                 sinks.publish_table(incremental.with_month(_history_days(every), "day"), store.history_daily, [MONTH])
     incremental.note_changes(batch, store.changes)
-    _log(batch, store.applied_history, full_refresh)
+    deliveries.note(batch, store.applied_history, MONTH, replace=full_refresh)
 
 
 def candidates(history_daily: DataFrame | None, live_daily: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -181,7 +175,7 @@ def update(spark: SparkSession, staged_history: DataFrame, staged_live: DataFram
     months = sorted({*months, *live_months})
     if months or full_refresh:
         _refresh_months(spark, revisions, store, None if full_refresh else months, full_refresh)
-    _log(revisions, store.applied_revisions, full_refresh)
+    deliveries.note(revisions, store.applied_revisions, MONTH, replace=full_refresh)
     incremental.close_changes(spark, store.handled, last)
     incremental.close_changes(spark, store.handled_live, last_live)
 

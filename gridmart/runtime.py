@@ -80,6 +80,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """A new shared folder for one step of a job, removed once the step has succeeded."""

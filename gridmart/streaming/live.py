@@ -25,6 +25,13 @@ from gridmart.sources import readers, sinks, tables
 
 # Measures summed per day, in live-feed order.
 DAY_TOTAL_MEASURES = ("consumption", "thermal", "nuclear", "wind", "solar", "hydro", "pumping", "bio", "exchanges")
+# Streams that remember readings keep them on the executors' disks, not in their heap, and add only the
+# changes of each micro-batch to the checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 DAY_TOTALS_COLUMNS = ("region_code", "day", "readings", *DAY_TOTAL_MEASURES, "updated_at")
 
 
@@ -156,8 +163,9 @@ def stream_daily_totals(spark: SparkSession, directory: str, target: str, checkp
             else:
                 sinks.publish_table(totals, target, [incremental.MONTH])
 
-    return (latest_in_stream(staged, lateness).writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with runtime.settings(spark, STATE_ON_DISK):  # a stream keeps the settings it was started with
+        return (latest_in_stream(staged, lateness).writeStream.outputMode("update").foreachBatch(upsert)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_daily_totals(spark: SparkSession, target: str) -> DataFrame:
