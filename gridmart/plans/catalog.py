@@ -29,6 +29,7 @@ JOBS = {
     "consumption_rollup": jobs.run_consumption_rollup,
     "consumption_grouping_sets": jobs.run_consumption_grouping_sets,
     "consumption_cube": jobs.run_consumption_cube,
+    "update_consumption_cube": jobs.run_update_consumption_cube,
     "rising_runs": jobs.run_rising_runs,
     "update_rising_runs": jobs.run_update_rising_runs,
     "longest_rising_runs": jobs.run_longest_rising_runs,

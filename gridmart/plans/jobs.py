@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
-from gridmart.operators import (analyses, cleaning, cubes, daily, energy, fact_changes, forecast, incremental,
-                                quality, region_days, repair, reports, run_summaries, runs, star)
+from gridmart.functions import expressions as X
+from gridmart.operators import (analyses, cleaning, cube_parts, cubes, daily, energy, fact_changes, forecast,
+                                incremental, quality, region_days, repair, reports, run_summaries, runs, star)
 from gridmart.plans import inputs, publishing, views, warehouse
 from gridmart.sources import readers, sinks
 from gridmart.streaming import live
@@ -228,6 +229,16 @@ def run_consumption_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.consumption_cube(inputs.consumed_readings(spark, data_dir))
 
 
+def run_update_consumption_cube(spark: SparkSession, data_dir: str, delivered: str = "2024-12-01") -> DataFrame:
+    """The whole consumption cube from stored monthly parts: those of the history before the month ``delivered``,
+    to which that month is added as a delivery of its own."""
+    target = os.path.join(runtime.new_run_dir(spark, "update_consumption_cube"), "cube_parts")
+    readings, month = inputs.consumed_readings(spark, data_dir), dt.date.fromisoformat(delivered)
+    cube_parts.refresh(spark, readings.where(F.col("ts") < X.ntz_literal(month)), target)
+    cube_parts.refresh(spark, readings, target, [month])
+    return cube_parts.read_totals(spark, target)
+
+
 def run_rising_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of two or more strictly rising consumption readings per region label."""
     return runs.rising_runs(inputs.consumed_readings(spark, data_dir))
