@@ -103,6 +103,7 @@ def changed_facts(versions: DataFrame) -> DataFrame:
                        F.col("old.consumption_gwh").alias("old_consumption_gwh"), "consumption_gwh")
 
 
+@runtime.temporary_tables()
 def publish_changes(spark: SparkSession, staged_live: DataFrame, revisions: DataFrame, store: ChangeStore) -> bool:
     """Apply the delivery days not applied yet; False if there are none.
 

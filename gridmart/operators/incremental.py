@@ -202,6 +202,7 @@ class LiveStore:
         self.changes = os.path.join(root, "changed_months")
 
 
+@runtime.temporary_tables()
 def refresh_live_daily(spark: SparkSession, staged_live: DataFrame, store: LiveStore,
                        full_refresh: bool = False) -> bool:
     """Apply live snapshots: upsert their readings, then recompute the daily totals of the
@@ -304,6 +305,7 @@ def to_current_fact(best: DataFrame) -> DataFrame:
     return best.withColumns(gwh).select(*CURRENT_FACT_COLUMNS, "priority")
 
 
+@runtime.temporary_tables()
 def refresh_current_fact(spark: SparkSession, history_daily: DataFrame, live_daily: DataFrame, target: str,
                          run_time: dt.datetime | None = None, full_refresh: bool = False) -> None:
     """Upsert the current fact on (date, region_code): the best status wins, then the latest

@@ -73,6 +73,7 @@ def _history_days(readings: DataFrame) -> DataFrame:
     return daily.build_daily(counted.withColumns({c: F.col(c) * F.col("copies") for c in daily.DAILY_SUMS}), ratios=())
 
 
+@runtime.temporary_tables()
 def refresh_history(spark: SparkSession, staged: DataFrame, store: RegionDayStore, full_refresh: bool = False) -> None:
     """Add delivered readings to the stored ones and recompute the daily sums of their months.
 
@@ -157,6 +158,7 @@ def extend_dimension(spark: SparkSession, keys: DataFrame, target: str, key: str
     return readers.read_table(spark, target)
 
 
+@runtime.temporary_tables()
 def update(spark: SparkSession, staged_history: DataFrame, staged_live: DataFrame, revisions: DataFrame,
            store: RegionDayStore, full_refresh: bool = False) -> None:
     """Apply deliveries of the three sources to the stored region-days.

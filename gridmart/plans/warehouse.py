@@ -102,6 +102,7 @@ def backfill_stale(spark: SparkSession, data_dir: str, target: str) -> list[dt.d
     return months
 
 
+@runtime.temporary_tables()
 def _backfill(spark: SparkSession, data_dir: str, target: str, start: dt.date, end: dt.date,
               months: list[dt.date] | None) -> None:
     """Recompute the months from ``start`` to before ``end``, or those of them that ``months`` names."""

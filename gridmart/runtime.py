@@ -13,12 +13,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "gridmart.warehouse.dir"
 
+# Tables that the innermost open ``temporary_tables`` block has stored.
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary", default=None)
+
 # Session settings the library is tuned for. AQE coalesces small shuffles and splits
 # skewed partitions (one region holds a large share of the readings).
 RECOMMENDED_CONF = {
@@ -101,10 +105,30 @@ def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """A new shared folder for one step of a job, removed once the step has succeeded."""
     path = new_run_dir(spark, name)
     yield path
+    _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Removes what ``cut_lineage`` stores within the block (or decorated function), once it has succeeded.
+
+    For steps that write their results to tables of their own: nothing may read the stored rows afterwards.
+    """
+    stored: list[tuple[SparkSession, str]] = []
+    outer = _temporary.set(stored)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+    for spark, path in stored:
+        _remove(spark, path)
+
+
 def _parquet_storable(dtype: T.DataType) -> bool:
     if isinstance(dtype, (T.DayTimeIntervalType, T.YearMonthIntervalType, T.CalendarIntervalType, T.NullType)):
         return False
@@ -130,4 +154,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     path = new_run_dir(spark, "stored")
     df.write.parquet(path)
+    if (temporary := _temporary.get()) is not None:
+        temporary.append((spark, path))
     return spark.read.parquet(path)

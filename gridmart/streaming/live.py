@@ -149,6 +149,7 @@ def stream_daily_totals(spark: SparkSession, directory: str, target: str, checkp
     readings = f"{target.rstrip('/')}_readings"
     newest = [F.col("loaded_at").desc(), F.col("snapshot_id").desc()]
 
+    @runtime.temporary_tables()
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = runtime.cut_lineage(incremental.with_month(batch, "ts"))

@@ -50,3 +50,20 @@ def test_streamed_totals_go_on_from_state_on_disk(spark, tmp_path):
     names = [name for _, _, files in os.walk(os.path.join(checkpoint, "state")) for name in files]
     assert any(name.endswith(".changelog") for name in names)
     assert spark.conf.get(provider, None) == usual
+
+
+def test_refreshes_leave_no_intermediate_tables(spark):
+    store = incremental.LiveStore(runtime.new_run_dir(spark, "test"))
+    runs = os.path.dirname(store.root)
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    for row in ((1, 1, 10), (2, 1, 11)):
+        incremental.refresh_live_daily(spark, cleaning.stage_live(feed(spark, row)), store)
+        incremental.refresh_fact_from_live(spark, store, os.path.join(store.root, "fact"))
+    assert set(os.listdir(runs)) - before == {os.path.basename(store.root)}
+    with runtime.temporary_tables():
+        stored = runtime.cut_lineage(spark.range(3))
+        with runtime.temporary_tables():
+            runtime.cut_lineage(spark.range(4))
+        assert stored.count() == 3  # an inner block removes only its own
+        assert len(set(os.listdir(runs)) - before) == 2
+    assert set(os.listdir(runs)) - before == {os.path.basename(store.root)}
