@@ -6,6 +6,8 @@ as Parquet and read again as the next stage's ``docs``. All stages but the last
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table of ``folder``, each stored before the next begins."""
+    """All stages over the documents table of ``folder``, each stored before the next begins.
+
+    What a stage stores on its way goes once its result is written, and all but the last result at the end.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        docs = runtime.cut_lineage(stage(spark, docs, folder))
+    result = runtime.new_run_dir(spark, "corpus")
+    with ExitStack() as earlier:
+        for name, stage in STAGES:
+            last = name == STAGES[-1][0]
+            path = result if last else earlier.enter_context(runtime.scratch_dir(spark, name))
+            with runtime.temporary_tables():
+                stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -26,6 +26,7 @@ def test_stages_keep_clean_documents_and_columns(spark):
     clean = {i for i in range(160) if i % 4 != 3}
     after = {"toxicity": clean | {200, 201, 202, 203}, "line_dedup": clean | {200, 201, 202, 203},
              "near_duplicates": clean | {201, 202}, "decontamination": clean | {202}}
+    runs = os.path.dirname(folder)
     for name, stage in corpus_pipeline.STAGES:
         docs = runtime.cut_lineage(stage(spark, docs, folder))
         if name in after:
@@ -34,3 +35,8 @@ def test_stages_keep_clean_documents_and_columns(spark):
             assert kept == after[name], name
         assert stage(spark, docs.select(*docs.columns[:6]).limit(0), folder).count() == 0
     assert docs.where("repeats < 1").count() == 0 and docs.count() > 0
+
+    before = set(os.listdir(runs))
+    whole = corpus_pipeline.run(spark, folder)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, docs.collect()))
+    assert [name.partition("-")[0] for name in set(os.listdir(runs)) - before] == ["corpus"]
