@@ -10,6 +10,9 @@ Halves owned by very many fingerprints (large groups of near copies) would still
 without bound. Their fingerprints are linked through whole 64-bit variants instead: everything that
 reaches a variant is linked to the fingerprint nearest to it, which finds the same groups with a
 number of rows in proportion to the fingerprints.
+
+Every table here grows with the documents, so joins are hinted to shuffle: a table just small enough
+to be broadcast would pass through the driver's memory, several of them at once.
 """
 
 from __future__ import annotations
@@ -101,13 +104,14 @@ def links(prints: DataFrame, radius: int = MAX_DISTANCE, crowded: int = CROWDED_
         F.col("fingerprint").alias("a"), "side",
         F.explode(F.transform(F.array(*map(F.lit, _flips(32, radius // 2))),
                               lambda m: F.col("half").bitwiseXOR(m.cast("long")))).alias("half"))
-    calm = halves.join(counts.filter(F.col("owners") <= crowded), ["side", "half"], "left_semi")
-    near = (variants.join(calm.withColumnRenamed("fingerprint", "b"), ["side", "half"])
+    calm = halves.join(counts.filter(F.col("owners") <= crowded).hint("merge"), ["side", "half"], "left_semi")
+    near = (variants.join(calm.withColumnRenamed("fingerprint", "b").hint("merge"), ["side", "half"])
             .filter((F.col("a") != F.col("b")) & (_distance("a", "b") <= radius))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
-    busy = runtime.cut_lineage(variants.join(counts.filter(F.col("owners") > crowded), ["side", "half"], "left_semi")
-                               .select("a").distinct())
+    # Few halves are crowded: a hash table of one partition's spares sorting the variants.
+    crowds = counts.filter(F.col("owners") > crowded).hint("shuffle_hash")
+    busy = runtime.cut_lineage(variants.join(crowds, ["side", "half"], "left_semi").select("a").distinct())
     return near.distinct().unionByName(_links_by_whole_variants(busy, radius))
 
 
@@ -120,7 +124,7 @@ def _links_by_whole_variants(prints: DataFrame, radius: int) -> DataFrame:
                                            F.count(F.lit(1)).alias("reached_by"))
     nearest = nearest.filter("reached_by > 1").select("variant", F.col("near.a").alias("b"),
                                                       F.col("near.flipped").alias("b_flipped"))
-    return (balls.join(nearest, "variant")
+    return (balls.join(nearest.hint("merge"), "variant")
             .filter((F.col("a") != F.col("b")) & (F.col("flipped") + F.col("b_flipped") <= radius))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -138,11 +142,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint")))
     owners = runtime.cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
     labels = components.connected(links(owners.select("fingerprint"), radius))
-    groups = owners.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    groups = owners.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    named = groups.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -152,4 +156,4 @@ def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     kept = near_duplicates(docs, id_column, text_column).filter(F.col(id_column).eqNullSafe(F.col("component_id")))
     kept = kept.select(F.col(id_column).alias("__kept")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["__kept"]), "left_semi")
+    return docs.join(kept.hint("merge"), docs[id_column].eqNullSafe(kept["__kept"]), "left_semi")

@@ -3,6 +3,7 @@ import random
 import pytest
 import xxhash
 
+from gridmart import runtime
 from gridmart.llm import components, simhash
 
 
@@ -68,5 +69,20 @@ def test_links_connect_all_close_fingerprints(spark, crowded):
     assert {p: found.get(p, p) for p in signed} == want
 
 
+def test_no_table_passes_through_the_driver(spark, monkeypatch):
+    plans, store = [], runtime.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(runtime, "cut_lineage", noted)
+    docs = spark.createDataFrame([(i, f"made up text {i % 3}") for i in range(9)], "doc_id long, text string")
+    noted(simhash.near_duplicates(docs))
+    noted(simhash.keep_one_of_each_group(docs))
+    assert sum("Join" in plan for plan in plans) > 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
