@@ -157,7 +157,9 @@ def rising_runs(readings: DataFrame, min_length: int = 2, chunk: str = DEFAULT_C
     The chunk groups are stored once (they feed the segments, the chunk borders and both
     stitching branches), so the chunk window runs a single time.
     """
-    return whole_runs(runtime.cut_lineage(summarize_chunks(readings, chunk, min_length)), min_length)
+    with runtime.small_tasks(readings.sparkSession):
+        groups = runtime.cut_lineage(summarize_chunks(readings, chunk, min_length))
+    return whole_runs(groups, min_length)
 
 
 def whole_runs(groups: DataFrame, min_length: int = 2) -> DataFrame:
