@@ -33,3 +33,8 @@ def test_longest_rising_runs(spark, readings, portions):
     before = spark.conf.get(PORTION)
     assert [r.run_values for r in runs.longest_rising_runs(readings, k=1).collect()] == ["[6, 7]"]
     assert portions[0] == runtime.SMALL_PORTION and spark.conf.get(PORTION) == before
+
+
+def test_rising_runs(readings, portions):
+    assert [r.length for r in runs.rising_runs(readings).collect()] == [2]
+    assert portions == [runtime.SMALL_PORTION]
