@@ -21,10 +21,12 @@ MONTH = incremental.MONTH
 
 
 def _summaries(readings: DataFrame) -> DataFrame:
-    days = runs.summarize_chunks(readings, "day", min_length=2)
+    with runtime.small_tasks(readings.sparkSession):
+        days = runtime.cut_lineage(runs.summarize_chunks(readings, "day", min_length=2))
     return incremental.with_month(days.withColumn("day", F.date_from_unix_date(F.col("chunk").cast("int"))), "day")
 
 
+@runtime.temporary_tables()
 def refresh(spark: SparkSession, readings: DataFrame, target: str, start: dt.date | None = None,
             end: dt.date | None = None) -> None:
     """Summarise the days from ``start`` to before ``end`` anew; a missing bound means no bound.

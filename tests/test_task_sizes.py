@@ -38,3 +38,9 @@ def test_longest_rising_runs(spark, readings, portions):
 def test_rising_runs(readings, portions):
     assert [r.length for r in runs.rising_runs(readings).collect()] == [2]
     assert portions == [runtime.SMALL_PORTION]
+
+
+def test_stored_run_summaries(spark, readings, portions, tmp_path):
+    run_summaries.refresh(spark, readings, str(tmp_path / "days"))
+    assert [r.length for r in run_summaries.read_runs(spark, str(tmp_path / "days")).collect()] == [2]
+    assert portions == [runtime.SMALL_PORTION]
