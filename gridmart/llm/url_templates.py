@@ -1,10 +1,11 @@
 """URL filters: explicit rules first, then a tree of path templates per host.
 
-URLs that a rule decides are the labelled ones. The tree grows folder by folder: below one template, folders
-whose names vary (they hold digits) and folders with many pages become one wildcard if their shares of blocked
-pages do not differ significantly. Folders without any label are kept apart from labelled ones, so a clean
-section is never blocked for what is known of its neighbours. URLs that no rule decides are blocked if most
-pages of their template are.
+URLs that a rule decides are the labelled ones. The tree grows folder by folder, along all branches. Below one
+template, folders whose names vary (they hold digits, or very many names stand side by side) and folders with many
+pages are compared by their shares of blocked pages: those that are statistically alike become one wildcard, and
+there are as many wildcards as there are different shares. Folders without any label are kept apart from labelled
+ones, so a clean section is never blocked for what is known of its neighbours. URLs that no rule decides are
+blocked if most pages of their template are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ PRIOR_PAGES = 2.0
 # Folders with a name of their own are merged from so many pages on; shares differ from so many errors on.
 MIN_PAGES = 20
 SURE_ERRORS = 2.0
-# Stands for merged folders with labels, and for all folders without any; neither occurs in a path.
+# So many names side by side are values (users, titles), not sections.
+MANY_NAMES = 100
+# Stand for merged folders with and without labels. Where shares differ, "+" and "-" follow for higher and lower ones.
 MERGED, UNLABELLED = "*", "?"
 
 
@@ -54,35 +57,54 @@ def _by_rules(rules: list[Rule], value) -> Column:
 
 
 def _merged_names(folders: DataFrame) -> DataFrame:
-    """``(host, template, folder, name)``: what each folder below a template is called in the tree."""
+    """``(host, template, folder, name, alone)``: what each folder below a template is called in the tree.
+
+    Comparable folders start as one group. Those that surely differ from their group's share leave it for a group
+    of higher or of lower shares, until all that are left together are alike. ``alone`` marks folders of one page.
+    """
     keys = ["host", "template"]
     rows = folders.groupBy(*keys, "folder").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("ruled").alias("ruled"), F.sum("blocked").alias("blocked"))
     rows = runtime.cut_lineage(rows)
-    alike = (F.col("ruled") > 0) & (F.col("folder").rlike("[0-9]") | (F.col("pages") >= MIN_PAGES))
-    pools = rows.filter(alike).groupBy(*keys).agg(
-        ((F.sum("blocked") + PRIOR_PAGES / 2) / (F.sum("pages") + PRIOR_PAGES)).alias("usual"),
-        F.count(F.lit(1)).alias("folders")).filter("folders > 1").drop("folders")
-    error = F.sqrt(F.col("usual") * (1 - F.col("usual")) / F.col("pages"))
-    usual = F.abs(F.col("blocked") / F.col("pages") - F.col("usual")) <= SURE_ERRORS * error
-    return rows.join(pools, keys, "left").select(*keys, "folder", F.when(F.col("ruled") == 0, UNLABELLED).when(
-        alike & usual, MERGED).otherwise(F.col("folder")).alias("name"))
+    crowded = rows.groupBy(*keys).agg((F.count(F.lit(1)) >= MANY_NAMES).alias("crowded"))
+    comparable = F.col("crowded") | F.col("folder").rlike("[0-9]") | (F.col("pages") >= MIN_PAGES)
+    rows = rows.join(crowded, keys).withColumn(
+        "group", F.when(comparable, F.when(F.col("ruled") > 0, MERGED).otherwise(UNLABELLED))).drop("crowded", "ruled")
+    smoothed = (F.col("all_blocked") + PRIOR_PAGES / 2) / (F.col("all_pages") + PRIOR_PAGES)
+    error = F.sqrt(smoothed * (1 - smoothed) / F.col("pages"))
+    gap = F.col("blocked") / F.col("pages") - F.col("all_blocked") / F.col("all_pages")
+    side = F.when(gap > SURE_ERRORS * error, "+").when(gap < -SURE_ERRORS * error, "-").otherwise("")
+    while True:
+        rows = runtime.cut_lineage(rows)
+        groups = rows.filter("group is not null").groupBy(*keys, "group").agg(
+            F.sum("pages").alias("all_pages"), F.sum("blocked").alias("all_blocked"), F.count(F.lit(1)).alias("members"))
+        placed = runtime.cut_lineage(rows.join(groups, [*keys, "group"], "left").withColumn(
+            "side", F.when(F.col("members") > 1, side).otherwise("")))
+        if placed.filter("side != ''").isEmpty():
+            merged = F.coalesce(F.col("members") > 1, F.lit(False))
+            return placed.select(*keys, "folder", F.when(merged, F.col("group")).otherwise(F.col("folder")).alias("name"),
+                                 (~merged & (F.col("pages") == 1)).alias("alone"))
+        rows = placed.select(*keys, "folder", "pages", "blocked", F.concat("group", "side").alias("group"))
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
     """``(host, path, blocked, template)`` of distinct paths with ``ruled`` and ``blocked`` as 0 or 1.
 
-    Each pass settles one more folder of all paths at once; a branch without labels is not followed further.
+    Each pass settles one more folder of all paths at once. A path that is alone in its folder has nothing to merge
+    with further down and keeps the names of its other folders.
     """
     parts = F.split("path", "/", -1)
-    open_ = paths.withColumns({"folders": F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))), "template": F.lit("")})
+    open_ = paths.withColumns({"folders": F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0))),
+                               "template": F.lit(""), "alone": F.lit(False)})
     placed, depth = None, 0
     while True:
         open_ = runtime.cut_lineage(open_)
-        inside = (F.size("folders") > depth) & ~F.endswith("template", F.lit(f"/{UNLABELLED}"))
-        ended = open_.filter(~inside).select("host", "path", "blocked", F.concat("template", F.lit("/*")).alias("template"))
+        inside = (F.size("folders") > depth) & ~F.col("alone")
+        rest = F.slice("folders", depth + 1, F.greatest(F.size("folders") - depth, F.lit(0)))
+        ended = open_.filter(~inside).select("host", "path", "blocked", F.concat(
+            "template", F.lit("/"), F.array_join(F.concat(rest, F.array(F.lit("*"))), "/")).alias("template"))
         placed = placed.unionByName(ended) if placed else ended
-        open_ = open_.filter(inside).withColumn("folder", F.get("folders", F.lit(depth)))
+        open_ = open_.filter(inside).withColumn("folder", F.get("folders", F.lit(depth))).drop("alone")
         if open_.isEmpty():
             return placed
         names = star.broadcast_if_small(_merged_names(open_))
