@@ -22,10 +22,11 @@ def connected(edges: DataFrame) -> DataFrame:
         F.least(F.min("a"), F.min("b")).alias("component")))
     while True:
         around = both.join(labels.hint("merge"), both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("around"))
-        lower = labels.join(around.hint("merge"), labels["node"] == around["a"]).select(
-            "node", F.col("component").alias("before"), F.least("component", "around").alias("component"))
+        lower = runtime.cut_lineage(labels.join(around.hint("merge"), labels["node"] == around["a"]).select(
+            "node", F.col("component").alias("before"), F.least("component", "around").alias("component")))
         # A node's label is itself a node: the best label that any node found for it counts for it too.
-        hooks = lower.groupBy(F.col("before").alias("root")).agg(F.min("component").alias("hook"))
+        # Stored, as Spark splits the rows of a large component among tasks only if no aggregate is part of the join.
+        hooks = runtime.cut_lineage(lower.groupBy(F.col("before").alias("root")).agg(F.min("component").alias("hook")))
         lower = runtime.cut_lineage(lower.join(hooks.hint("merge"), lower["before"] == hooks["root"]).select(
             "node", "before", F.least("component", "hook").alias("component")))
         jump = lower.select(F.col("node").alias("root"), F.col("component").alias("further"))
