@@ -1,6 +1,7 @@
 """Steps that sort and group all readings deal them to tasks in small portions."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -44,3 +45,17 @@ def test_stored_run_summaries(spark, readings, portions, tmp_path):
     run_summaries.refresh(spark, readings, str(tmp_path / "days"))
     assert [r.length for r in run_summaries.read_runs(spark, str(tmp_path / "days")).collect()] == [2]
     assert portions == [runtime.SMALL_PORTION]
+
+
+def test_small_tasks_do_not_depend_on_the_partitions_of_the_session(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS k")
+
+    def partitions():
+        plan = rows.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(k#\d+L, (\d+)\)", plan)[1])
+
+    for few, expected in (("8", runtime.MIN_PARTITIONS), ("500", 500)):
+        with runtime.settings(spark, {"spark.sql.shuffle.partitions": few}):
+            with runtime.small_tasks(spark):
+                assert partitions() == expected
+            assert partitions() == int(few)
