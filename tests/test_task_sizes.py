@@ -1,4 +1,4 @@
-"""Steps that sort and group all readings deal them to tasks in small portions."""
+"""Steps that sort or group all readings deal them to tasks in small portions."""
 
 import datetime as dt
 import re
@@ -7,6 +7,7 @@ import pytest
 
 from gridmart import runtime
 from gridmart.operators import run_summaries, runs
+from gridmart.sources import sinks
 
 PORTION = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -59,3 +60,19 @@ def test_small_tasks_do_not_depend_on_the_partitions_of_the_session(spark):
             with runtime.small_tasks(spark):
                 assert partitions() == expected
             assert partitions() == int(few)
+
+
+def test_partitioned_writes_split_a_partition_above_their_portion(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "WRITE_PORTION", "64k")
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("xxhash64(id) AS v", "'a' AS part")
+
+    def files(path):
+        return len(spark.read.parquet(str(path)).inputFiles())
+
+    sinks.publish_table(rows, str(tmp_path / "published"), ["part"])
+    assert files(tmp_path / "published") > 1
+    sinks.overwrite_partitions(rows, str(tmp_path / "published"), ["part"])
+    assert files(tmp_path / "published") > 1
+    sinks.merge_into_partitions(spark, rows, str(tmp_path / "merged"), "part", lambda stored, new: new,
+                                str(tmp_path / "staged"))
+    assert files(tmp_path / "staged") > 1
