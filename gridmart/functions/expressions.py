duplicate_readings: no whole row is shuffled

Symptom: duplicate_readings shuffled 447 MB for 90 MB of history, five times what it reads.
Evidence: To compare versions, a semi-join sent every reading with all its columns (404 MB), though under 1 % are delivered twice; the history was scanned twice.
Fix: One scan counts the rows per reading and checksum of the other columns, then per reading. The checksum notes NULLs, and only rows of one reading are compared (two that differ share it with a chance of 1 in 2^64). No join and no broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 501 -> 327 s, shuffle 4.66 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.88 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 872 MB; at 6 GB of input CPU 2574 -> 1489 s, shuffle 27.89 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.30 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 662 -> 429 s, shuffle 4.75 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.89 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 537 -> 872 MB.

@@ -59,6 +59,14 @@ def row_sum(cols: Iterable[ColumnOrName]) -> Column:
     return functools.reduce(operator.add, [col(c) for c in cols])
 
 
+def row_checksum(cols: Sequence[str]) -> Column:
+    """A 64-bit checksum of several columns.
+
+    ``xxhash64`` alone skips NULLs, so that (1, NULL) and (NULL, 1) would be equal.
+    """
+    return F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+
+
 def total_production(include_pumping: bool) -> Column:
     """The six sources, plus pumping (which is negative) when ``include_pumping``."""
     cols = list(schema.SOURCES) + (["pumping"] if include_pumping else [])

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmart import schema
 from gridmart.functions import expressions as X
@@ -171,18 +172,17 @@ def label_conflicts(sources: dict[str, DataFrame]) -> DataFrame:
 def duplicate_readings(history: DataFrame, keys: Sequence[str] = ("region_code", "ts", "nature")) -> DataFrame:
     """Readings delivered more than once per (region, time, nature): copies and distinct versions.
 
-    Keys with copies are found first with a narrow aggregate; only their rows are then
-    grouped on every column, so the wide comparison touches the duplicated share only.
+    Versions are told apart by a checksum of their other columns, so the history is read once and no whole row is
+    shuffled. Only rows of one reading are compared, and two of them that differ share a checksum with a chance of
+    1 in 2^64. Nested columns are compared as they are: a checksum does not see where their NULLs stand.
     """
     keys = list(keys)
-    counted = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    cond = None
-    for k in keys:
-        c = history[k].eqNullSafe(counted[k])
-        cond = c if cond is None else cond & c
-    dup_rows = history.join(counted, cond, "left_semi")
-    versions = dup_rows.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(
-        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+    others = [f for f in history.schema if f.name not in keys]
+    plain = [f.name for f in others if isinstance(f.dataType, T.AtomicType)]
+    nested = [f.name for f in others if f.name not in plain]
+    rows = history.select(*keys, *nested, X.row_checksum(plain).alias("__content"))
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(*keys).agg(
+        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")).where("copies > 1")
     return versions.select(*keys, F.col("copies").cast("bigint").alias("copies"), "versions",
                            (F.col("versions") > 1).alias("conflicting"))
 

@@ -249,6 +249,19 @@ def test_duplicate_readings_separates_copies_from_versions(spark):
     assert [(r.copies, r.versions, r.conflicting) for r in got] == [(3, 2, True)]
 
 
+def test_duplicate_readings_compare_every_column_with_nulls(spark):
+    """Made-up deliveries: 5 MW moves from one source to another, a nature is missing, an added column is nested."""
+    ddl = "region_code string, ts timestamp_ntz, nature string, solar bigint, hydro bigint, bio double, parts array<int>"
+    t = ts("2020-01-01 00:00:00")
+    rows = [("11", t, "a", 5, None, 0.0, None), ("11", t, "a", None, 5, 0.0, None),
+            ("11", t, None, 5, None, 0.0, None), ("11", t, None, 5, None, -0.0, None),
+            ("24", t, "a", None, None, None, [1, None]), ("24", t, "a", None, None, None, [None, 1]),
+            ("24", t, "a", None, None, None, [None, 1]), ("27", t, "a", 1, 1, 1.0, [])]
+    got = {(r.region_code, r.nature): (r.copies, r.versions, r.conflicting)
+           for r in quality.duplicate_readings(spark.createDataFrame(rows, ddl)).collect()}
+    assert got == {("11", "a"): (2, 2, True), ("11", None): (2, 1, False), ("24", "a"): (3, 2, True)}
+
+
 def test_region_peaks_take_the_earliest_time(spark):
     rows = [("11", ts("2020-01-02 00:00:00"), 5), ("11", ts("2020-01-01 00:00:00"), 5), ("11", ts("2020-01-03"), 1)]
     df = spark.createDataFrame(rows, "region_code string, ts timestamp_ntz, solar bigint")

@@ -46,3 +46,8 @@ def test_cube_aggregates_before_expanding(spark, data_dir):
     p = plan(jobs.run_consumption_cube(spark, data_dir))
     expand = p.index("Expand")
     assert "HashAggregate" in p[expand:]  # a partial aggregate below the expansion
+
+
+def test_duplicate_readings_shuffle_no_whole_rows(spark, data_dir):
+    p = plan(jobs.run_duplicate_readings(spark, data_dir))
+    assert p.count("FileScan") == 1 and "Join" not in p
