@@ -29,6 +29,29 @@ def test_published_results_are_those_of_the_jobs_in_order(spark, data_root):
     assert "PartitionFilters: [isnotnull(month" in plan
 
 
+def test_daily_analyses_read_no_readings(spark, data_root):
+    tables = warehouse.load_tables(spark, warehouse.build_star(
+        spark, os.path.join(data_root, "sf0.001"), runtime.new_run_dir(spark, "test")))
+    found, stored = publishing.run_analyses(tables), set(tables["daily"].inputFiles())
+    for name in ("pivot_daily_consumption", "rolling_consumption", "consumption_rollup", "consumption_grouping_sets",
+                 "consumption_cube"):
+        assert set(found[name].inputFiles()) <= stored, name
+    plan = found["rolling_consumption"]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_report_of_empty_and_keyless_results(spark, monkeypatch, tmp_path):
+    years = spark.createDataFrame([(None, 1), (2024, 2), (2023, 3)], "year int, v int")
+    results = {"overshoot_day": years.where("v > rand() + 5"),
+               "largest_swings": years.limit(0).withColumn("rank", F.lit(1)),
+               "star_cuboid": years.selectExpr("year", "v AS month", "'a' AS zone", "CAST(NULL AS STRING) AS band")}
+    monkeypatch.setattr(publishing, "run_analyses", lambda tables: results)
+    report = publishing.publish_analyses({"readings": years}, str(tmp_path)).collect()
+    assert [tuple(r) for r in report] == [("overshoot_day", 0, None, None), ("largest_swings", 0, None, None),
+                                          ("star_cuboid", 3, "2023|3|a|", "|1|a|")]
+    assert [r.year for r in spark.read.parquet(str(tmp_path / "star_cuboid")).collect()] == [2023, 2024, None]
+
+
 def test_forecast_halves_the_error_of_the_mean_and_ignores_later_readings(spark, data_root):
     readings = inputs.consumed_readings(spark, os.path.join(data_root, "sf0.001"))
     # Two made-up regions: one that starts after the cutoff, one with a single earlier reading.
