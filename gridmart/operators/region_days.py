update_warehouse: delivered readings are counted in small portions

Symptom: update_warehouse spilled while it stored the history: 776 MB in memory, 100 MB on disk, for 90 MB of readings.
Evidence: By Spark's event log all of it came from one step, the count of equal readings. Nearly all readings differ, so each task held every row it read until the shuffle, and it read as much as one file portion has.
Fix: The delivery is stored in files of at most 100,000 rows and counted in portions of 4 MB. Equal rows are still combined before the shuffle. Later deliveries are merged in small portions too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1624 -> 1443 s, shuffle 5.69 -> 6.19 GB, spill 1.07 -> 0.00 GB, read 3.33 -> 3.61 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 885 -> 117 MB; at 6 GB of input CPU 5868 -> 5655 s, shuffle 34.15 -> 36.94 GB, spill 5.47 -> 0.00 GB, read 20.76 -> 22.30 GB, longest task 49 -> 34 s, peak JVM execution memory of a task 2785 -> 403 MB; with hot keys, at 1 GB of input CPU 1559 -> 1445 s, shuffle 5.70 -> 6.20 GB, spill 1.08 -> 0.00 GB, read 3.34 -> 3.62 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 885 -> 117 MB.

@@ -79,18 +79,22 @@ def refresh_history(spark: SparkSession, staged: DataFrame, store: RegionDayStor
 
     Columns that the readings have gained are stored, NULL on older rows.
     """
-    batch = runtime.cut_lineage(_unapplied(incremental.with_month(staged, "ts"), store.applied_history, full_refresh))
+    batch = _unapplied(incremental.with_month(staged, "ts"), store.applied_history, full_refresh)
+    with runtime.small_files(spark):
+        batch = runtime.cut_lineage(batch)
     empty = batch.isEmpty()
     if empty and not full_refresh:
         return
     counted = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies"))
     if full_refresh or not sinks.table_exists(spark, store.history):
-        sinks.publish_table(counted, store.history, [MONTH])
+        with runtime.small_scans(spark):
+            sinks.publish_table(counted, store.history, [MONTH])
         touched = counted if empty else readers.read_table(spark, store.history)
         sinks.publish_table(incremental.with_month(_history_days(touched), "day"), store.history_daily, [MONTH])
     else:
         with runtime.scratch_dir(spark, "history_merge") as staging:
-            sinks.merge_into_partitions(spark, counted, store.history, MONTH, merge_copies, staging=staging)
+            with runtime.small_scans(spark), runtime.small_tasks(spark, sinks.WRITE_PORTION):
+                sinks.merge_into_partitions(spark, counted, store.history, MONTH, merge_copies, staging=staging)
             if sinks.table_exists(spark, store.history_daily):
                 days = incremental.with_month(_history_days(spark.read.parquet(staging)), "day")
                 sinks.overwrite_partitions(days, store.history_daily, [MONTH])

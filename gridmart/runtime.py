@@ -29,6 +29,9 @@ SMALL_PORTION = "4m"
 # Partitions that the shuffles of ``small_tasks`` start from at least; small ones are joined up to a portion.
 MIN_PARTITIONS = 200
 
+# Rows that a file stored within ``small_files`` has at most: some 3 MB of readings.
+SMALL_FILE_ROWS = 100_000
+
 # Session settings the library is tuned for. AQE coalesces small shuffles and splits
 # skewed partitions (one region holds a large share of the readings).
 RECOMMENDED_CONF = {
@@ -122,6 +125,20 @@ def small_tasks(spark: SparkSession, portion: str = SMALL_PORTION):
     })
 
 
+def small_files(spark: SparkSession):
+    """Within a ``with`` block, tables are stored in files of few rows, for ``small_scans`` to read."""
+    return settings(spark, {"spark.sql.files.maxRecordsPerFile": str(SMALL_FILE_ROWS)})
+
+
+def small_scans(spark: SparkSession):
+    """Within a ``with`` block, tasks read stored tables in small portions.
+
+    For steps that group whole rows: nearly all of them differ, so a task holds all it has read before anything is
+    shuffled. A task reads whole row groups, so the table should have been stored in ``small_files``.
+    """
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": SMALL_PORTION})
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """A new shared folder for one step of a job, removed once the step has succeeded."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmart import runtime, schema
 from gridmart.operators import cleaning, incremental, region_days
-from gridmart.sources import readers
+from gridmart.sources import readers, sinks
 
 UTC = dt.timezone.utc
 DAY = dt.date(2024, 12, 30)
@@ -92,6 +92,29 @@ def test_deliveries_in_parts_any_order_and_twice_give_the_same(spark, at_once):
     assert [r.region_code for r in rows_of(spark, store)] == ["94"]
 
 
+def test_delivered_readings_are_counted_in_small_portions(spark, monkeypatch):
+    """A task that groups whole readings holds all it reads, so it reads few of them, in later deliveries too."""
+    monkeypatch.setattr(runtime, "SMALL_FILE_ROWS", 10)
+    portions, files, deal = [], [], sinks.rebalanced
+
+    def noted(df, partition_by):
+        if "copies" in df.columns:
+            portions.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+            files.append(len(df.inputFiles()))
+        return deal(df, partition_by)
+
+    monkeypatch.setattr(sinks, "rebalanced", noted)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    store = region_days.RegionDayStore(runtime.new_run_dir(spark, "test"))
+    for day in (5, 6):
+        rows = [((2024, 11, day, hour), code, hour) for hour in range(20) for code in ("11", "24")]
+        region_days.refresh_history(spark, history(spark, rows + rows[:1]), store)
+    assert files[0] >= 4 and len(portions) > 1 and set(portions) == {runtime.SMALL_PORTION}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    found = readers.read_table(spark, store.history)
+    assert (found.count(), found.where("copies = 2").count()) == (80, 2)
+
+
 def test_timeline_leaves_out_versions_outranked_at_birth(spark):
     late = REVISIONS[:2] + [(10, DAY, "11", "consolidee", 960, 3), (11, DAY, "11", "definitive", 970, 12)]
     found = incremental.revision_timeline(revisions(spark, late + late[:1])).orderBy("valid_from").collect()
